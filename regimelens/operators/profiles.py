@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regimelens.functions.columns import round_half_even
+from regimelens.operators.combine import attach_one_row
 from regimelens.operators.quantiles import exact_quantiles
 from regimelens.schemas import REGIME_FEATURE_COLUMNS, TRADER_PROFILE
 
@@ -55,7 +56,7 @@ def with_segments(accounts: DataFrame, quantile_method: str = "select") -> DataF
         F.max(F.when(F.col("m") == "avg_size_usd", F.col("q50"))).alias("size_median"),
         F.max(F.when(F.col("m") == "sharpe", F.col("q33"))).alias("sharpe_t1"),
         F.max(F.when(F.col("m") == "sharpe", F.col("q67"))).alias("sharpe_t2"))
-    joined = scored.crossJoin(F.broadcast(edges))
+    joined = attach_one_row(scored, edges)
     labelled = joined.select(
         "*",
         F.when(F.col("total_trades") >= F.col("trades_median"), "Frequent")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from regimelens.functions.columns import (BINARY_REGIMES, SENTIMENT_CLASSES, WEEKDAYS, class_rank,
                                           clip, round_half_even, weekday_index)
+from regimelens.operators.combine import attach_one_row
 from regimelens.operators.quantiles import exact_quantiles
 
 
@@ -137,7 +138,7 @@ def overview_kpis(dm: DataFrame, keys: tuple[str, ...] = (), median_method: str
     wide = med.groupBy(*k).agg(
         F.max(F.when(F.col("sentiment_binary") == "Fear", F.col("median"))).alias("median_pnl_fear"),
         F.max(F.when(F.col("sentiment_binary") == "Greed", F.col("median"))).alias("median_pnl_greed"))
-    joined = counts.join(wide, k, "left") if k else counts.crossJoin(wide)
+    joined = counts.join(wide, k, "left") if k else attach_one_row(counts, wide)
     return joined.select(*k, "fear_days", "greed_days", "median_pnl_fear", "median_pnl_greed",
                          "mean_win_rate")
 

@@ -25,6 +25,15 @@ class Tables:
     def path(self, name: str) -> str:
         return src.table_path(self.base_dir, name)
 
+    @cached_property
+    def fills_stored(self) -> DataFrame:
+        """The fill table exactly as stored: its own columns, order and types."""
+        return self.spark.read.parquet(self.path("fills"))
+
+    @cached_property
+    def sentiment_stored(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("sentiment_index"))
+
     @cached_property
     def fills_raw(self) -> DataFrame:
         return src.read_fills_raw(self.spark, self.path("fills"))

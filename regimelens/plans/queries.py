@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regimelens.operators import reports, series
+from regimelens.operators import approx, guidance, profiling, reports, series
 from regimelens.plans.inputs import Tables
 
 
@@ -122,3 +122,69 @@ def trailing_win_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sizing_signal(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.sizing_signal(Tables(spark, base_dir).daily_base)
+
+
+def _raw_tables(t: Tables) -> dict[str, DataFrame]:
+    return {"fills": t.fills_stored, "sentiment_index": t.sentiment_stored}
+
+
+def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.table_shape(_raw_tables(Tables(spark, base_dir)))
+
+
+def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.null_counts(_raw_tables(Tables(spark, base_dir)))
+
+
+def duplicate_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.duplicate_counts(_raw_tables(Tables(spark, base_dir)))
+
+
+def date_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return profiling.date_coverage(t.sentiment, t.fills)
+
+
+def sentiment_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.sentiment_label_counts(Tables(spark, base_dir).sentiment)
+
+
+def dataset_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return profiling.dataset_stats(t.fills_raw, t.daily_base, t.daily_market)
+
+
+def segment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.segment_counts(Tables(spark, base_dir).profile)
+
+
+def date_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return profiling.date_overlap(t.sentiment, t.fills)
+
+
+def unmatched_trade_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return profiling.unmatched_trade_days(t.fills, t.sentiment)
+
+
+def fill_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.fill_value_counts(Tables(spark, base_dir).fills_raw)
+
+
+def direction_mapping_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.direction_mapping_audit(Tables(spark, base_dir).fills)
+
+
+def regime_playbook(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return guidance.regime_playbook(t.daily_market, t.regime_guidance)
+
+
+def approx_regime_pnl_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_regime_pnl_quantiles(Tables(spark, base_dir).daily_base)
+
+
+def approx_daily_unique_traders(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return approx.approx_daily_unique_traders(t.fills, t.daily_market)
