@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regimelens.operators import approx, guidance, profiling, reports, series
+from regimelens.operators import (approx, clustering, guidance, model, profiling, reports, series,
+                                  views)
 from regimelens.plans.inputs import Tables
 
 
@@ -188,3 +189,74 @@ def approx_regime_pnl_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 def approx_daily_unique_traders(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return approx.approx_daily_unique_traders(t.fills, t.daily_market)
+
+
+def clustering_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clustering.clustering_features(Tables(spark, base_dir).account_features)
+
+
+def kmeans_archetypes(spark: SparkSession, base_dir: str) -> DataFrame:
+    points = clustering_features(spark, base_dir)
+    assigned, _ = clustering.kmeans(points, clustering.Z_COLUMNS, k=4, n_init=50)
+    return assigned.orderBy("account")
+
+
+def kmeans_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clustering.k_sweep(clustering_features(spark, base_dir), clustering.Z_COLUMNS)
+
+
+def pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    projected, _ = clustering.pca(clustering_features(spark, base_dir), clustering.Z_COLUMNS)
+    return projected.orderBy("account")
+
+
+def pca_explained_variance(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, shares = clustering.pca(clustering_features(spark, base_dir), clustering.Z_COLUMNS)
+    return spark.createDataFrame([(i + 1, v) for i, v in enumerate(shares)],
+                                 "component int, explained_variance_ratio double")
+
+
+def model_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.model_frame(Tables(spark, base_dir).daily_base)
+
+
+def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.stratified_split(model_frame(spark, base_dir)).select(
+        "account", "date", "target", "split")
+
+
+def profit_day_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    split = model.stratified_split(model_frame(spark, base_dir))
+    _, scored = model.fit_forest(split)
+    return scored
+
+
+def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    split = model.stratified_split(model_frame(spark, base_dir))
+    fitted, _ = model.fit_forest(split)
+    return model.feature_importance(fitted, spark)
+
+
+def filtered_overview_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return views.filtered_overview_kpis(t.daily_market, t.view_filters)
+
+
+def filtered_regime_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return views.filtered_regime_performance(t.daily_base, t.view_filters)
+
+
+def filtered_regime_behavior(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return views.filtered_regime_behavior(t.daily_base, t.view_filters)
+
+
+def filtered_sentiment_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return views.filtered_sentiment_day_counts(t.daily_market, t.view_filters)
+
+
+def filtered_regime_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return views.filtered_regime_drawdown(t.daily_market, t.view_filters)
