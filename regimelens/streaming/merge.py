@@ -1,0 +1,124 @@
+"""Keep the stored account-day table current by merging batches of new fills.
+
+Each batch is reduced to per (account, date) partial sums and stored under its
+batch id; a marker recording the batch as applied is written only after its
+partials. Applying a batch whose marker exists does nothing, and a batch
+interrupted before its marker is simply rewritten in full when replayed, so a
+stop at any point never double counts. The current table merges all applied
+partials by (account, date): every account-day measure is a sum or a ratio of
+sums, so a late fill updates its account-day instead of adding a row, and the
+result does not depend on how the input was split into batches.
+
+Writing a batch costs only that batch; :func:`compact` folds applied partials
+into a base snapshot so that reads stay cheap as batches accumulate.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from regimelens import schemas
+from regimelens.operators import clean
+from regimelens.operators.daily import with_sentiment
+
+SUM_COLUMNS = ["n_fills", "pnl_sum", "trade_count", "win_count", "long_trades", "short_trades",
+               "close_trades", "size_sum", "price_sum", "fee_sum"]
+
+
+def batch_partials(fills_raw: DataFrame) -> DataFrame:
+    """Per (account, trade day) partial sums of one raw batch; NULL accounts left out."""
+    typed = clean.clean_fills(fills_raw).where(F.col("account").isNotNull())
+    return typed.groupBy("account", "date").agg(
+        F.count(F.lit(1)).alias("n_fills"),
+        F.sum("closed_pnl").alias("pnl_sum"),
+        F.count("closed_pnl").alias("trade_count"),
+        F.sum("is_win").cast("long").alias("win_count"),
+        F.sum("is_long").cast("long").alias("long_trades"),
+        F.sum("is_short").cast("long").alias("short_trades"),
+        F.sum("is_close").cast("long").alias("close_trades"),
+        F.sum("size_usd").alias("size_sum"),
+        F.sum("execution_price").alias("price_sum"),
+        F.sum("fee").alias("fee_sum"))
+
+
+class AccountDayStore:
+    """Batch partials, applied markers and compacted bases under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _exists(self, path: str) -> bool:
+        try:
+            self.spark.read.parquet(path).limit(1).count()
+            return True
+        except AnalysisException:
+            return False
+
+    def applied(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(f"{self.root}/_applied").select("batch_id").distinct()
+        except AnalysisException:
+            return self.spark.createDataFrame([], "batch_id bigint")
+
+    def merge_batch(self, fills_raw: DataFrame, batch_id: int) -> bool:
+        """Merge one batch; returns False when the batch was already applied."""
+        if self._exists(f"{self.root}/_applied/batch_id={batch_id}"):
+            return False
+        (batch_partials(fills_raw).write.mode("overwrite")
+         .parquet(f"{self.root}/partials/batch_id={batch_id}"))
+        (self.spark.createDataFrame([(batch_id,)], "applied bigint").coalesce(1).write
+         .mode("overwrite").parquet(f"{self.root}/_applied/batch_id={batch_id}"))
+        return True
+
+    def _merged_sums(self) -> DataFrame:
+        empty = self.spark.createDataFrame(
+            [], "account string, date date, " + ", ".join(
+                f"{c} {'double' if c.endswith('_sum') else 'bigint'}" for c in SUM_COLUMNS))
+        try:
+            parts = self.spark.read.parquet(f"{self.root}/partials")
+        except AnalysisException:
+            return empty
+        applied = F.broadcast(self.applied())
+        parts = parts.join(applied, "batch_id", "left_semi")
+        try:
+            base = self.spark.read.parquet(f"{self.root}/base")
+            upto = base.agg(F.max("upto")).first()[0]
+            latest = base.where(F.col("upto") == upto).drop("upto")
+            parts = parts.where(F.col("batch_id") > upto)
+            rows = latest.unionByName(parts.drop("batch_id"))
+        except AnalysisException:
+            rows = parts.drop("batch_id")
+        return rows.groupBy("account", "date").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+
+    def compact(self) -> None:
+        """Fold every applied batch into a new base snapshot keyed by the newest batch id."""
+        upto = self.applied().agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            return
+        (self._merged_sums().withColumn("upto", F.lit(upto).cast("long"))
+         .write.mode("overwrite").parquet(f"{self.root}/base/upto={upto}"))
+
+    def current(self, sentiment: DataFrame) -> DataFrame:
+        """The account-day table (segment labels excluded) over every applied batch."""
+        s = self._merged_sums()
+        trade_count = F.col("trade_count")
+        shaped = s.select(
+            "account", "date",
+            F.coalesce("pnl_sum", F.lit(0.0)).alias("daily_pnl"),
+            trade_count.cast("long").alias("trade_count"),
+            F.col("win_count").cast("long").alias("win_count"),
+            F.col("long_trades").cast("long").alias("long_trades"),
+            F.col("short_trades").cast("long").alias("short_trades"),
+            F.col("close_trades").cast("long").alias("close_trades"),
+            (F.col("size_sum") / F.col("n_fills")).alias("avg_size_usd"),
+            F.col("size_sum").alias("total_size_usd"),
+            (F.col("price_sum") / F.col("n_fills")).alias("avg_exec_price"),
+            F.coalesce("fee_sum", F.lit(0.0)).alias("total_fee"),
+            F.try_divide(F.col("win_count"), trade_count).alias("win_rate"),
+            F.try_divide(F.col("long_trades"), trade_count).alias("long_ratio"))
+        shaped = shaped.withColumn("net_pnl_after_fee", F.col("daily_pnl") - F.col("total_fee"))
+        return with_sentiment(shaped, sentiment).select(
+            *[f.name for f in schemas.DAILY_TRADER_CORE.fields])
