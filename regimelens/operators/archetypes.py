@@ -80,7 +80,7 @@ def cluster_summary(clustered: DataFrame, digits: int = 2) -> DataFrame:
 def with_archetypes(clustered: DataFrame) -> DataFrame:
     """The account table with each account's archetype name."""
     names = name_clusters(cluster_profiles(clustered)).select("cluster", "archetype")
-    return clustered.join(F.broadcast(names), "cluster", "left")
+    return clustered.drop("archetype").join(F.broadcast(names), "cluster", "left")
 
 
 def account_archetypes(clustered: DataFrame) -> DataFrame:
