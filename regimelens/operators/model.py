@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from regimelens.operators.combine import attach_one_row
 from regimelens.operators.ranking import hash_rank, running_sum_before
+from regimelens.session import cut_lineage
 
 FEATURES = ["trade_count", "avg_size_usd", "long_ratio", "total_size_usd", "sentiment_enc",
             "fg_score"]
@@ -76,6 +77,7 @@ def fit_forest(split: DataFrame, num_trees: int = 200, max_depth: int = 8, seed:
     target, profit-day probability and 0/1 prediction.
     """
     frame_cols = ["account", "date", *FEATURES, "target"]
+    split = cut_lineage(split.select(*frame_cols, "split"))
     train = split.where(F.col("split") == "train").select(*frame_cols)
     test = split.where(F.col("split") == "test").select(*frame_cols)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
@@ -83,8 +85,8 @@ def fit_forest(split: DataFrame, num_trees: int = 200, max_depth: int = 8, seed:
     test_v = assembler.transform(standardize(train, test, FEATURES))
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="target", numTrees=num_trees, maxDepth=max_depth,
-        seed=seed, featureSubsetStrategy="sqrt", impurity="gini")
-    model = forest.fit(train_v.withColumn("target", F.col("target").cast("double")))
+        seed=seed, featureSubsetStrategy="sqrt", impurity="gini", maxMemoryInMB=1024)
+    model = forest.fit(cut_lineage(train_v.withColumn("target", F.col("target").cast("double"))))
     scored = model.transform(test_v).select(
         "account", "date", "target",
         vector_to_array("probability")[1].alias("probability"))

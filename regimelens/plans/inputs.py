@@ -1,9 +1,12 @@
-"""Lazily built inputs and core tables for one folder of source tables.
+"""Inputs and core tables for one folder of source tables.
 
 ``Tables(spark, base_dir)`` reads the raw tables by name and derives the cleaned
-index, typed fills, the account-day, market-day and account tables. Each
-attribute is a lazy DataFrame built once per instance, so a query composes one
-plan and Catalyst prunes what it does not use.
+index, typed fills, the account-day, market-day and account tables, each built
+once per instance. Raw reads and the typed fills stay lazy, so Catalyst prunes
+columns and pushes filters into the scans. The account-day, market-day and
+account tables are materialized once when first used (see
+:func:`regimelens.session.cut_lineage`): every report reads them several times,
+and without the cut each reference would re-expand the plan back to the fills.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from regimelens.operators import clean, daily, profiles
+from regimelens.session import cut_lineage
 from regimelens.sources import tables as src
 
 
@@ -68,11 +72,11 @@ class Tables:
 
     @cached_property
     def daily_base(self) -> DataFrame:
-        return daily.daily_trader_base(self.fills, self.sentiment)
+        return cut_lineage(daily.daily_trader_base(self.fills, self.sentiment))
 
     @cached_property
     def profile(self) -> DataFrame:
-        return profiles.trader_profile(self.daily_base, self.quantile_method)
+        return cut_lineage(profiles.trader_profile(self.daily_base, self.quantile_method))
 
     @cached_property
     def daily_trader(self) -> DataFrame:
@@ -80,8 +84,8 @@ class Tables:
 
     @cached_property
     def daily_market(self) -> DataFrame:
-        return daily.daily_market(self.fills, self.sentiment)
+        return cut_lineage(daily.daily_market(self.fills, self.sentiment))
 
     @cached_property
     def account_features(self) -> DataFrame:
-        return profiles.account_regime_features(self.profile, self.daily_base)
+        return cut_lineage(profiles.account_regime_features(self.profile, self.daily_base))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "regimelens.output.dir"
 
@@ -60,3 +60,27 @@ def output_root(spark: SparkSession) -> str:
             "No output folder: set regimelens.output.dir or spark.checkpoint.dir "
             "to a folder that every executor can reach.")
     return base.rstrip("/") + "/regimelens"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once for iterative or repeated use, cutting its lineage.
+
+    With a checkpoint folder (``spark.checkpoint.dir``, shared by the cluster)
+    this is a reliable checkpoint: the rows are written there, so a lost
+    executor re-reads them instead of recomputing the whole plan. Without one
+    the rows are persisted in executor memory and disk.
+    """
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        sc = spark.sparkContext
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(folder)
+        # Persist first: writing the checkpoint would otherwise compute the plan twice.
+        kept = df.persist()
+        out = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return out
+    kept = df.persist()
+    kept.count()
+    return kept
