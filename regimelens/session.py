@@ -48,13 +48,15 @@ def output_root(spark: SparkSession) -> str:
     """Root folder for written tables.
 
     ``regimelens.output.dir`` wins; otherwise a ``regimelens`` folder inside the
-    shared checkpoint folder. There is no machine-local fallback: on a cluster a
-    local path would scatter outputs across executors.
+    shared checkpoint folder, and failing that inside the session's warehouse
+    folder, where the cluster keeps its managed tables. No temporary folder of
+    the driver machine is ever used: on a cluster it would scatter outputs
+    across executors.
     """
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_dir(spark)
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
         raise ValueError(
             "No output folder: set regimelens.output.dir or spark.checkpoint.dir "
