@@ -31,12 +31,17 @@ def _interpolate(position: Column, v_low: Column, v_high: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                    method: str = "select", accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    method: str = "select", accuracy: int = DEFAULT_ACCURACY,
+                    few_groups: bool = True) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-NULL values) and one column per named probability.
 
     ``method="buffer"`` uses Spark's exact ``percentile`` (one buffer per group), which
     is fine for groups known to be small; ``"select"`` is exact with bounded memory.
     Quantiles of a group without values are NULL.
+
+    With ``few_groups`` (group keys drawn from label sets, as in every report) the
+    per-group bounds are broadcast to the rows, so rows are never shuffled by a
+    possibly hot group key; the band aggregate then combines map-side.
     """
     names = list(probs)
     if method == "buffer":
@@ -69,7 +74,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     cond = F.lit(True)
     for j, k in enumerate(keys):
         cond = cond & F.col(k).eqNullSafe(F.col(f"_k{j}"))
-    joined = df.select(*keys, value).join(renamed, cond, "inner")
+    joined = df.select(*keys, value).join(F.broadcast(renamed) if few_groups else renamed,
+                                          cond, "inner")
     x = F.col(value)
     aggs = [F.first("n").alias("n")]
     for i, _ in enumerate(names):
