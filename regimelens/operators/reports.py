@@ -279,3 +279,21 @@ def regime_contrast(dt: DataFrame, median_method: str = "select") -> DataFrame:
                                           "measure string, i int")
     out = F.broadcast(dim).join(wide, "measure", "left")
     return contrast(out.orderBy("i"), ["measure"])
+
+
+def coin_regime_performance(fills: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Per traded coin and regime: fills, accounts, PnL, win rate and volume on Fear and Greed days.
+
+    Fills meet the one-row-per-day index through a broadcast join, so the fill
+    table is never shuffled for the join; the grouped aggregate then combines
+    map-side, which keeps a heavily traded coin from arriving in one task as rows.
+    """
+    days = F.broadcast(sentiment.select("date", "sentiment_binary")
+                       .where(F.col("sentiment_binary").isin(BINARY_REGIMES)))
+    agg = fills.join(days, "date", "inner").groupBy("coin", "sentiment_binary").agg(
+        F.count(F.lit(1)).alias("n_fills"),
+        F.count_distinct("account").alias("n_accounts"),
+        F.coalesce(F.sum("closed_pnl"), F.lit(0.0)).alias("total_pnl"),
+        F.avg("is_win").alias("win_rate"),
+        F.sum("size_usd").alias("volume_usd"))
+    return agg.orderBy("coin", "sentiment_binary")

@@ -260,3 +260,9 @@ def filtered_sentiment_day_counts(spark: SparkSession, base_dir: str) -> DataFra
 def filtered_regime_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return views.filtered_regime_drawdown(t.daily_market, t.view_filters)
+
+
+def coin_regime_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which traded assets carry the Fear-versus-Greed difference, fill by fill."""
+    t = Tables(spark, base_dir)
+    return reports.coin_regime_performance(t.fills, t.sentiment)

@@ -336,6 +336,15 @@ WHERE daily_pnl IS NOT NULL AND trade_count IS NOT NULL AND avg_size_usd IS NOT
 ORDER BY account, date
 """
 
+COIN_REGIME_PERFORMANCE_SQL = _BASE + """
+SELECT f.coin, s.sentiment_binary, count(*) AS n_fills, count(DISTINCT f.account) AS n_accounts,
+       coalesce(sum(f.closed_pnl), 0) AS total_pnl, avg(f.is_win) AS win_rate,
+       sum(f.size_usd) AS volume_usd
+FROM f_clean f JOIN sentiment_c s ON f.date = s.date
+WHERE s.sentiment_binary IN ('Fear', 'Greed')
+GROUP BY f.coin, s.sentiment_binary ORDER BY f.coin, s.sentiment_binary
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "ingest_sentiment_index": INGEST_SENTIMENT_INDEX_SQL,
@@ -367,4 +376,5 @@ REFERENCE_SQL = {
     "segment_counts": SEGMENT_COUNTS_SQL,
     "dataset_stats": DATASET_STATS_SQL,
     "model_frame": MODEL_FRAME_SQL,
+    "coin_regime_performance": COIN_REGIME_PERFORMANCE_SQL,
 }
