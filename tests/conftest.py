@@ -13,8 +13,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from regimelens.session import build_session  # noqa: E402
-
 
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -22,6 +20,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from regimelens.session import build_session
+
     session = build_session(
         "local[8]", app_name="regimelens-tests", shuffle_partitions=8,
         extra={"spark.ui.showConsoleProgress": "false"})
