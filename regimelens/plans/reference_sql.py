@@ -346,6 +346,145 @@ GROUP BY f.coin, s.sentiment_binary ORDER BY f.coin, s.sentiment_binary
 """
 
 # Query name -> reference SQL.
+_SEGMENT_ROWS = """
+, seg AS (
+    SELECT 'freq_segment' AS segment_type, freq_segment AS segment, sentiment_binary, daily_pnl, win_rate
+    FROM daily_trader WHERE sentiment_binary IN ('Fear', 'Greed')
+    UNION ALL
+    SELECT 'size_segment', size_segment, sentiment_binary, daily_pnl, win_rate
+    FROM daily_trader WHERE sentiment_binary IN ('Fear', 'Greed')
+    UNION ALL
+    SELECT 'winner_segment', winner_segment, sentiment_binary, daily_pnl, win_rate
+    FROM daily_trader WHERE sentiment_binary IN ('Fear', 'Greed')
+)
+"""
+
+SEGMENT_PNL_PIVOT_SQL = _BASE + _SEGMENT_ROWS + """
+SELECT segment_type, segment,
+       quantile_cont(daily_pnl, 0.5) FILTER (WHERE sentiment_binary = 'Fear') AS fear_median_pnl,
+       quantile_cont(daily_pnl, 0.5) FILTER (WHERE sentiment_binary = 'Greed') AS greed_median_pnl
+FROM seg GROUP BY segment_type, segment ORDER BY segment_type, segment
+"""
+
+SEGMENT_WIN_RATE_PIVOT_SQL = _BASE + _SEGMENT_ROWS + """
+SELECT segment_type, segment,
+       avg(win_rate) FILTER (WHERE sentiment_binary = 'Fear') AS fear_win_rate,
+       avg(win_rate) FILTER (WHERE sentiment_binary = 'Greed') AS greed_win_rate
+FROM seg WHERE segment_type IN ('winner_segment', 'freq_segment')
+GROUP BY segment_type, segment ORDER BY segment_type, segment
+"""
+
+SEGMENT_REGIME_CONTRAST_SQL = _BASE + _SEGMENT_ROWS + """
+, per_regime AS (
+    SELECT segment_type, segment,
+           quantile_cont(daily_pnl, 0.5) FILTER (WHERE sentiment_binary = 'Fear') AS f_median,
+           quantile_cont(daily_pnl, 0.5) FILTER (WHERE sentiment_binary = 'Greed') AS g_median,
+           avg(daily_pnl) FILTER (WHERE sentiment_binary = 'Fear') AS f_mean,
+           avg(daily_pnl) FILTER (WHERE sentiment_binary = 'Greed') AS g_mean,
+           avg(win_rate) FILTER (WHERE sentiment_binary = 'Fear') AS f_win,
+           avg(win_rate) FILTER (WHERE sentiment_binary = 'Greed') AS g_win
+    FROM seg GROUP BY segment_type, segment
+), long AS (
+    SELECT segment_type, segment, 'median_pnl' AS measure, f_median AS fear_value, g_median AS greed_value
+    FROM per_regime
+    UNION ALL SELECT segment_type, segment, 'mean_pnl', f_mean, g_mean FROM per_regime
+    UNION ALL SELECT segment_type, segment, 'mean_win_rate', f_win, g_win FROM per_regime
+)
+SELECT segment_type, segment, measure, fear_value, greed_value, greed_value - fear_value AS difference,
+       CASE WHEN fear_value = 0 THEN NULL ELSE greed_value / fear_value END AS ratio
+FROM long ORDER BY segment_type, segment, measure
+"""
+
+WEEKDAY_LONG_RATIO_PIVOT_SQL = _BASE + "," + _CLASSES + """
+SELECT c.sentiment_5, c.class_rank,
+       avg(m.long_ratio) FILTER (WHERE isodow(m.date) = 1) AS monday,
+       avg(m.long_ratio) FILTER (WHERE isodow(m.date) = 2) AS tuesday,
+       avg(m.long_ratio) FILTER (WHERE isodow(m.date) = 3) AS wednesday,
+       avg(m.long_ratio) FILTER (WHERE isodow(m.date) = 4) AS thursday,
+       avg(m.long_ratio) FILTER (WHERE isodow(m.date) = 5) AS friday,
+       avg(m.long_ratio) FILTER (WHERE isodow(m.date) = 6) AS saturday,
+       avg(m.long_ratio) FILTER (WHERE isodow(m.date) = 7) AS sunday
+FROM classes c LEFT JOIN daily_market m USING (sentiment_5)
+GROUP BY c.sentiment_5, c.class_rank ORDER BY c.class_rank
+"""
+
+REGIME_CONTRAST_SQL = _BASE + """
+, s AS (
+    SELECT sentiment_binary, quantile_cont(daily_pnl, 0.5) AS median_pnl, avg(daily_pnl) AS mean_pnl,
+           stddev_samp(daily_pnl) AS pnl_std, avg(win_rate) AS mean_win_rate,
+           avg(trade_count) AS mean_trade_count, avg(avg_size_usd) AS mean_size_usd,
+           avg(long_ratio) AS mean_long_ratio, avg(total_size_usd) AS mean_volume
+    FROM daily_trader WHERE sentiment_binary IN ('Fear', 'Greed') GROUP BY sentiment_binary
+), f AS (SELECT * FROM s WHERE sentiment_binary = 'Fear'),
+g AS (SELECT * FROM s WHERE sentiment_binary = 'Greed'),
+long AS (
+    SELECT 'median_pnl' AS measure, (SELECT median_pnl FROM f) AS fear_value,
+           (SELECT median_pnl FROM g) AS greed_value
+    UNION ALL SELECT 'mean_pnl', (SELECT mean_pnl FROM f), (SELECT mean_pnl FROM g)
+    UNION ALL SELECT 'pnl_std', (SELECT pnl_std FROM f), (SELECT pnl_std FROM g)
+    UNION ALL SELECT 'mean_win_rate', (SELECT mean_win_rate FROM f), (SELECT mean_win_rate FROM g)
+    UNION ALL SELECT 'mean_trade_count', (SELECT mean_trade_count FROM f), (SELECT mean_trade_count FROM g)
+    UNION ALL SELECT 'mean_size_usd', (SELECT mean_size_usd FROM f), (SELECT mean_size_usd FROM g)
+    UNION ALL SELECT 'mean_long_ratio', (SELECT mean_long_ratio FROM f), (SELECT mean_long_ratio FROM g)
+    UNION ALL SELECT 'mean_volume', (SELECT mean_volume FROM f), (SELECT mean_volume FROM g)
+)
+SELECT measure, fear_value, greed_value, greed_value - fear_value AS difference,
+       CASE WHEN fear_value = 0 THEN NULL ELSE greed_value / fear_value END AS ratio
+FROM long
+"""
+
+DRAWDOWN_SUMMARY_SQL = _BASE + """
+, c AS (
+    SELECT sentiment_binary, date,
+           row_number() OVER (PARTITION BY sentiment_binary ORDER BY date) - 1 AS day_index,
+           sum(total_pnl) OVER (PARTITION BY sentiment_binary ORDER BY date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_pnl
+    FROM daily_market WHERE sentiment_binary IN ('Fear', 'Greed')
+), series AS (
+    SELECT *, cum_pnl - max(cum_pnl) OVER (PARTITION BY sentiment_binary ORDER BY date
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS drawdown
+    FROM c
+)
+, runs AS (
+    SELECT sentiment_binary, count(*) AS run_days FROM (
+        SELECT sentiment_binary,
+               day_index - row_number() OVER (PARTITION BY sentiment_binary ORDER BY day_index) AS island
+        FROM series WHERE drawdown < 0)
+    GROUP BY sentiment_binary, island
+)
+SELECT s.sentiment_binary, count(*) AS n_days, arg_max(s.cum_pnl, s.day_index) AS final_cum_pnl,
+       min(s.drawdown) AS max_drawdown,
+       coalesce((SELECT max(run_days) FROM runs r WHERE r.sentiment_binary = s.sentiment_binary), 0)
+           AS longest_underwater_days
+FROM series s GROUP BY s.sentiment_binary ORDER BY s.sentiment_binary
+"""
+
+SIZING_SIGNAL_SQL = _BASE + """
+, prior_win AS (
+    SELECT a.account, a.date, avg(b.win_rate) AS trailing_win_rate
+    FROM daily_trader a LEFT JOIN daily_trader b
+      ON a.account = b.account AND b.date BETWEEN a.date - INTERVAL 30 DAY AND a.date - INTERVAL 1 DAY
+    GROUP BY a.account, a.date
+), caps AS (
+    SELECT a.account, a.date, avg(b.trade_count) / 2 AS trade_cap
+    FROM daily_trader a JOIN daily_trader b
+      ON a.account = b.account AND b.sentiment_binary = 'Greed' AND b.date < a.date
+    WHERE a.sentiment_binary = 'Fear'
+    GROUP BY a.account, a.date
+)
+SELECT d.account, d.date, d.sentiment_binary,
+       CAST(CASE WHEN d.sentiment_binary = 'Fear' THEN 0.7
+                 WHEN d.sentiment_binary = 'Greed' AND round(t.trailing_win_rate, 12) > 0.5 THEN 1.5
+                 ELSE 1.0 END AS DOUBLE) AS size_multiplier,
+       CAST(c.trade_cap AS DOUBLE) AS trade_cap,
+       coalesce(d.sentiment_5 = 'Extreme Fear', false) AS flat_flag,
+       coalesce(d.sentiment_5 = 'Extreme Greed', false) AS hedge_flag
+FROM daily_trader d
+LEFT JOIN prior_win t ON t.account = d.account AND t.date = d.date
+LEFT JOIN caps c ON c.account = d.account AND c.date = d.date
+ORDER BY d.account, d.date
+"""
+
 REFERENCE_SQL = {
     "ingest_sentiment_index": INGEST_SENTIMENT_INDEX_SQL,
     "ingest_fills": INGEST_FILLS_SQL,
@@ -377,4 +516,11 @@ REFERENCE_SQL = {
     "dataset_stats": DATASET_STATS_SQL,
     "model_frame": MODEL_FRAME_SQL,
     "coin_regime_performance": COIN_REGIME_PERFORMANCE_SQL,
+    "segment_pnl_pivot": SEGMENT_PNL_PIVOT_SQL,
+    "segment_win_rate_pivot": SEGMENT_WIN_RATE_PIVOT_SQL,
+    "segment_regime_contrast": SEGMENT_REGIME_CONTRAST_SQL,
+    "weekday_long_ratio_pivot": WEEKDAY_LONG_RATIO_PIVOT_SQL,
+    "regime_contrast": REGIME_CONTRAST_SQL,
+    "drawdown_summary": DRAWDOWN_SUMMARY_SQL,
+    "sizing_signal": SIZING_SIGNAL_SQL,
 }
