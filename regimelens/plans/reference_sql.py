@@ -485,6 +485,102 @@ LEFT JOIN caps c ON c.account = d.account AND c.date = d.date
 ORDER BY d.account, d.date
 """
 
+_REGIME_MEANS = ",\n".join(
+    f"coalesce(avg({src}) FILTER (WHERE sentiment_binary = '{regime.title()}'), 0) AS {regime}_{name}"
+    for regime in ("fear", "greed")
+    for name, src in (("pnl", "daily_pnl"), ("trades", "trade_count"), ("win_rate", "win_rate"),
+                      ("long_ratio", "long_ratio"), ("size", "avg_size_usd")))
+
+ACCOUNT_REGIME_FEATURES_SQL = _BASE + """
+, regime_means AS (
+    SELECT account,
+""" + _REGIME_MEANS + """
+    FROM daily_trader GROUP BY account
+), joined AS (
+    SELECT p.account, p.total_pnl, p.avg_daily_pnl, p.pnl_std, p.total_trades, p.trading_days,
+           p.avg_win_rate, p.avg_size_usd, p.avg_long_ratio, p.freq_segment, p.size_segment,
+           p.winner_segment, p.sharpe, p.consistency,
+           coalesce(fear_pnl, 0) AS fear_pnl, coalesce(fear_trades, 0) AS fear_trades,
+           coalesce(fear_win_rate, 0) AS fear_win_rate, coalesce(fear_long_ratio, 0) AS fear_long_ratio,
+           coalesce(fear_size, 0) AS fear_size, coalesce(greed_pnl, 0) AS greed_pnl,
+           coalesce(greed_trades, 0) AS greed_trades, coalesce(greed_win_rate, 0) AS greed_win_rate,
+           coalesce(greed_long_ratio, 0) AS greed_long_ratio, coalesce(greed_size, 0) AS greed_size
+    FROM profile p LEFT JOIN regime_means r USING (account)
+)
+SELECT *, greed_pnl - fear_pnl AS pnl_greed_lift, fear_long_ratio - greed_long_ratio AS direction_shift,
+       greed_win_rate - fear_win_rate AS wr_greed_lift
+FROM joined ORDER BY account
+"""
+
+# A saved selection keeps a day when it lies in the date range (if both ends are set), its class is
+# among the listed classes (if any are listed) and, for binary-only selections, it is a Fear or Greed day.
+_SELECTION = """
+    (v.start_date IS NULL OR v.end_date IS NULL OR t.date BETWEEN v.start_date AND v.end_date)
+    AND (len(v.classes) = 0 OR list_contains(v.classes, t.sentiment_5))
+    AND (NOT v.binary_only OR t.sentiment_binary IN ('Fear', 'Greed'))
+"""
+
+FILTERED_OVERVIEW_KPIS_SQL = _BASE + """
+SELECT v.filter_id,
+       count(t.date) FILTER (WHERE t.sentiment_binary = 'Fear') AS fear_days,
+       count(t.date) FILTER (WHERE t.sentiment_binary = 'Greed') AS greed_days,
+       quantile_cont(t.total_pnl, 0.5) FILTER (WHERE t.sentiment_binary = 'Fear') AS median_pnl_fear,
+       quantile_cont(t.total_pnl, 0.5) FILTER (WHERE t.sentiment_binary = 'Greed') AS median_pnl_greed,
+       avg(t.win_rate) AS mean_win_rate
+FROM view_filters v LEFT JOIN daily_market t ON """ + _SELECTION + """
+GROUP BY v.filter_id ORDER BY v.filter_id
+"""
+
+FILTERED_SENTIMENT_DAY_COUNTS_SQL = _BASE + "," + _CLASSES + """
+SELECT v.filter_id, c.sentiment_5, c.class_rank, count(*) AS n_days
+FROM view_filters v JOIN daily_market t ON """ + _SELECTION + """
+JOIN classes c ON c.sentiment_5 = t.sentiment_5
+GROUP BY v.filter_id, c.sentiment_5, c.class_rank ORDER BY v.filter_id, c.class_rank
+"""
+
+FILTERED_REGIME_PERFORMANCE_SQL = _BASE + """
+SELECT v.filter_id, t.sentiment_binary,
+       round_even(quantile_cont(t.daily_pnl, 0.5) * 1e3, 0) / 1e3 + 0.0 AS median_pnl,
+       round_even(avg(t.daily_pnl) * 1e3, 0) / 1e3 + 0.0 AS mean_pnl,
+       round_even(avg(t.win_rate) * 1e3, 0) / 1e3 + 0.0 AS mean_winrate,
+       round_even(stddev_samp(t.daily_pnl) * 1e3, 0) / 1e3 + 0.0 AS pnl_std,
+       count(*) AS n_obs
+FROM view_filters v JOIN daily_trader t ON """ + _SELECTION + """
+WHERE t.sentiment_binary IN ('Fear', 'Greed')
+GROUP BY v.filter_id, t.sentiment_binary ORDER BY v.filter_id, t.sentiment_binary
+"""
+
+FILTERED_REGIME_BEHAVIOR_SQL = _BASE + """
+SELECT v.filter_id, t.sentiment_binary,
+       round_even(avg(t.trade_count) * 1e2, 0) / 1e2 + 0.0 AS avg_trade_count,
+       round_even(avg(t.avg_size_usd) * 1e2, 0) / 1e2 + 0.0 AS avg_size_usd,
+       round_even(avg(t.long_ratio) * 1e2, 0) / 1e2 + 0.0 AS avg_long_ratio,
+       round_even(avg(t.total_size_usd) * 1e2, 0) / 1e2 + 0.0 AS avg_total_vol
+FROM view_filters v JOIN daily_trader t ON """ + _SELECTION + """
+WHERE t.sentiment_binary IN ('Fear', 'Greed')
+GROUP BY v.filter_id, t.sentiment_binary ORDER BY v.filter_id, t.sentiment_binary
+"""
+
+FILTERED_REGIME_DRAWDOWN_SQL = _BASE + """
+, kept AS (
+    SELECT v.filter_id, t.sentiment_binary, t.date, t.total_pnl
+    FROM view_filters v JOIN daily_market t ON """ + _SELECTION + """
+    WHERE t.sentiment_binary IN ('Fear', 'Greed')
+), c AS (
+    SELECT filter_id, sentiment_binary, date,
+           row_number() OVER (PARTITION BY filter_id, sentiment_binary ORDER BY date) - 1 AS day_index,
+           sum(total_pnl) OVER (PARTITION BY filter_id, sentiment_binary ORDER BY date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_pnl
+    FROM kept
+), p AS (
+    SELECT *, max(cum_pnl) OVER (PARTITION BY filter_id, sentiment_binary ORDER BY date
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_peak
+    FROM c
+)
+SELECT filter_id, sentiment_binary, date, day_index, cum_pnl, running_peak, cum_pnl - running_peak AS drawdown
+FROM p ORDER BY filter_id, sentiment_binary, date
+"""
+
 REFERENCE_SQL = {
     "ingest_sentiment_index": INGEST_SENTIMENT_INDEX_SQL,
     "ingest_fills": INGEST_FILLS_SQL,
@@ -523,4 +619,10 @@ REFERENCE_SQL = {
     "regime_contrast": REGIME_CONTRAST_SQL,
     "drawdown_summary": DRAWDOWN_SUMMARY_SQL,
     "sizing_signal": SIZING_SIGNAL_SQL,
+    "account_regime_features": ACCOUNT_REGIME_FEATURES_SQL,
+    "filtered_overview_kpis": FILTERED_OVERVIEW_KPIS_SQL,
+    "filtered_sentiment_day_counts": FILTERED_SENTIMENT_DAY_COUNTS_SQL,
+    "filtered_regime_performance": FILTERED_REGIME_PERFORMANCE_SQL,
+    "filtered_regime_behavior": FILTERED_REGIME_BEHAVIOR_SQL,
+    "filtered_regime_drawdown": FILTERED_REGIME_DRAWDOWN_SQL,
 }
