@@ -270,15 +270,24 @@ SUMMARY_MEASURES = ["median_pnl", "mean_pnl", "pnl_std", "mean_win_rate", "mean_
                     "mean_size_usd", "mean_long_ratio", "mean_volume"]
 
 
-def regime_contrast(dt: DataFrame, median_method: str = "select") -> DataFrame:
-    """For each unrounded Fear/Greed summary measure: both values, difference and ratio."""
-    m = summary_binary(dt, digits=None, median_method=median_method)
-    long_form = _measures_long(m, [], SUMMARY_MEASURES)
-    wide = _fear_greed_wide(long_form, ["measure"], "v", "value")
+def regime_contrast(dt: DataFrame, median_method: str = "select", keys: tuple[str, ...] = ()) -> DataFrame:
+    """For each unrounded Fear/Greed summary measure: both values, difference and ratio.
+
+    Without ``keys`` there are always the eight measure rows. With ``keys``,
+    each group holding any Fear or Greed rows gets its own eight rows, all
+    groups computed in the same grouped aggregates.
+    """
+    keys = list(keys)
+    m = _regime_measures(binary_only(dt), [*keys, "sentiment_binary"], median_method)
+    long_form = _measures_long(m, keys, SUMMARY_MEASURES)
+    wide = _fear_greed_wide(long_form, [*keys, "measure"], "v", "value")
     dim = dt.sparkSession.createDataFrame(list(zip(SUMMARY_MEASURES, range(len(SUMMARY_MEASURES)))),
                                           "measure string, i int")
-    out = F.broadcast(dim).join(wide, "measure", "left")
-    return contrast(out.orderBy("i"), ["measure"])
+    if not keys:
+        out = F.broadcast(dim).join(wide, "measure", "left")
+        return contrast(out.orderBy("i"), ["measure"])
+    out = wide.join(F.broadcast(dim), "measure", "inner")
+    return contrast(out.orderBy(*keys, "i"), [*keys, "measure"])
 
 
 def coin_regime_performance(fills: DataFrame, sentiment: DataFrame) -> DataFrame:

@@ -79,6 +79,17 @@ def filtered_regime_behavior(daily_trader: DataFrame, view_filters: DataFrame) -
         "filter_id", "sentiment_binary")
 
 
+def filtered_regime_contrast(daily_trader: DataFrame, view_filters: DataFrame) -> DataFrame:
+    """Greed-versus-Fear contrast of the eight summary measures for every selection.
+
+    The whole-table contrast shows how the two regimes differ overall; a
+    dashboard user narrowing dates or classes needs the same comparison for
+    the days they picked. Selections keeping no Fear or Greed account-day
+    give no rows.
+    """
+    return reports.regime_contrast(select_rows(daily_trader, view_filters), keys=("filter_id",))
+
+
 def filtered_sentiment_day_counts(daily_market: DataFrame, view_filters: DataFrame) -> DataFrame:
     return reports.sentiment_day_counts(select_rows(daily_market, view_filters), keys=("filter_id",))
 

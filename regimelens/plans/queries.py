@@ -252,6 +252,11 @@ def filtered_regime_behavior(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.filtered_regime_behavior(t.daily_base, t.view_filters)
 
 
+def filtered_regime_contrast(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return views.filtered_regime_contrast(t.daily_base, t.view_filters)
+
+
 def filtered_sentiment_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return views.filtered_sentiment_day_counts(t.daily_market, t.view_filters)

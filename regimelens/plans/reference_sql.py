@@ -581,6 +581,31 @@ SELECT filter_id, sentiment_binary, date, day_index, cum_pnl, running_peak, cum_
 FROM p ORDER BY filter_id, sentiment_binary, date
 """
 
+FILTERED_REGIME_CONTRAST_SQL = _BASE + """
+, s AS (
+    SELECT v.filter_id, t.sentiment_binary, quantile_cont(t.daily_pnl, 0.5) AS median_pnl,
+           avg(t.daily_pnl) AS mean_pnl, stddev_samp(t.daily_pnl) AS pnl_std,
+           avg(t.win_rate) AS mean_win_rate, avg(t.trade_count) AS mean_trade_count,
+           avg(t.avg_size_usd) AS mean_size_usd, avg(t.long_ratio) AS mean_long_ratio,
+           avg(t.total_size_usd) AS mean_volume
+    FROM view_filters v JOIN daily_trader t ON """ + _SELECTION + """
+    WHERE t.sentiment_binary IN ('Fear', 'Greed')
+    GROUP BY v.filter_id, t.sentiment_binary
+), long AS (
+    SELECT * FROM s UNPIVOT INCLUDE NULLS (
+        v FOR measure IN (median_pnl, mean_pnl, pnl_std, mean_win_rate, mean_trade_count,
+                          mean_size_usd, mean_long_ratio, mean_volume))
+), wide AS (
+    SELECT filter_id, measure,
+           max(v) FILTER (WHERE sentiment_binary = 'Fear') AS fear_value,
+           max(v) FILTER (WHERE sentiment_binary = 'Greed') AS greed_value
+    FROM long GROUP BY filter_id, measure
+)
+SELECT filter_id, measure, fear_value, greed_value, greed_value - fear_value AS difference,
+       CASE WHEN fear_value = 0 THEN NULL ELSE greed_value / fear_value END AS ratio
+FROM wide ORDER BY filter_id, measure
+"""
+
 REFERENCE_SQL = {
     "ingest_sentiment_index": INGEST_SENTIMENT_INDEX_SQL,
     "ingest_fills": INGEST_FILLS_SQL,
@@ -625,4 +650,5 @@ REFERENCE_SQL = {
     "filtered_regime_performance": FILTERED_REGIME_PERFORMANCE_SQL,
     "filtered_regime_behavior": FILTERED_REGIME_BEHAVIOR_SQL,
     "filtered_regime_drawdown": FILTERED_REGIME_DRAWDOWN_SQL,
+    "filtered_regime_contrast": FILTERED_REGIME_CONTRAST_SQL,
 }

@@ -115,3 +115,39 @@ def test_sizing_signal_rules(tables):
                 want = 1.0
             assert g["size_multiplier"] == want
             assert bool(g["flat_flag"]) == (r["sentiment_5"] == "Extreme Fear")
+
+
+def test_filtered_regime_contrast_edge_selections(spark):
+    import datetime as dt
+    d = dt.date
+    day_schema = ("account string, date date, sentiment_5 string, sentiment_binary string, "
+                  "daily_pnl double, win_rate double, trade_count long, avg_size_usd double, "
+                  "long_ratio double, total_size_usd double")
+    days = spark.createDataFrame([
+        ("a", d(2024, 1, 1), "Fear", "Fear", 0.0, 0.5, 2, 10.0, 0.5, 20.0),
+        ("b", d(2024, 1, 1), "Fear", "Fear", 0.0, None, 4, 30.0, 1.0, 120.0),
+        ("a", d(2024, 1, 2), "Greed", "Greed", 8.0, 1.0, 1, 50.0, 0.0, 50.0),
+        ("a", d(2024, 1, 3), "Neutral", "Neutral", -3.0, 0.0, 3, 5.0, 0.3, 15.0),
+    ], day_schema)
+    filter_schema = ("filter_id long, start_date date, end_date date, classes array<string>, "
+                     "archetypes array<string>, binary_only boolean")
+    filters = spark.createDataFrame([
+        (1, None, None, [], [], False),                     # every day
+        (2, d(2024, 1, 1), d(2024, 1, 1), [], [], False),   # Fear days only
+        (3, d(2024, 1, 3), d(2024, 1, 1), [], [], False),   # start after end keeps nothing
+        (4, None, None, ["Neutral"], [], False),            # no Fear or Greed day kept
+    ], filter_schema)
+    rows = views.filtered_regime_contrast(days, filters).collect()
+    by = {(r["filter_id"], r["measure"]): r for r in rows}
+    assert {k[0] for k in by} == {1, 2}
+    assert len(rows) == 2 * len(reports.SUMMARY_MEASURES)
+    mean_pnl = by[(1, "mean_pnl")]
+    assert (mean_pnl["fear_value"], mean_pnl["greed_value"]) == (0.0, 8.0)
+    assert mean_pnl["difference"] == 8.0 and mean_pnl["ratio"] is None
+    win = by[(1, "mean_win_rate")]
+    assert win["fear_value"] == pytest.approx(0.5) and win["ratio"] == pytest.approx(2.0)
+    assert by[(1, "pnl_std")]["greed_value"] is None
+    only_fear = by[(2, "mean_volume")]
+    assert only_fear["fear_value"] == pytest.approx(70.0)
+    assert only_fear["greed_value"] is None and only_fear["difference"] is None
+    assert only_fear["ratio"] is None
