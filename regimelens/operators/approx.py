@@ -28,12 +28,18 @@ def approx_regime_pnl_quantiles(daily_trader: DataFrame, accuracy: int = QUANTIL
                                  F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")))
 
 
-def approx_daily_unique_traders(fills: DataFrame, daily_market: DataFrame,
+def approx_daily_unique_traders(fills: DataFrame, sentiment: DataFrame,
                                 rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact fill counts and sketched distinct accounts for every market day."""
+    """Exact fill counts and sketched distinct accounts for every market day.
+
+    Market days are the fill days the index covers, so the per-day sketches
+    meet the broadcast index (one row per calendar day) directly; the fills
+    are read once and the market-day table is never built.
+    """
     per_day = fills.groupBy("date").agg(
         F.count(F.lit(1)).alias("n_fills"),
         F.approx_count_distinct("account", rsd).alias("approx_unique_traders"))
-    return (daily_market.select("date").join(per_day, "date", "inner")
+    days = F.broadcast(sentiment.select("date"))
+    return (per_day.join(days, "date", "inner")
             .select("date", "n_fills", F.col("approx_unique_traders").cast("long"))
             .orderBy("date"))

@@ -188,7 +188,7 @@ def approx_regime_pnl_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 def approx_daily_unique_traders(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return approx.approx_daily_unique_traders(t.fills, t.daily_market)
+    return approx.approx_daily_unique_traders(t.fills, t.sentiment)
 
 
 def clustering_features(spark: SparkSession, base_dir: str) -> DataFrame:
