@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from regimelens.functions.columns import account_label
 from regimelens.operators.quantiles import exact_quantiles
 from regimelens.operators.reports import binary_only, round_columns
+from regimelens.operators.series import regime_drawdown_series
 
 # The four archetype names, in the order the views list them.
 ARCHETYPES = ["Fear Dominator", "High-Stakes Speculator", "Disciplined Grinder",
@@ -93,6 +94,25 @@ def daily_trader_archetypes(daily: DataFrame, clustered: DataFrame) -> DataFrame
         "account", "date", "daily_pnl", "win_rate", "sentiment_5", "sentiment_binary", "archetype")
 
 
+def archetype_regime_drawdown(daily_archetypes: DataFrame) -> DataFrame:
+    """Running PnL of each archetype's accounts over Fear days and over Greed days, with drawdown.
+
+    Shows whether an archetype's edge in one regime comes in steady gains or
+    through deep, long losing stretches. Account-days fold into one row per
+    (archetype, regime, day) by a map-side-combined sum first, so each window
+    partition holds one row per calendar day however many accounts an
+    archetype has. Accounts without an archetype are left out.
+    """
+    per_day = (binary_only(daily_archetypes).where(F.col("archetype").isNotNull())
+               .groupBy("archetype", "sentiment_binary", "date")
+               .agg(F.sum("daily_pnl").alias("total_pnl"),
+                    F.count(F.lit(1)).alias("n_accounts")))
+    series = regime_drawdown_series(per_day, keys=("archetype",))
+    return series.select("archetype", "sentiment_binary", "date", "day_index", "total_pnl",
+                         "cum_pnl", "running_peak", "drawdown").orderBy(
+        "archetype", "sentiment_binary", "date")
+
+
 def archetype_summary(clustered: DataFrame, digits: int = 2) -> DataFrame:
     """Per archetype: accounts and mean PnL, win rate, ratio, size and trades."""
     agg = with_archetypes(clustered).groupBy("archetype").agg(

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regimelens.operators import (approx, clustering, guidance, model, profiling, reports, series,
-                                  views)
+from regimelens.operators import (approx, archetypes, clustering, guidance, model, profiling,
+                                  reports, series, views)
 from regimelens.plans.inputs import Tables
 
 
@@ -201,6 +201,15 @@ def kmeans_archetypes(spark: SparkSession, base_dir: str) -> DataFrame:
     return assigned.orderBy("account")
 
 
+def archetype_regime_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    points = clustering.clustering_features(t.account_features)
+    assigned, _ = clustering.kmeans(points, clustering.Z_COLUMNS, k=4, n_init=50)
+    clustered = t.account_features.join(assigned.select("account", "cluster"), "account")
+    return archetypes.archetype_regime_drawdown(
+        archetypes.daily_trader_archetypes(t.daily_base, clustered))
+
+
 def kmeans_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return clustering.k_sweep(clustering_features(spark, base_dir), clustering.Z_COLUMNS)
 

@@ -151,3 +151,31 @@ def test_filtered_regime_contrast_edge_selections(spark):
     assert only_fear["fear_value"] == pytest.approx(70.0)
     assert only_fear["greed_value"] is None and only_fear["difference"] is None
     assert only_fear["ratio"] is None
+
+
+def test_archetype_regime_drawdown_by_loop(spark):
+    import datetime as dt
+    from regimelens.operators import archetypes
+    rng = np.random.default_rng(7)
+    rows = []
+    for i in range(60):
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=int(rng.integers(0, 20)))
+        regime = ["Fear", "Greed", "Neutral", None][int(rng.integers(0, 4))]
+        arch = ["Fear Dominator", "Disciplined Grinder", None][int(rng.integers(0, 3))]
+        rows.append((f"acct{i % 7}", day, float(rng.normal(0, 50)), regime, arch))
+    daily = spark.createDataFrame(
+        rows, "account string, date date, daily_pnl double, sentiment_binary string, archetype string")
+    got = archetypes.archetype_regime_drawdown(daily).toPandas()
+    pdf = pd.DataFrame(rows, columns=["account", "date", "daily_pnl", "sentiment_binary", "archetype"])
+    pdf = pdf[pdf["sentiment_binary"].isin(["Fear", "Greed"]) & pdf["archetype"].notna()]
+    want = (pdf.groupby(["archetype", "sentiment_binary", "date"], as_index=False)["daily_pnl"].sum()
+            .sort_values(["archetype", "sentiment_binary", "date"]))
+    assert len(got) == len(want)
+    for (arch, regime), part in want.groupby(["archetype", "sentiment_binary"]):
+        mine = got[(got["archetype"] == arch) & (got["sentiment_binary"] == regime)].sort_values("date")
+        cum = part["daily_pnl"].cumsum().to_numpy()
+        peak = np.maximum.accumulate(cum)
+        assert list(mine["date"]) == list(part["date"])
+        assert list(mine["day_index"]) == list(range(len(part)))
+        assert np.allclose(mine["cum_pnl"], cum) and np.allclose(mine["drawdown"], cum - peak)
+        assert (mine["drawdown"] <= 0).all()
