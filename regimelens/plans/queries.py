@@ -210,6 +210,10 @@ def archetype_regime_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
         archetypes.daily_trader_archetypes(t.daily_base, clustered))
 
 
+def cluster_stability(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clustering.cluster_stability(clustering_features(spark, base_dir), clustering.Z_COLUMNS)
+
+
 def kmeans_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return clustering.k_sweep(clustering_features(spark, base_dir), clustering.Z_COLUMNS)
 

@@ -184,3 +184,30 @@ def test_pca_matches_eigen_decomposition(spark):
         axis = axis if axis[np.argmax(np.abs(axis))] > 0 else -axis
         want = sorted(x @ axis)
         assert sorted(p[f"pca{j + 1}"]) == pytest.approx(want, abs=1e-6)
+
+
+def test_cluster_stability_separated_blobs(spark):
+    from regimelens.operators import clustering
+    rng = np.random.default_rng(3)
+    centres = np.array([[0, 0], [10, 0], [0, 10], [10, 10]], dtype=float)
+    pts = np.vstack([c + rng.normal(0, 0.3, size=(25, 2)) for c in centres])
+    df = spark.createDataFrame([(f"p{i}", float(x), float(y)) for i, (x, y) in enumerate(pts)],
+                               "account string, x double, y double")
+    out = clustering.cluster_stability(df, ["x", "y"], k=4, n_init=3, n_runs=3).collect()
+    assert [r["run"] for r in out] == [1, 2]
+    for r in out:
+        assert r["agreement"] == pytest.approx(1.0)
+        assert r["run_inertia"] == pytest.approx(r["reference_inertia"], rel=1e-9)
+
+
+def test_cluster_stability_counts_best_relabelling(spark):
+    from regimelens.operators import clustering
+    # Two overlapping groups split three ways: reruns may cut them differently,
+    # so only the shape of the result and the range of each share are fixed.
+    rng = np.random.default_rng(11)
+    pts = np.vstack([rng.normal(0, 1, size=(40, 2)), rng.normal(2, 1, size=(40, 2))])
+    df = spark.createDataFrame([(f"p{i}", float(x), float(y)) for i, (x, y) in enumerate(pts)],
+                               "account string, x double, y double")
+    out = clustering.cluster_stability(df, ["x", "y"], k=3, n_init=2, n_runs=4).collect()
+    assert len(out) == 3
+    assert all(0.0 < r["agreement"] <= 1.0 for r in out)
