@@ -67,22 +67,14 @@ def output_root(spark: SparkSession) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` once for iterative or repeated use, cutting its lineage.
 
-    With a checkpoint folder (``spark.checkpoint.dir``, shared by the cluster)
-    this is a reliable checkpoint: the rows are written there, so a lost
-    executor re-reads them instead of recomputing the whole plan. Without one
-    the rows are persisted in executor memory and disk.
+    The rows are written to the cluster's shared checkpoint folder
+    (``spark.checkpoint.dir``), so a lost executor re-reads them instead of
+    recomputing the whole plan.
     """
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder:
-        sc = spark.sparkContext
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(folder)
-        # Persist first: writing the checkpoint would otherwise compute the plan twice.
-        kept = df.persist()
-        out = kept.checkpoint(eager=True)
-        kept.unpersist()
-        return out
-    kept = df.persist()
-    kept.count()
-    return kept
+    if not spark.sparkContext.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

@@ -10,14 +10,11 @@ import sys
 import tempfile
 
 import pytest
+from frames import data_dir
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from regimelens.session import build_session
@@ -25,10 +22,8 @@ def spark():
     session = build_session(
         "local[8]", app_name="regimelens-tests", shuffle_partitions=8,
         extra={"spark.ui.showConsoleProgress": "false"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="regimelens-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="regimelens-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

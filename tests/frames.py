@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
 
+def data_dir(name: str) -> str:
+    """Folder of one test table set, under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck_rows(base_dir: str, sql: str, tables=("fills", "sentiment_index", "regime_guidance",
                                                "archetype_guidance", "view_filters")):
     con = duckdb.connect()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from frames import assert_rows_match, duck_rows
+from frames import assert_rows_match, data_dir, duck_rows
 from regimelens.plans import queries
 from regimelens.plans.reference_sql import REFERENCE_SQL
 
@@ -12,7 +12,6 @@ from regimelens.plans.reference_sql import REFERENCE_SQL
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_query_matches_reference_sql(spark, name, folder):
-    from conftest import data_dir
     base = data_dir(folder)
     df = getattr(queries, name)(spark, base)
     cols, expected = duck_rows(base, REFERENCE_SQL[name])

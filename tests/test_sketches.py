@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from frames import data_dir
 
 from regimelens.plans import queries
 from regimelens.plans.inputs import Tables
@@ -13,7 +14,6 @@ from regimelens.plans.inputs import Tables
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_daily_unique_traders_within_error(spark, folder):
-    from conftest import data_dir
     base = data_dir(folder)
     t = Tables(spark, base)
     exact = {r["date"]: r["unique_traders"] for r in t.daily_market.collect()}
@@ -30,7 +30,6 @@ def test_daily_unique_traders_within_error(spark, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_regime_pnl_quantiles_within_rank_error(spark, folder):
-    from conftest import data_dir
     base = data_dir(folder)
     t = Tables(spark, base)
     rows = t.daily_base.where("sentiment_binary IN ('Fear', 'Greed')").select(
