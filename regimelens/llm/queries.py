@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from regimelens.llm import simhash
+from regimelens.llm import pii, quality, secret_scan, simhash, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,33 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest doc_id of its near-duplicate group."""
     return simhash.near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def toxicity_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document, fitted on the labelled ones."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    return toxicity.toxicity(docs, toxicity.fit_model(docs, labels))
+
+
+def held_out(doc_id: str) -> Column:
+    """Whether a document's label is kept for testing: a fixed quarter, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels that are not held out."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    model = quality.fit_model(docs, labels.where(~held_out("doc_id")))
+    return quality.quality(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds personal data: finds of the format rules, and all spans."""
+    docs = _table(spark, base_dir, "documents")
+    return pii.personal_data(docs, pii.fit_model(docs))
+
+
+def leaked_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds credentials: finds of the format rules, and all spans."""
+    docs = _table(spark, base_dir, "documents")
+    return secret_scan.secrets(docs, secret_scan.fit_model(docs))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,3 +41,29 @@ def blocks(texts: list[str], chars: int) -> Iterator[list[str]]:
         if size >= chars or end == len(texts):
             yield texts[start:end]
             start, size = end, 0
+
+
+def training_sample(rows: DataFrame, id_col: str, text_col: str, limit: int, max_chars: int = 100_000) -> DataFrame:
+    """At most ``limit`` rows to fit a model on, the same ones at every run.
+
+    Rows are taken in the order of a hash of their id. Texts over ``max_chars``
+    characters stay out of the sample (and only there), so its size is bounded.
+    """
+    return (rows.where(F.length(text_col) <= max_chars)
+            .orderBy(F.xxhash64(id_col), id_col, text_col).limit(limit))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_label: int, id_col: str = "doc_id",
+                    text_col: str = "text") -> list[tuple[str, int]]:
+    """(text, label) of at most ``per_label`` documents of label 0 and as many of label 1.
+
+    The ids are drawn first, so only that bounded list is sent to where the texts are.
+    Unknown labels and documents without text or label are left out.
+    """
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    drawn = [known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(per_label)
+             for value in (0, 1)]
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "id").where("text is not null")
+    found = training_sample(rows, "id", "text", 2 * per_label).select("text", "label").collect()
+    return [(r.text, r.label) for r in found]
