@@ -172,9 +172,7 @@ class PersonalDataModel:
 def fit_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               max_documents: int = 3000) -> PersonalDataModel:
     """Fit on at most ``max_documents`` documents that hold a digit or an at sign."""
-    rows = docs.select(id_col, text_col).where(F.col(text_col).rlike("[0-9@]"))
-    sample = training_sample(rows, id_col, text_col, max_documents)
-    return PersonalDataModel.fit([r[0] for r in sample.select(text_col).collect()])
+    return PersonalDataModel.fit(training_sample(docs, "[0-9@]", max_documents, id_col, text_col))
 
 
 def personal_data(docs: DataFrame, model: PersonalDataModel, id_col: str = "doc_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimelens.llm import pii, quality, secret_scan, simhash, toxicity
+from regimelens.llm import pieces, pii, quality, secret_scan, simhash, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,9 @@ def leaked_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every document holds credentials: finds of the format rules, and all spans."""
     docs = _table(spark, base_dir, "documents")
     return secret_scan.secrets(docs, secret_scan.fit_model(docs))
+
+
+def piece_tokens(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of every document's whole text, and whether decoding gives the text again."""
+    vocabulary = pieces.Pieces.load(model_file or pieces.default_model())
+    return pieces.tokenized(_table(spark, base_dir, "documents"), vocabulary)

@@ -105,13 +105,11 @@ class SecretModel:
 
 
 def fit_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-              max_documents: int = 3000) -> SecretModel:
-    """Infer the grammars from at most ``max_documents`` documents that hold a long token."""
-    rows = docs.select(id_col, text_col).where(F.col(text_col).rlike("[A-Za-z0-9+/_=.-]{16}"))
-    known = rows.where(F.col(text_col).rlike("[0-9a-f]{32}|AKIA[A-Z0-9]{12}|(?i:password|passwd|secret|token|api_?key)"))
-    texts = [r[0] for part in (known, rows)
-             for r in training_sample(part, id_col, text_col, max_documents // 2).select(text_col).collect()]
-    return SecretModel.fit(texts)
+              max_documents: int = 2000) -> SecretModel:
+    """Infer the grammars from at most ``max_documents`` documents with a known credential and as many others."""
+    known = "[0-9a-f]{32}|AKIA[A-Z0-9]{12}|(?i:password|passwd|secret|token|api_?key)"
+    return SecretModel.fit(training_sample(docs, known, max_documents, id_col, text_col)
+                           + training_sample(docs, "[A-Za-z0-9+/_=.-]{16}", max_documents, id_col, text_col))
 
 
 def secrets(docs: DataFrame, model: SecretModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -43,27 +43,38 @@ def blocks(texts: list[str], chars: int) -> Iterator[list[str]]:
             start, size = end, 0
 
 
-def training_sample(rows: DataFrame, id_col: str, text_col: str, limit: int, max_chars: int = 100_000) -> DataFrame:
-    """At most ``limit`` rows to fit a model on, the same ones at every run.
+def _drawn(rows: DataFrame, id_col: str, size: int) -> DataFrame:
+    """About ``size`` rows, or all if fewer, picked by a hash of their id: the same ones at every run."""
+    every = max(1, rows.count() // size)
+    return rows.where(F.pmod(F.xxhash64(id_col), F.lit(every)) == 0)
 
-    Rows are taken in the order of a hash of their id. Texts over ``max_chars``
-    characters stay out of the sample (and only there), so its size is bounded.
+
+def training_sample(docs: DataFrame, holding: str, limit: int, id_col: str = "doc_id", text_col: str = "text",
+                    max_chars: int = 100_000) -> list[str]:
+    """At most ``limit`` texts that match the pattern ``holding``, to fit a model on.
+
+    About ten times as many documents are looked through, whatever the size of the
+    table, so what reaches the driver is bounded. Texts over ``max_chars``
+    characters stay out of the sample, and only there.
     """
-    return (rows.where(F.length(text_col) <= max_chars)
-            .orderBy(F.xxhash64(id_col), id_col, text_col).limit(limit))
+    text = F.col(text_col)
+    rows = (_drawn(docs.select(id_col, text_col), id_col, 10 * limit)
+            .where((F.length(text) <= max_chars) & text.rlike(holding)))
+    return [r[0] for r in rows.orderBy(F.xxhash64(id_col), text_col).limit(limit).select(text_col).collect()]
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_label: int, id_col: str = "doc_id",
-                    text_col: str = "text") -> list[tuple[str, int]]:
+                    text_col: str = "text", max_chars: int = 100_000) -> list[tuple[str, int]]:
     """(text, label) of at most ``per_label`` documents of label 0 and as many of label 1.
 
     The ids are drawn first, so only that bounded list is sent to where the texts are.
-    Unknown labels and documents without text or label are left out.
+    Unknown labels, documents without text or label, and texts over ``max_chars``
+    characters are left out.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    drawn = [known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(per_label)
-             for value in (0, 1)]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "id").where("text is not null")
-    found = training_sample(rows, "id", "text", 2 * per_label).select("text", "label").collect()
-    return [(r.text, r.label) for r in found]
+    drawn = [_drawn(known.where(F.col("label") == value), "id", per_label).orderBy(F.xxhash64("id"), "id")
+             .limit(per_label) for value in (0, 1)]
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+             .where(F.length("text") <= max_chars))
+    found = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "id").collect()
+    return [(r.text, r.label) for r in sorted(found, key=lambda r: (r.id, r.text))]
