@@ -24,7 +24,7 @@ from regimelens.llm.texts import blocks
 SPACE = "▁"
 _NEVER = 1 << 60
 #: Distinct words whose ids a Python worker remembers before it starts afresh.
-_REMEMBERED = 500_000
+_REMEMBERED = 400_000
 
 
 class Pieces:
@@ -116,16 +116,10 @@ class Encoder:
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
-        letters = sorted({c for p in pieces.words for c in p})
-        self.letters = np.array([ord(c) for c in letters], np.uint32)
-        width = -(-max(map(len, pieces.words)) // 4) * 4
-        written = np.zeros((len(pieces.words), width), np.uint64)
-        for i, p in enumerate(pieces.words):
-            written[i, :len(p)] = np.searchsorted(self.letters, [ord(c) for c in p]) + 2
         self.sizes = np.array([len(p) for p in pieces.words])
-        #: Each piece as 64-bit keys of four characters: padded to stand before, and behind, all its occurrences.
-        self.first = _packed(written)
-        self.behind = _packed(np.where(np.arange(width) < self.sizes[:, None], written, np.uint64(0xFFFF)))
+        self.letters = np.zeros((len(pieces.words), self.sizes.max()), np.uint32)
+        for i, p in enumerate(pieces.words):
+            self.letters[i, :len(p)] = list(map(ord, p))
         self.pair_keys = np.full(1 << 21, -1, np.int64)
         self.pair_fits = np.zeros(1 << 21, bool)
         self.forget()
@@ -142,11 +136,11 @@ class Encoder:
             own = _words(text)
             words += own
             counts.append(len(own))
-        new = list(dict.fromkeys(w for w in words if w not in self.number))
+        new = list(set(words).difference(self.number))
         if new:
             if len(self.number) > _REMEMBERED:
                 self.forget()
-                new = list(dict.fromkeys(words))
+                new = list(set(words))
             ids, sizes = self._encode_words(new)
             self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
@@ -157,18 +151,40 @@ class Encoder:
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct words, and how many each has; long lists go part by part."""
-        done = [self._encode_block(part) for part in blocks(words, 1 << 20)]
+        done = [self._encode_block(part) for part in blocks(words, 1 << 18)]
         return np.concatenate([d[0] for d in done]), np.concatenate([d[1] for d in done])
 
-    def _suffixes(self, codes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The suffix array of the text, by as many characters as the longest piece has, and its keys."""
-        at = np.minimum(np.searchsorted(self.letters, codes), len(self.letters) - 1)
-        letter = np.where(self.letters[at] == codes, at + 2, 1).astype(np.uint64)
-        padded = np.append(letter, np.zeros(4 * len(self.first) + 4, np.uint64))
-        n = len(padded) - 4
-        key = padded[:n] << 48 | padded[1:n + 1] << 32 | padded[2:n + 2] << 16 | padded[3:n + 3]
-        keys = [key[4 * i:4 * i + len(codes)] for i in range(len(self.first))]
-        return np.lexsort(keys[::-1]), keys
+    def _keys(self, codes: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        """What suffixes and pieces are compared by: their characters, as many to a 64-bit key as fit.
+
+        Returns the keys of all suffixes, the pieces whose characters all occur, and for
+        these the keys that stand before and behind all suffixes they begin.
+        """
+        present = np.flatnonzero(np.bincount(codes))
+        number = np.zeros(max(int(present[-1]), int(self.letters.max())) + 1, np.uint64)
+        number[present] = np.arange(1, len(present) + 1)
+        bits = int(len(present) + 1).bit_length()
+        each, width = 64 // bits, self.letters.shape[1]
+
+        def packed(letters: list[np.ndarray]) -> list[np.ndarray]:
+            keys = []
+            for i in range(0, width, each):
+                key = letters[i].copy()
+                for j in range(i + 1, i + each):
+                    key <<= np.uint64(bits)
+                    if j < width:
+                        key |= letters[j]
+                keys.append(key)
+            return keys
+
+        text = np.append(number[codes], np.zeros(width, np.uint64))
+        inside = np.arange(width) < self.sizes[:, None]
+        written = number[self.letters]
+        found = np.flatnonzero(((written > 0) | ~inside).all(axis=1))
+        first = np.where(inside[found], written[found], np.uint64(0))
+        behind = np.where(inside[found], written[found], np.uint64((1 << bits) - 1))
+        return (packed([text[i:i + len(codes)] for i in range(width)]), found, packed(list(first.T)),
+                packed(list(behind.T)))
 
     @staticmethod
     def _search(order: np.ndarray, keys: list[np.ndarray], wanted: list[np.ndarray],
@@ -189,6 +205,7 @@ class Encoder:
 
     def _fits(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """``Pieces.compatible`` with a table of earlier answers."""
+        a = a.astype(np.int64)
         key = a * self.pieces.base + b
         slot = (key * 0x9E3779B1 >> 7) & (len(self.pair_keys) - 1)
         unknown = np.flatnonzero(self.pair_keys[slot] != key)
@@ -206,15 +223,17 @@ class Encoder:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         begins = np.cumsum(sizes) - sizes
         inside = np.arange(len(codes)) - np.repeat(begins, sizes)
-        order, keys = self._suffixes(codes)
-        low, high = (self._search(order, keys, self.first, False),
-                     self._search(order, keys, self.behind, True))
+        keys, found, before, behind = self._keys(codes)
+        order = np.lexsort(keys[::-1]).astype(np.int32)
+        low, high = self._search(order, keys, before, False), self._search(order, keys, behind, True)
         starts, _ = _gather(order, low, high - low)
-        pieces = np.repeat(np.arange(len(low)), high - low)
-        unknown = np.flatnonzero(keys[0] >> 48 == 1)
+        pieces = np.repeat(found.astype(np.int32), high - low)
+        unknown = np.ones(len(codes), bool)
+        unknown[starts[self.sizes[pieces] == 1]] = False
+        unknown = np.flatnonzero(unknown).astype(np.int32)
         starts = np.concatenate([starts, unknown])
-        pieces = np.concatenate([pieces, np.full(len(unknown), len(low))])
-        ends = starts + np.append(self.sizes, 1)[pieces]
+        pieces = np.concatenate([pieces, np.full(len(unknown), len(self.sizes), np.int32)])
+        ends = starts + np.append(self.sizes, 1).astype(np.int32)[pieces]
         # A step relaxes the edges that end at the same distance from their word's start.
         by_end = np.argsort(depth := inside[ends - 1].astype(np.int32), kind="stable")
         starts, pieces, ends = starts[by_end], pieces[by_end], ends[by_end]
@@ -268,11 +287,6 @@ class Encoder:
         return np.concatenate([*parts, ids[done:]]), sizes
 
 
-def _packed(written: np.ndarray) -> list[np.ndarray]:
-    return [written[:, i] << 48 | written[:, i + 1] << 32 | written[:, i + 2] << 16 | written[:, i + 3]
-            for i in range(0, written.shape[1], 4)]
-
-
 def _gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """values[start:start + count] of every row, one after another, and where each ends."""
     ends = np.cumsum(counts)
@@ -307,17 +321,41 @@ def _encoder(pieces: Pieces) -> Encoder:
     return _encoders[key]
 
 
+def _encoded(pieces: Pieces, texts: list[str]) -> pa.ListArray:
+    encoder, ids, ends = _encoder(pieces), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for part in blocks(texts, 1 << 21):
+        own, own_ends = encoder.encode(part)
+        ids.append(own)
+        ends.append(own_ends + ends[-1][-1])
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(ids)))
+
+
+class Decoder:
+    """Writes ids as text. Ids outside the vocabulary, and null ones, write nothing."""
+
+    def __init__(self, pieces: Pieces):
+        raw = [p.replace(SPACE, " ").encode() for p in pieces.pieces]
+        for value, i in enumerate(pieces.byte_ids.tolist()):
+            raw[i] = bytes([value])
+        known = {*pieces.ids.tolist(), *pieces.byte_ids.tolist(), *pieces.runs.values()}
+        raw = [r if i in known else b"" for i, r in enumerate(raw)] + [b""]
+        self.sizes = np.array([len(r) for r in raw])
+        self.starts, self.data = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(raw), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> str:
+        ids = np.where((ids >= 0) & (ids < len(self.sizes)), ids, len(self.sizes) - 1)
+        # The first piece begins with the space that encoding puts before every text.
+        return _gather(self.data, self.starts[ids], self.sizes[ids])[0].tobytes()[1:].decode("utf-8", "replace")
+
+    def texts(self, column: pa.ListArray) -> list[str]:
+        return [self.decode(ids.values.fill_null(-1).to_numpy(zero_copy_only=False)) for ids in column]
+
+
 def encode(pieces: Pieces) -> Callable[[Column], Column]:
     """A column function from text to the ids of its pieces; null and empty texts have none."""
     @F.arrow_udf("array<int>")
     def apply(texts: pa.Array) -> pa.Array:
-        encoder, ids, ends = _encoder(pieces), [], [np.zeros(1, np.int64)]
-        for part in blocks(texts.to_pylist(), 1 << 22):
-            own, own_ends = encoder.encode(part)
-            ids.append(own)
-            ends.append(own_ends + ends[-1][-1])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()),
-                                        pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]), pa.int32()))
+        return _encoded(pieces, texts.to_pylist())
 
     return lambda text: apply(F.coalesce(text.cast("string"), F.lit("")))
 
@@ -325,26 +363,14 @@ def encode(pieces: Pieces) -> Callable[[Column], Column]:
 def decode(pieces: Pieces) -> Callable[[Column], Column]:
     """A column function from ids to text, the inverse of :func:`encode`; null becomes empty.
 
-    Ids outside the vocabulary and null ids write nothing. The one text that does not
-    come back as it was is one that holds the space mark itself, which becomes a space.
+    The one text that does not come back as it was is one that holds the space mark
+    itself, which becomes a space.
     """
-    raw = [p.replace(SPACE, " ").encode() for p in pieces.pieces]
-    for value, i in enumerate(pieces.byte_ids.tolist()):
-        raw[i] = bytes([value])
-    known = set(pieces.ids.tolist()) | set(pieces.byte_ids.tolist()) | set(pieces.runs.values())
-    raw = [r if i in known else b"" for i, r in enumerate(raw)] + [b""]
-    sizes = np.array([len(r) for r in raw])
-    starts, data = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(raw), np.uint8)
+    decoder = Decoder(pieces)
 
     @F.arrow_udf("string")
-    def apply(column: pa.Array) -> pa.Array:
-        out = []
-        for ids in column:
-            own = ids.values.fill_null(-1).to_numpy(zero_copy_only=False)
-            own = np.where((own >= 0) & (own < len(raw)), own, len(raw) - 1)
-            written = _gather(data, starts[own], sizes[own])[0].tobytes()
-            out.append(written[1:].decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+    def apply(ids: pa.Array) -> pa.Array:
+        return pa.array(decoder.texts(ids), pa.string())
 
     return lambda ids: apply(F.coalesce(ids, F.array().cast("array<int>")))
 
@@ -360,8 +386,14 @@ def tokenized(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col:
     ``lossless`` tells whether decoding the ids gives the text again. A null text
     counts as an empty one, without ids. Other columns of ``docs`` are not read.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return (docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
-            .withColumn("ids", encode(pieces)(F.col("text")))
-            .withColumn("lossless", decode(pieces)(F.col("ids")) == F.col("text"))
-            .select("doc_id", "ids", F.size("ids").alias("n_tokens"), "lossless"))
+    decoder = Decoder(pieces)
+
+    @F.arrow_udf("struct<ids: array<int>, lossless: boolean>")
+    def apply(column: pa.Array) -> pa.Array:
+        texts = column.to_pylist()
+        ids = _encoded(pieces, texts)
+        same = [text == decoder.decode(own.values.to_numpy()) for text, own in zip(texts, ids, strict=True)]
+        return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "lossless"])
+
+    return (docs.select(F.col(id_col).alias("doc_id"), apply(F.coalesce(F.col(text_col), F.lit(""))).alias("t"))
+            .select("doc_id", "t.ids", F.size("t.ids").alias("n_tokens"), "t.lossless"))
