@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimelens.llm import pieces, pii, quality, secret_scan, simhash, toxicity
+from regimelens.llm import decontaminate, passages, pieces, pii, quality, secret_scan, simhash, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,13 @@ def piece_tokens(spark: SparkSession, base_dir: str, model_file: str | None = No
     """Piece ids of every document's whole text, and whether decoding gives the text again."""
     vocabulary = pieces.Pieces.load(model_file or pieces.default_model())
     return pieces.tokenized(_table(spark, base_dir, "documents"), vocabulary)
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark question, word for word or with other figures and names."""
+    return decontaminate.leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages that stand in an earlier document or place."""
+    return passages.without_repeats(_table(spark, base_dir, "documents"))
