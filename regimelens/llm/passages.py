@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from regimelens.llm.texts import blocks
 from regimelens.llm.wordtable import Words
+from regimelens.session import cut_lineage
 
 #: A run has at least so many sentences and so many words; it is the shortest from its first sentence on.
 SENTENCES, WORDS = 2, 20
@@ -84,8 +85,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     every = runs(docs, id_col, text_col)
     place = F.struct("doc_id", "start")
-    repeated = (every.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where("first != last").select("hash", "first"))
+    # Stored, so that the join deals both sides anew and can split the runs that stand everywhere.
+    repeated = cut_lineage(every.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                           .where("first != last").select("hash", "first"))
     later = every.join(repeated, "hash").where(place != F.col("first"))
     removed = (later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
                .withColumnRenamed("doc_id", "of"))

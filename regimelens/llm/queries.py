@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimelens.llm import decontaminate, passages, pieces, pii, quality, secret_scan, simhash, toxicity
+from regimelens.llm import decontaminate, passages, pieces, pii, quality, rendering, secret_scan, simhash, topk, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,13 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages that stand in an earlier document or place."""
     return passages.without_repeats(_table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector, by exact inner product."""
+    return topk.nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visible text of every web page, with its layout."""
+    return rendering.visible_text(_table(spark, base_dir, "pages"))
