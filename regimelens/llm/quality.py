@@ -35,39 +35,39 @@ class Network:
 
     @staticmethod
     def _chunks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All bytes, padded to whole halves; each text's first half; the share of new sequences in each chunk."""
+        """Rows of bytes, a half and what follows it; each text's first row; the share of new sequences per chunk."""
         parts, first, at = [], [], 0
         for text in texts:
             raw = text.encode("utf-8", "replace")
-            size = max(2, -(-(len(raw) + TAPS) // HALF))
+            size = max(2, -(-len(raw) // HALF))
             first.append(at)
             at += size
             parts.append(raw.ljust(size * HALF, b"\0"))
-        data = np.frombuffer(b"".join([*parts, bytes(TAPS)]), np.uint8)
-        n = at * HALF
-        mixed = data.astype(np.uint32)
-        code = ((mixed[:n] * 31 + mixed[1:n + 1]) * 31 + mixed[2:n + 2]) * 31 + mixed[3:n + 3]
-        code = ((code * np.uint32(2654435761)) >> 22).reshape(at, HALF)
+        halves = np.frombuffer(b"".join(parts), np.uint8).reshape(at, HALF)
+        follows = np.roll(halves[:, :TAPS - 1], -1, axis=0)
+        follows[np.array([*first[1:], at]) - 1] = 0
+        rows = np.concatenate([halves, follows], axis=1)
+        code = np.zeros((at, HALF), np.uint32)
+        for i in range(TAPS):
+            code = code * np.uint32(31) + rows[:, i:i + HALF]
+        code = code * np.uint32(2654435761) >> np.uint32(22)
         seen = np.zeros((at, _BUCKETS), bool)
-        rows = np.arange(at)[:, None]
-        seen[rows, code] = True
-        seen[rows[:-1], code[1:]] = True
-        return data, np.array(first), (seen.sum(axis=1) / (2 * HALF)).astype(np.float32)
+        row = np.arange(at)[:, None]
+        seen[row, code] = True
+        seen[row[:-1], code[1:]] = True
+        return rows, np.array(first), (seen.sum(axis=1) / (2 * HALF)).astype(np.float32)
 
-    def _activations(self, data: np.ndarray, halves: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def _activations(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Filter responses at every position of the given halves, and the bytes under each tap."""
-        n = len(data) - TAPS
-        taps = np.stack([data[i:n + i:STEP] for i in range(TAPS)]).reshape(TAPS, -1, HALF // STEP)
-        if halves is not None:
-            taps = taps[:, halves]
+        taps = np.stack([rows[:, i:i + HALF:STEP] for i in range(TAPS)])
         total = self.w["filters"][0][taps[0]]
         for i in range(1, TAPS):
             total += self.w["filters"][i][taps[i]]
         return np.maximum(total, 0, out=total), taps
 
     def _forward(self, chunks: tuple) -> dict:
-        data, first, fresh = chunks
-        half = self._activations(data)[0].mean(axis=1)
+        rows, first, fresh = chunks
+        half = self._activations(rows)[0].mean(axis=1)
         inputs = np.concatenate([(half + np.roll(half, -1, axis=0)) / 2, fresh[:, None]], axis=1)
         hidden = np.tanh(inputs @ self.w["hidden"] + self.w["bias"])
         hidden[np.append(first[1:], len(half)) - 1] = -1  # a text's last half starts no chunk
@@ -83,7 +83,7 @@ class Network:
         return out
 
     def _gradients(self, chunks: tuple, labels: np.ndarray) -> dict:
-        data, first, _ = chunks
+        rows, first, _ = chunks
         run = self._forward(chunks)
         error = (1 / (1 + np.exp(-run["logit"])) - labels) / len(labels)
         # Only the chunk with the strongest response carries a hidden unit's gradient.
@@ -97,7 +97,7 @@ class Network:
         back = (self.w["hidden"][:FILTERS, unit] * slope).T / HALF * STEP / 2
         filters = np.zeros_like(self.w["filters"])
         for move in (0, 1):
-            response, taps = self._activations(data, flat + move)
+            response, taps = self._activations(rows[flat + move])
             grown = (response > 0) * back[:, None, :]
             for i in range(TAPS):
                 under = taps[i].ravel()
