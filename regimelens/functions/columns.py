@@ -16,7 +16,7 @@ SHORT_DIRECTIONS = ["Open Short", "Sell", "Long > Short"]
 CLOSE_DIRECTIONS = ["Close Long", "Close Short"]
 
 # Day-first India wall-clock time, every field with or without a leading zero.
-IST_TIME_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})$"
+IST_TIME_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})\z"
 
 # Weekday names in calendar order, Monday first, as output column names.
 WEEKDAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]

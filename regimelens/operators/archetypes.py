@@ -151,11 +151,12 @@ def archetype_pnl_pivot(daily_archetypes: DataFrame, keys: tuple[str, ...] = (),
     return _regime_pivot(sel, k, med, "m", "median_pnl").orderBy(*k)
 
 
-def archetype_win_rate_pivot(daily_archetypes: DataFrame) -> DataFrame:
+def archetype_win_rate_pivot(daily_archetypes: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Mean account-day win rate per archetype, Fear next to Greed."""
     sel = binary_only(daily_archetypes)
-    m = sel.groupBy("archetype", "sentiment_binary").agg(F.avg("win_rate").alias("w"))
-    return _regime_pivot(sel, ["archetype"], m, "w", "win_rate").orderBy("archetype")
+    k = [*keys, "archetype"]
+    m = sel.groupBy(*k, "sentiment_binary").agg(F.avg("win_rate").alias("w"))
+    return _regime_pivot(sel, k, m, "w", "win_rate").orderBy(*k)
 
 
 def archetype_radar(summary: DataFrame) -> DataFrame:

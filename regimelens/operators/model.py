@@ -8,7 +8,6 @@ aggregates, so no feature row passes through the driver; only model metadata
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -28,8 +27,6 @@ REQUIRED = ["daily_pnl", "trade_count", "avg_size_usd", "long_ratio", "win_rate"
 SEED = 42
 TEST_SHARE_TENTHS = 2  # 20 % of each class is held out
 CLASS_NAMES = ["Loss Day", "Profit Day"]
-# Training rows one forest task handles before more tasks are used.
-ROWS_PER_TRAINING_TASK = 250_000
 
 
 def model_frame(daily: DataFrame) -> DataFrame:
@@ -88,13 +85,11 @@ def fit_forest(split: DataFrame, num_trees: int = 200, max_depth: int = 8, seed:
     test_v = assembler.transform(standardize(train, test, FEATURES))
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="target", numTrees=num_trees, maxDepth=max_depth,
-        seed=seed, featureSubsetStrategy="sqrt", impurity="gini", maxMemoryInMB=1024)
-    train_v = cut_lineage(train_v.withColumn("target", F.col("target").cast("double")))
-    # Each tree level merges one statistics buffer per task, so use as few tasks as the
-    # row count needs: the buffers, not the rows, dominate a level on small inputs.
-    tasks = max(1, min(train_v.rdd.getNumPartitions(),
-                       math.ceil(train_v.count() / ROWS_PER_TRAINING_TASK)))
-    model = forest.fit(train_v.coalesce(tasks))
+        seed=seed, featureSubsetStrategy="2", impurity="gini", maxMemoryInMB=1024)
+    train_v = train_v.withColumn("target", F.col("target").cast("double"))
+    # The bootstrap is drawn per partition and by position, so both are fixed by the rows' keys.
+    tasks = train_v.sparkSession.sparkContext.defaultParallelism
+    model = forest.fit(train_v.repartition(tasks, "account", "date").sortWithinPartitions("account", "date"))
     scored = model.transform(test_v).select(
         "account", "date", "target",
         vector_to_array("probability")[1].alias("probability"))

@@ -86,20 +86,21 @@ def _known_classes(dm: DataFrame) -> DataFrame:
     return dm.withColumn("class_rank", class_rank("sentiment_5")).where(F.col("class_rank").isNotNull())
 
 
-def summary_5class(dm: DataFrame, digits: int = 2, median_method: str = "select") -> DataFrame:
+def summary_5class(dm: DataFrame, digits: int = 2, median_method: str = "select",
+                   keys: tuple[str, ...] = ()) -> DataFrame:
     """Per sentiment class over market days, in class order; classes without days are omitted."""
-    known = _known_classes(dm)
-    means = known.groupBy("sentiment_5", "class_rank").agg(
+    known, k = _known_classes(dm), list(keys)
+    means = known.groupBy(*k, "sentiment_5", "class_rank").agg(
         F.count(F.lit(1)).alias("days"),
         F.avg("total_pnl").alias("mean_pnl"),
         F.avg("win_rate").alias("mean_win_rate"),
         F.avg("long_ratio").alias("mean_long_ratio"),
         F.avg("trade_count").alias("mean_trade_count"),
         F.avg("total_vol_usd").alias("mean_volume"))
-    med = exact_quantiles(known, ["sentiment_5"], "total_pnl", {"median_pnl": 0.5},
+    med = exact_quantiles(known, [*k, "sentiment_5"], "total_pnl", {"median_pnl": 0.5},
                           method=median_method).drop("n")
-    out = means.join(med, "sentiment_5", "left").orderBy("class_rank").select(
-        "sentiment_5", "days", "median_pnl", "mean_pnl", "mean_win_rate", "mean_long_ratio",
+    out = means.join(med, [*k, "sentiment_5"], "left").orderBy(*k, "class_rank").select(
+        *k, "sentiment_5", "days", "median_pnl", "mean_pnl", "mean_win_rate", "mean_long_ratio",
         "mean_trade_count", "mean_volume")
     return round_columns(out, digits)
 
@@ -110,9 +111,15 @@ def class_dimension(spark) -> DataFrame:
                                  "sentiment_5 string, class_rank int")
 
 
+def class_volumes(dm: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Mean market volume of each class that has days."""
+    return (_known_classes(dm).groupBy(*keys, "sentiment_5", "class_rank")
+            .agg(F.avg("total_vol_usd").alias("mean_volume")))
+
+
 def volume_by_sentiment(dm: DataFrame) -> DataFrame:
     """Mean market volume per class; all five classes, NULL where a class has no day."""
-    means = _known_classes(dm).groupBy("sentiment_5").agg(F.avg("total_vol_usd").alias("mean_volume"))
+    means = class_volumes(dm).drop("class_rank")
     dim = class_dimension(dm.sparkSession)
     return F.broadcast(dim).join(means, "sentiment_5", "left").orderBy("class_rank").select(
         "sentiment_5", "class_rank", "mean_volume")
@@ -147,27 +154,35 @@ def market_timeline(dm: DataFrame) -> DataFrame:
     return dm.select("date", "total_pnl", "value", "sentiment_5", "sentiment_binary").orderBy("date")
 
 
+def weekday_long_ratios(dm: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Mean market long ratio by weekday, one row per class that has days."""
+    grid = (_known_classes(dm).withColumn("wd", weekday_index("date"))
+            .groupBy(*keys, "sentiment_5", "class_rank").pivot("wd", list(range(7))).agg(F.avg("long_ratio")))
+    return grid.select(*keys, "sentiment_5", "class_rank",
+                       *[F.col(str(i)).alias(WEEKDAYS[i]) for i in range(7)])
+
+
 def weekday_long_ratio_pivot(dm: DataFrame) -> DataFrame:
     """Mean market long ratio, class by weekday (Monday first); all five classes."""
-    grid = (_known_classes(dm).withColumn("wd", weekday_index("date"))
-            .groupBy("sentiment_5").pivot("wd", list(range(7))).agg(F.avg("long_ratio")))
-    grid = grid.select("sentiment_5", *[F.col(str(i)).alias(WEEKDAYS[i]) for i in range(7)])
+    grid = weekday_long_ratios(dm).drop("class_rank")
     dim = class_dimension(dm.sparkSession)
     return F.broadcast(dim).join(grid, "sentiment_5", "left").orderBy("class_rank").select(
         "sentiment_5", "class_rank", *WEEKDAYS)
 
 
-def pnl_quartiles(dt: DataFrame, limit: float = 3000.0, median_method: str = "select") -> DataFrame:
+def pnl_quartiles(dt: DataFrame, limit: float = 3000.0, median_method: str = "select",
+                  keys: tuple[str, ...] = ()) -> DataFrame:
     """Min, quartiles and max of PnL clipped to ±limit per regime: the violin's inner lines."""
-    clipped = binary_only(dt).select("sentiment_binary", clip("daily_pnl", -limit, limit).alias("x"))
-    q = exact_quantiles(clipped, ["sentiment_binary"], "x",
+    clipped = binary_only(dt).select(*keys, "sentiment_binary", clip("daily_pnl", -limit, limit).alias("x"))
+    q = exact_quantiles(clipped, [*keys, "sentiment_binary"], "x",
                         {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p100": 1.0},
                         method=median_method)
-    return regime_order(q.select("sentiment_binary", F.col("n").alias("n_obs"),
+    return regime_order(q.select(*keys, "sentiment_binary", F.col("n").alias("n_obs"),
                                  "p0", "p25", "p50", "p75", "p100"))
 
 
-def pnl_density(dt: DataFrame, limit: float = 3000.0, points: int = 100) -> DataFrame:
+def pnl_density(dt: DataFrame, limit: float = 3000.0, points: int = 100,
+                keys: tuple[str, ...] = ()) -> DataFrame:
     """Gaussian kernel density of clipped PnL per regime on a grid from min to max.
 
     Bandwidth is Scott's rule, sample deviation × n^(-1/5). Each grid point's
@@ -175,40 +190,42 @@ def pnl_density(dt: DataFrame, limit: float = 3000.0, points: int = 100) -> Data
     per-regime grid: the grid has a fixed number of points (a parameter), so it
     is broadcast, and the sum is a partial aggregate over (regime, point).
     """
-    clipped = binary_only(dt).select("sentiment_binary", clip("daily_pnl", -limit, limit).alias("x"))
-    stats = clipped.groupBy("sentiment_binary").agg(
+    k = [*keys, "sentiment_binary"]
+    clipped = binary_only(dt).select(*k, clip("daily_pnl", -limit, limit).alias("x"))
+    stats = clipped.groupBy(*k).agg(
         F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
         F.stddev_samp("x").alias("s"))
     stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     grid = stats.select(
-        "sentiment_binary", "n", "h",
+        *k, "n", "h",
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index"),
         "lo", "hi")
     grid = grid.select(
-        "sentiment_binary", "n", "h", F.col("point_index").cast("int").alias("point_index"),
+        *k, "n", "h", F.col("point_index").cast("int").alias("point_index"),
         (F.col("lo") + F.col("point_index") * (F.col("hi") - F.col("lo")) / F.lit(points - 1))
         .alias("gx"))
     usable = grid.where(F.col("h") > 0)
     z = (F.col("gx") - F.col("x")) / F.col("h")
-    sums = (clipped.join(F.broadcast(usable), "sentiment_binary")
-            .groupBy("sentiment_binary", "point_index")
+    sums = (clipped.join(F.broadcast(usable), k)
+            .groupBy(*k, "point_index")
             .agg(F.sum(F.exp(-0.5 * z * z)).alias("k")))
-    dens = grid.join(sums, ["sentiment_binary", "point_index"], "left").select(
-        "sentiment_binary", "point_index", F.col("gx").alias("x"),
+    dens = grid.join(sums, [*k, "point_index"], "left").select(
+        *k, "point_index", F.col("gx").alias("x"),
         F.when(F.col("h") > 0, F.col("k") / (F.col("n") * F.col("h") * F.lit((2 * 3.141592653589793) ** 0.5)))
         .alias("density"))
-    return dens.orderBy("sentiment_binary", "point_index")
+    return dens.orderBy(*k, "point_index")
 
 
 SEGMENT_TYPES = ["freq_segment", "size_segment", "winner_segment"]
 
 
-def _segment_long(dt: DataFrame, segment_types: list[str], value_cols: list[str]) -> DataFrame:
+def _segment_long(dt: DataFrame, segment_types: list[str], value_cols: list[str],
+                  keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per account-day and segment type: (segment_type, segment, regime, values)."""
     parts = F.explode(F.array(*[
         F.struct(F.lit(t).alias("segment_type"), F.col(t).alias("segment")) for t in segment_types]))
-    return (binary_only(dt).select(parts.alias("s"), "sentiment_binary", *value_cols)
-            .select("s.segment_type", "s.segment", "sentiment_binary", *value_cols)
+    return (binary_only(dt).select(*keys, parts.alias("s"), "sentiment_binary", *value_cols)
+            .select(*keys, "s.segment_type", "s.segment", "sentiment_binary", *value_cols)
             .where(F.col("segment").isNotNull()))
 
 
@@ -230,10 +247,12 @@ def _fear_greed_wide(m: DataFrame, keys: list[str], measure: str, prefix_out: st
         F.max(F.when(F.col("sentiment_binary") == "Greed", F.col(measure))).alias(f"greed_{prefix_out}"))
 
 
-def segment_pnl_pivot(dt: DataFrame, median_method: str = "select") -> DataFrame:
-    m = segment_measures(dt, SEGMENT_TYPES, median_method)
-    return _fear_greed_wide(m, ["segment_type", "segment"], "median_pnl", "median_pnl").orderBy(
-        "segment_type", "segment")
+def segment_pnl_pivot(dt: DataFrame, median_method: str = "select", keys: tuple[str, ...] = ()) -> DataFrame:
+    """Median account-day PnL of each segment, Fear next to Greed."""
+    k = [*keys, "segment_type", "segment"]
+    m = exact_quantiles(_segment_long(dt, SEGMENT_TYPES, ["daily_pnl"], keys), [*k, "sentiment_binary"],
+                        "daily_pnl", {"median_pnl": 0.5}, method=median_method)
+    return _fear_greed_wide(m, k, "median_pnl", "median_pnl").orderBy(*k)
 
 
 def segment_win_rate_pivot(dt: DataFrame) -> DataFrame:

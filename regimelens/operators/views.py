@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regimelens.operators import reports, series
+from regimelens.functions.columns import class_rank
+from regimelens.operators import archetypes, reports, series
 from regimelens.operators.archetypes import ARCHETYPES, archetype_pnl_pivot
 from regimelens.operators.combine import attach_one_row
 
@@ -134,3 +135,64 @@ def filtered_trader_history(history: DataFrame, account_archetypes: DataFrame,
     return (kept.join(history, "account", "inner")
             .select("filter_id", "account", "date", "daily_pnl", "pnl_clipped", "is_gain", "cum_pnl")
             .orderBy("filter_id", "date"))
+
+
+def filtered_summary_5class(daily_market: DataFrame, view_filters: DataFrame) -> DataFrame:
+    """Five-class summary of each selection's market days."""
+    out = reports.summary_5class(select_rows(daily_market, view_filters), keys=("filter_id",))
+    return out.select("filter_id", "sentiment_5", class_rank("sentiment_5").alias("class_rank"), "days", "median_pnl",
+                      "mean_pnl", "mean_win_rate", "mean_long_ratio", "mean_trade_count")
+
+
+def filtered_market_timeline(daily_market: DataFrame, view_filters: DataFrame) -> DataFrame:
+    """Daily market PnL, score and labels of the days each selection keeps."""
+    return select_rows(daily_market, view_filters).select(
+        "filter_id", "date", "total_pnl", "value", "sentiment_5", "sentiment_binary").orderBy("filter_id", "date")
+
+
+def filtered_pnl_distribution(daily_trader: DataFrame, view_filters: DataFrame) -> DataFrame:
+    """Density outline and quartiles of clipped account-day PnL per selection and regime."""
+    keys = ["filter_id", "sentiment_binary"]
+    kept = select_rows(daily_trader, view_filters)
+    lines = reports.pnl_quartiles(kept, keys=("filter_id",)).select(*keys, "n_obs", "p25", "p50", "p75")
+    return reports.pnl_density(kept, keys=("filter_id",)).join(lines, keys).select(
+        *keys, "point_index", "n_obs", "p25", "p50", "p75", "x", "density").orderBy(*keys, "point_index")
+
+
+def filtered_segment_pnl_pivot(daily_trader: DataFrame, view_filters: DataFrame) -> DataFrame:
+    """Median account-day PnL of each segment per selection; segments stay the all-time ones."""
+    return reports.segment_pnl_pivot(select_rows(daily_trader, view_filters), keys=("filter_id",))
+
+
+def _shown(market_view: DataFrame, daily_trader: DataFrame, view_filters: DataFrame) -> DataFrame:
+    """Leave out selections that keep no Fear or Greed account-day: the dashboard shows them as empty."""
+    kept = reports.binary_only(select_rows(daily_trader, view_filters)).select("filter_id").distinct()
+    return market_view.join(kept, "filter_id", "left_semi").orderBy("filter_id", "class_rank")
+
+
+def filtered_weekday_long_ratio(daily_market: DataFrame, daily_trader: DataFrame, view_filters: DataFrame) -> DataFrame:
+    """Mean market long ratio by class and weekday over each selection's days."""
+    grid = reports.weekday_long_ratios(select_rows(daily_market, view_filters), keys=("filter_id",))
+    return _shown(grid, daily_trader, view_filters)
+
+
+def filtered_volume_by_sentiment(daily_market: DataFrame, daily_trader: DataFrame,
+                                 view_filters: DataFrame) -> DataFrame:
+    """Mean market volume per class over each selection's days."""
+    volumes = reports.class_volumes(select_rows(daily_market, view_filters), keys=("filter_id",))
+    return _shown(volumes, daily_trader, view_filters)
+
+
+def filtered_archetype_summary(clustered: DataFrame, view_filters: DataFrame) -> DataFrame:
+    """The archetype profiles that each selection's archetype list keeps."""
+    summary = archetypes.archetype_summary(clustered)
+    names = F.explode(F.array(*[F.lit(n) for n in ARCHETYPES])).alias("archetype")
+    kept = view_filters.select("filter_id", "archetypes", names).where(archetype_kept())
+    return kept.select("filter_id", "archetype").join(summary, "archetype").select(
+        "filter_id", *summary.columns).orderBy("filter_id", "archetype")
+
+
+def filtered_archetype_win_rate_pivot(daily_archetypes: DataFrame, view_filters: DataFrame) -> DataFrame:
+    """Mean account-day win rate per archetype and selection, Fear next to Greed."""
+    kept = select_rows(daily_archetypes, view_filters).where(archetype_kept())
+    return archetypes.archetype_win_rate_pivot(kept, keys=("filter_id",))

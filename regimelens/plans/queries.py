@@ -10,50 +10,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regimelens.operators import (approx, archetypes, clustering, guidance, model, profiling,
                                   reports, series, views)
+from regimelens.functions.columns import class_rank
 from regimelens.plans.inputs import Tables
+from regimelens.plans.runs import input_root
+from regimelens.sources.store import RunWriter
+
+
+def _stored(spark: SparkSession, base_dir: str, name: str, table: DataFrame, order: list | None = None) -> DataFrame:
+    """Write a table as a run of its own and return it as stored; reports with an order keep it."""
+    w = RunWriter(spark, input_root(spark, name, base_dir))
+    path = w.write_report(table, name, order) if order else w.write(table, name)
+    w.commit()
+    return spark.read.parquet(path)
 
 
 def ingest_sentiment_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned daily index: one reading per day with class and regime labels."""
-    return Tables(spark, base_dir).sentiment
+    return _stored(spark, base_dir, "ingest_sentiment_index", Tables(spark, base_dir).sentiment)
 
 
 def ingest_fills(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed fills with trade day and flags; repeats kept, unparseable times left out."""
-    return Tables(spark, base_dir).fills
+    return _stored(spark, base_dir, "ingest_fills", Tables(spark, base_dir).fills)
 
 
 def fill_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fills whose India local time cannot be parsed."""
-    return Tables(spark, base_dir).quarantine
+    return _stored(spark, base_dir, "fill_quarantine", Tables(spark, base_dir).quarantine)
 
 
 def build_daily_trader(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Tables(spark, base_dir).daily_trader
+    return _stored(spark, base_dir, "build_daily_trader", Tables(spark, base_dir).daily_trader)
 
 
 def build_daily_market(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Tables(spark, base_dir).daily_market
+    return _stored(spark, base_dir, "build_daily_market", Tables(spark, base_dir).daily_market)
 
 
 def build_trader_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Tables(spark, base_dir).profile
+    return _stored(spark, base_dir, "build_trader_profile", Tables(spark, base_dir).profile)
 
 
 def summary_binary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.summary_binary(Tables(spark, base_dir).daily_trader)
+    return _stored(spark, base_dir, "summary_binary", reports.summary_binary(Tables(spark, base_dir).daily_base),
+                   ["sentiment_binary"])
 
 
 def summary_5class(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.summary_5class(Tables(spark, base_dir).daily_market)
+    return _stored(spark, base_dir, "summary_5class", reports.summary_5class(Tables(spark, base_dir).daily_market),
+                   [class_rank("sentiment_5")])
 
 
 def regime_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.regime_performance(Tables(spark, base_dir).daily_trader)
+    return reports.regime_performance(Tables(spark, base_dir).daily_base)
 
 
 def regime_behavior(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.regime_behavior(Tables(spark, base_dir).daily_trader)
+    return reports.regime_behavior(Tables(spark, base_dir).daily_base)
 
 
 def volume_by_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,11 +90,11 @@ def weekday_long_ratio_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pnl_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.pnl_quartiles(Tables(spark, base_dir).daily_trader)
+    return reports.pnl_quartiles(Tables(spark, base_dir).daily_base)
 
 
 def pnl_density(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.pnl_density(Tables(spark, base_dir).daily_trader)
+    return reports.pnl_density(Tables(spark, base_dir).daily_base)
 
 
 def segment_pnl_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,7 +110,7 @@ def segment_regime_contrast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def regime_contrast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.regime_contrast(Tables(spark, base_dir).daily_trader)
+    return reports.regime_contrast(Tables(spark, base_dir).daily_base)
 
 
 def account_regime_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,8 +252,14 @@ def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profit_day_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    split = model.stratified_split(model_frame(spark, base_dir))
-    _, scored = model.fit_forest(split)
+    """Test rows scored by the forest; its AUC, per-class figures and importances are stored beside them."""
+    fitted, scored = model.fit_forest(model.stratified_split(model_frame(spark, base_dir)))
+    w = RunWriter(spark, input_root(spark, "profit_day_classifier", base_dir))
+    scored = spark.read.parquet(w.write(scored, "predictions"))
+    w.write_report(model.roc_auc(scored), "auc", ["auc"])
+    w.write_report(model.classification_report(scored), "report", ["label"])
+    w.write_report(model.feature_importance(fitted, spark), "feature_importance", ["rank"])
+    w.commit()
     return scored
 
 
@@ -280,6 +299,36 @@ def filtered_regime_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.filtered_regime_drawdown(t.daily_market, t.view_filters)
 
 
+def filtered_summary_5class(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return views.filtered_summary_5class(t.daily_market, t.view_filters)
+
+
+def filtered_market_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return views.filtered_market_timeline(t.daily_market, t.view_filters)
+
+
+def filtered_pnl_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return views.filtered_pnl_distribution(t.daily_base, t.view_filters)
+
+
+def filtered_segment_pnl_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return views.filtered_segment_pnl_pivot(t.daily_trader, t.view_filters)
+
+
+def filtered_weekday_long_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return views.filtered_weekday_long_ratio(t.daily_market, t.daily_base, t.view_filters)
+
+
+def filtered_volume_by_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return views.filtered_volume_by_sentiment(t.daily_market, t.daily_base, t.view_filters)
+
+
 def coin_regime_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which traded assets carry the Fear-versus-Greed difference, fill by fill."""
     t = Tables(spark, base_dir)

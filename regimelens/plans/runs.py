@@ -15,18 +15,26 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from regimelens import schemas
+from regimelens.functions.columns import class_rank
 from regimelens.operators import (archetypes, clustering, daily, guidance, model, profiles,
                                   profiling, reports, series, views)
 from regimelens.plans.inputs import Tables
 from regimelens.session import output_root
-from regimelens.sources.store import RunWriter, latest_run, read_stored
+from regimelens.sources.store import RunWriter, fingerprint, latest_run, read_stored
+from regimelens.sources.tables import table_path
 
 N_INIT = 50
 
 
 def input_root(spark: SparkSession, job: str, base_dir: str) -> str:
-    """Run folder for one job over one input folder, under the session's output root."""
-    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    """Folder for one job over one state of the input files, under the session's output root.
+
+    The key covers the files' names, sizes and times, so changed inputs never meet
+    stored results of earlier ones.
+    """
+    base_dir = base_dir.rstrip("/")
+    state = fingerprint(spark, [table_path(base_dir, name) for name in ("fills", "sentiment_index")])
+    key = hashlib.sha1(f"{base_dir} {state}".encode()).hexdigest()[:12]
     return f"{output_root(spark)}/{job}/{key}"
 
 
@@ -62,7 +70,7 @@ def run_analysis(spark: SparkSession, base_dir: str, root: str | None = None) ->
     dm = stored("daily_market", schemas.DAILY_MARKET)
 
     w.write_report(reports.summary_binary(dt), "summary_binary", ["sentiment_binary"])
-    w.write_report(reports.summary_5class(dm), "summary_5class", ["days"])
+    w.write_report(reports.summary_5class(dm), "summary_5class", [class_rank("sentiment_5")])
 
     w.write(model.stratified_split(model.model_frame(dt)), "model_split")
     fitted, scored = model.fit_forest(stored("model_split"))
@@ -155,9 +163,16 @@ def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     w.write(views.filtered_archetype_pnl_pivot(daily_arch, filters), "archetype_pnl_pivot")
     w.write(views.filtered_trader_history(series.trader_history(dt), acc_arch, filters),
             "trader_history")
+    w.write(views.filtered_summary_5class(dm, filters), "summary_5class")
+    w.write(views.filtered_market_timeline(dm, filters), "market_timeline")
+    w.write(views.filtered_pnl_distribution(dt, filters), "pnl_distribution")
+    w.write(views.filtered_segment_pnl_pivot(dt, filters), "segment_pnl_pivot")
+    w.write(views.filtered_weekday_long_ratio(dm, dt, filters), "weekday_long_ratio")
+    w.write(views.filtered_volume_by_sentiment(dm, dt, filters), "volume_by_sentiment")
+    w.write(views.filtered_archetype_summary(clustered, filters), "archetype_summary")
+    w.write(views.filtered_archetype_win_rate_pivot(daily_arch, filters), "archetype_win_rate_pivot")
     w.write(archetypes.trader_cards(clustered), "trader_cards")
     w.write(archetypes.archetype_playbook(clustered, t.archetype_guidance), "archetype_playbook")
     w.write(guidance.regime_playbook(dm, t.regime_guidance), "regime_playbook")
-    w.write(reports.market_timeline(dm), "market_timeline")
     w.commit()
     return read_stored(spark, w.root, "overview_kpis", run_id=w.run_id).orderBy("filter_id")

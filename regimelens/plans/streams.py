@@ -1,9 +1,9 @@
 """Streaming and incremental jobs as named queries.
 
-Each call works in a new folder under the session's output root (see
-:func:`regimelens.session.output_root`), drains the fill files with an
-available-now trigger and returns the resulting table. Run again with the same
-folders, the checkpoints make the jobs resume instead of starting over.
+Each job works in a folder of its own for the input files as they are (see
+:func:`regimelens.plans.runs.input_root`), drains them with an available-now trigger and
+returns the resulting table. Called again after a stop, it resumes from its checkpoint
+instead of starting over.
 """
 
 from __future__ import annotations
@@ -11,15 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regimelens import schemas
-from regimelens.session import output_root
-from regimelens.sources.store import new_run_id
 from regimelens.streaming import fills as stream
 from regimelens.streaming.merge import AccountDayStore
 from regimelens.plans.inputs import Tables
-
-
-def _workdir(spark: SparkSession, job: str) -> str:
-    return f"{output_root(spark)}/{job}/{new_run_id()}"
+from regimelens.plans.runs import input_root
 
 
 def _source(t: Tables) -> str:
@@ -28,21 +23,21 @@ def _source(t: Tables) -> str:
 
 def streaming_ingest_fills(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    root = _workdir(spark, "stream_ingest")
+    root = input_root(spark, "stream_ingest", base_dir)
     stream.ingest_fill_stream(spark, _source(t), root, f"{root}/_checkpoint")
     return stream.read_sink(spark, root, "clean", schemas.FILLS)
 
 
 def streaming_account_day_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    root = _workdir(spark, "stream_account_days")
+    root = input_root(spark, "stream_account_days", base_dir)
     stream.maintain_account_days(spark, _source(t), root, f"{root}/_checkpoint")
     return stream.account_day_totals(stream.current_account_days(spark, root))
 
 
 def streaming_daily_market(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    root = _workdir(spark, "stream_market_days")
+    root = input_root(spark, "stream_market_days", base_dir)
     stream.maintain_account_days(spark, _source(t), root, f"{root}/_checkpoint")
     return stream.market_days(stream.current_account_days(spark, root), t.sentiment)
 
@@ -50,7 +45,7 @@ def streaming_daily_market(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_trader_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the fill files batch by batch into a stored account-day table."""
     t = Tables(spark, base_dir)
-    root = _workdir(spark, "account_day_merge")
+    root = input_root(spark, "account_day_merge", base_dir)
     store = AccountDayStore(spark, f"{root}/store")
     source = stream.read_fill_stream(spark, _source(t))
     (source.writeStream.foreachBatch(lambda df, batch_id: store.merge_batch(df, batch_id))

@@ -24,6 +24,23 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short key of the files under ``paths``: their names, sizes and times, not their content."""
+    files = spark.read.format("binaryFile").load(paths)
+    row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{row[0]}-{(row[1] or 0) % (1 << 64):016x}"
+
+
 class RunWriter:
     """Writes the tables of one run and commits them together."""
 
@@ -65,9 +82,8 @@ class RunWriter:
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """Newest committed run id under ``root``, or None."""
-    try:
-        markers = spark.read.parquet(f"{root.rstrip('/')}/runs/*/_committed")
-    except AnalysisException:
+    markers = read_written(spark, f"{root.rstrip('/')}/runs/*/_committed")
+    if markers is None:
         return None
     row = markers.agg(F.max("run_id").alias("run_id")).first()
     return row["run_id"] if row else None

@@ -6,25 +6,23 @@ schema, and keeps its progress in a checkpoint folder. Sinks are written from
 batch is replayed after a stop (its commit was never recorded), it rewrites
 exactly the same folder, so each input row reaches a sink once.
 
-Account-day totals use a stateful streaming aggregation with an event-time
-watermark, so state for a day is kept while fills for it may still arrive and
-is dropped afterwards; each batch writes the rows it updated, and the newest
-version of each (account, date) is the current value.
+Account-day totals are kept as one set of partial sums per micro-batch, which add up to
+the current value of every (account, date). A fill therefore counts however late it
+arrives, and no state has to stay in memory for it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from regimelens import schemas
 from regimelens.operators import clean
 from regimelens.operators.daily import with_sentiment
+from regimelens.sources.store import read_written
 from regimelens.sources.tables import _conform
 
-# How far behind the newest fill time a fill may arrive and still update its day.
-DEFAULT_LATENESS = "7 days"
-
 
 def single_file_glob(path: str) -> str:
     """A glob that matches exactly ``path``: streaming file sources watch folders or globs."""
@@ -52,10 +50,8 @@ def _batch_writer(targets: dict[str, callable], root: str):
     return write
 
 
-def _run(stream: DataFrame, writer, checkpoint: str, available_now: bool = True,
-         output_mode: str = "append"):
-    w = (stream.writeStream.foreachBatch(writer).outputMode(output_mode)
-         .option("checkpointLocation", checkpoint))
+def _run(stream: DataFrame, writer, checkpoint: str, available_now: bool = True):
+    w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     query = w.start()
     if available_now:
@@ -65,9 +61,8 @@ def _run(stream: DataFrame, writer, checkpoint: str, available_now: bool = True,
 
 def read_sink(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     """All batch folders of a sink, as one table (the batch id column dropped)."""
-    try:
-        df = spark.read.parquet(f"{root}/{name}")
-    except Exception:
+    df = read_written(spark, f"{root}/{name}")
+    if df is None:
         return spark.createDataFrame([], schema)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
@@ -79,50 +74,36 @@ def ingest_fill_stream(spark: SparkSession, source: str, root: str, checkpoint:
     return _run(read_fill_stream(spark, source), writer, checkpoint, available_now)
 
 
-def account_day_partials(fills: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming per (account, trade day) totals, NULL accounts as their own key.
-
-    The day is a one-day event-time window of the wall-clock fill time, so the
-    watermark can close days once fills for them can no longer arrive.
-    """
-    timed = clean.clean_fills(fills).withColumn("_et", F.col("ts").cast("timestamp"))
-    return (timed.withWatermark("_et", lateness)
-            .groupBy("account", F.window("_et", "1 day").alias("w"))
-            .agg(F.count(F.lit(1)).alias("n_fills"),
-                 F.sum("closed_pnl").alias("pnl_sum"),
-                 F.count("closed_pnl").alias("trade_count"),
-                 F.sum("size_usd").alias("total_size_usd"),
-                 F.sum("fee").alias("fee_sum"),
-                 F.sum("is_win").cast("long").alias("win_sum"),
-                 F.sum("is_long").cast("long").alias("long_sum"))
-            .select("account", F.to_date(F.col("w.start")).alias("date"), "n_fills", "pnl_sum",
-                    "trade_count", "total_size_usd", "fee_sum", "win_sum", "long_sum"))
+_SUMS = {"n_fills": "long", "pnl_sum": "double", "trade_count": "long", "total_size_usd": "double",
+         "fee_sum": "double", "win_sum": "long", "long_sum": "long"}
+PARTIALS = StructType().add("account", "string").add("date", "date")
+for _name, _type in _SUMS.items():
+    PARTIALS.add(_name, _type)
 
 
-PARTIALS = ("account string, date date, n_fills bigint, pnl_sum double, trade_count bigint, "
-            "total_size_usd double, fee_sum double, win_sum bigint, long_sum bigint")
+def account_day_partials(fills: DataFrame) -> DataFrame:
+    """Per (account, trade day) sums of one batch of raw fills, NULL accounts as their own key."""
+    return clean.clean_fills(fills).groupBy("account", "date").agg(
+        F.count(F.lit(1)).alias("n_fills"),
+        F.sum("closed_pnl").alias("pnl_sum"),
+        F.count("closed_pnl").alias("trade_count"),
+        F.sum("size_usd").alias("total_size_usd"),
+        F.sum("fee").alias("fee_sum"),
+        F.sum("is_win").cast("long").alias("win_sum"),
+        F.sum("is_long").cast("long").alias("long_sum"))
 
 
 def maintain_account_days(spark: SparkSession, source: str, root: str, checkpoint: str,
-                          lateness: str = DEFAULT_LATENESS, available_now: bool = True):
-    """Run the stateful account-day aggregation, writing each batch's updated rows."""
-    stream = account_day_partials(read_fill_stream(spark, source), lateness)
-    writer = _batch_writer({"account_days": lambda b: b}, root)
-    return _run(stream, writer, checkpoint, available_now, output_mode="update")
+                          available_now: bool = True):
+    """Write each micro-batch's partial sums under ``root``."""
+    writer = _batch_writer({"account_days": account_day_partials}, root)
+    return _run(read_fill_stream(spark, source), writer, checkpoint, available_now)
 
 
 def current_account_days(spark: SparkSession, root: str) -> DataFrame:
-    """Newest written version of every (account, date), NULL accounts included."""
-    from pyspark.sql.types import StructType
-    schema = StructType.fromDDL(PARTIALS)
-    try:
-        updates = spark.read.parquet(f"{root}/account_days")
-    except Exception:
-        return spark.createDataFrame([], schema)
-    cols = [f.name for f in schema.fields if f.name not in ("account", "date")]
-    latest = (updates.groupBy("account", "date")
-              .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("v")))
-    return latest.select("account", "date", *[F.col(f"v.{c}").alias(c) for c in cols])
+    """Sums of every (account, date) over all batches so far, NULL accounts included."""
+    return (read_sink(spark, root, "account_days", PARTIALS)
+            .groupBy("account", "date").agg(*[F.sum(c).alias(c) for c in _SUMS]))
 
 
 def account_day_totals(current: DataFrame) -> DataFrame:

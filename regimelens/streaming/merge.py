@@ -9,19 +9,20 @@ partials by (account, date): every account-day measure is a sum or a ratio of
 sums, so a late fill updates its account-day instead of adding a row, and the
 result does not depend on how the input was split into batches.
 
-Writing a batch costs only that batch; :func:`compact` folds applied partials
-into a base snapshot so that reads stay cheap as batches accumulate.
+Writing a batch costs only that batch; :meth:`AccountDayStore.compact` folds applied
+partials into a base snapshot so that reads stay cheap as batches accumulate. A
+snapshot lists the batches it holds, so batches may be applied in any order.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimelens import schemas
 from regimelens.operators import clean
 from regimelens.operators.daily import with_sentiment
+from regimelens.sources.store import new_run_id, read_written
 
 SUM_COLUMNS = ["n_fills", "pnl_sum", "trade_count", "win_count", "long_trades", "short_trades",
                "close_trades", "size_sum", "price_sum", "fee_sum"]
@@ -50,22 +51,18 @@ class AccountDayStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).limit(1).count()
-            return True
-        except AnalysisException:
-            return False
+    def _read(self, name: str) -> DataFrame | None:
+        return read_written(self.spark, f"{self.root}/{name}")
 
     def applied(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_applied").select("batch_id").distinct()
-        except AnalysisException:
+        found = self._read("_applied")
+        if found is None:
             return self.spark.createDataFrame([], "batch_id bigint")
+        return found.select(F.col("batch_id").cast("long")).distinct()
 
     def merge_batch(self, fills_raw: DataFrame, batch_id: int) -> bool:
         """Merge one batch; returns False when the batch was already applied."""
-        if self._exists(f"{self.root}/_applied/batch_id={batch_id}"):
+        if self._read(f"_applied/batch_id={batch_id}") is not None:
             return False
         (batch_partials(fills_raw).write.mode("overwrite")
          .parquet(f"{self.root}/partials/batch_id={batch_id}"))
@@ -73,33 +70,30 @@ class AccountDayStore:
          .mode("overwrite").parquet(f"{self.root}/_applied/batch_id={batch_id}"))
         return True
 
+    def _newest_base(self) -> str | None:
+        """The newest snapshot whose list of batches, written last, is there."""
+        lists = self._read("base/*/batches")
+        return None if lists is None else lists.agg(F.max("snapshot")).first()[0]
+
     def _merged_sums(self) -> DataFrame:
-        empty = self.spark.createDataFrame(
-            [], "account string, date date, " + ", ".join(
+        parts = self._read("partials")
+        if parts is None:
+            return self.spark.createDataFrame([], "account string, date date, " + ", ".join(
                 f"{c} {'double' if c.endswith('_sum') else 'bigint'}" for c in SUM_COLUMNS))
-        try:
-            parts = self.spark.read.parquet(f"{self.root}/partials")
-        except AnalysisException:
-            return empty
-        applied = F.broadcast(self.applied())
-        parts = parts.join(applied, "batch_id", "left_semi")
-        try:
-            base = self.spark.read.parquet(f"{self.root}/base")
-            upto = base.agg(F.max("upto")).first()[0]
-            latest = base.where(F.col("upto") == upto).drop("upto")
-            parts = parts.where(F.col("batch_id") > upto)
-            rows = latest.unionByName(parts.drop("batch_id"))
-        except AnalysisException:
-            rows = parts.drop("batch_id")
-        return rows.groupBy("account", "date").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+        parts = parts.withColumn("batch_id", F.col("batch_id").cast("long"))
+        parts = parts.join(self.applied(), "batch_id", "left_semi")
+        base = self._newest_base()
+        if base:
+            parts = parts.join(self._read(f"base/{base}/batches"), "batch_id", "left_anti")
+            parts = parts.drop("batch_id").unionByName(self._read(f"base/{base}/sums"))
+        return parts.groupBy("account", "date").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
 
     def compact(self) -> None:
-        """Fold every applied batch into a new base snapshot keyed by the newest batch id."""
-        upto = self.applied().agg(F.max("batch_id")).first()[0]
-        if upto is None:
-            return
-        (self._merged_sums().withColumn("upto", F.lit(upto).cast("long"))
-         .write.mode("overwrite").parquet(f"{self.root}/base/upto={upto}"))
+        """Fold every applied batch into a new base snapshot."""
+        batches = self.applied().withColumn("snapshot", F.lit(snapshot := new_run_id()))
+        batches = self.spark.createDataFrame(batches.collect(), "batch_id bigint, snapshot string")
+        self._merged_sums().write.parquet(f"{self.root}/base/{snapshot}/sums")
+        batches.coalesce(1).write.parquet(f"{self.root}/base/{snapshot}/batches")
 
     def current(self, sentiment: DataFrame) -> DataFrame:
         """The account-day table (segment labels excluded) over every applied batch."""
