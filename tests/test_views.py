@@ -179,3 +179,84 @@ def test_archetype_regime_drawdown_by_loop(spark):
         assert list(mine["day_index"]) == list(range(len(part)))
         assert np.allclose(mine["cum_pnl"], cum) and np.allclose(mine["drawdown"], cum - peak)
         assert (mine["drawdown"] <= 0).all()
+
+
+CLASSES = ["Extreme Fear", "Fear", "Neutral", "Greed", "Extreme Greed"]
+
+
+def _same(got: pd.DataFrame, expected: list[tuple]) -> None:
+    """Rows in the order given, numbers within rounding of the last bit."""
+    assert len(got) == len(expected)
+    for row, want in zip(got.itertuples(index=False), expected, strict=True):
+        for a, b in zip(row, want, strict=True):
+            assert (pd.isna(a) and pd.isna(b)) or (a == pytest.approx(b, rel=1e-9) if isinstance(b, float) else a == b)
+
+
+def test_market_views_by_loop(tables):
+    dm, dt = tables.daily_market.toPandas(), tables.daily_base.toPandas()
+    timeline, five, weekday, volume = [], [], [], []
+    for f in sorted(tables.view_filters.collect(), key=lambda f: f["filter_id"]):
+        kept = _keep(dm, f).sort_values("date")
+        timeline += [(f["filter_id"], r.date, r.total_pnl, r.value, r.sentiment_5, r.sentiment_binary)
+                     for r in kept.itertuples()]
+        shown = _keep(dt, f)["sentiment_binary"].isin(["Fear", "Greed"]).any()
+        for rank, name in enumerate(CLASSES, 1):
+            days = kept[kept["sentiment_5"] == name]
+            if days.empty:
+                continue
+            figures = [days["total_pnl"].median(), *(days[c].mean() for c in (
+                "total_pnl", "win_rate", "long_ratio", "trade_count"))]
+            five.append((f["filter_id"], name, rank, len(days), *(round(float(v), 2) + 0.0 for v in figures)))
+            if shown:
+                by_day = days.groupby(pd.to_datetime(days["date"]).dt.weekday)["long_ratio"].mean()
+                weekday.append((f["filter_id"], name, rank, *(float(by_day.get(d, np.nan)) for d in range(7))))
+                volume.append((f["filter_id"], name, rank, float(days["total_vol_usd"].mean())))
+    args = tables.daily_market, tables.view_filters
+    both = tables.daily_market, tables.daily_base, tables.view_filters
+    _same(views.filtered_market_timeline(*args).toPandas(), timeline)
+    _same(views.filtered_summary_5class(*args).toPandas(), five)
+    _same(views.filtered_weekday_long_ratio(*both).toPandas(), weekday)
+    _same(views.filtered_volume_by_sentiment(*both).toPandas(), volume)
+
+
+def test_account_views_by_loop(tables):
+    dt = tables.daily_trader.toPandas()
+    segments, outlines = [], {}
+    for f in sorted(tables.view_filters.collect(), key=lambda f: f["filter_id"]):
+        kept = _keep(dt, f)
+        kept = kept[kept["sentiment_binary"].isin(["Fear", "Greed"])]
+        for kind in ("freq_segment", "size_segment", "winner_segment"):
+            for label, rows in sorted(kept.groupby(kind)):
+                median = rows.groupby("sentiment_binary")["daily_pnl"].median()
+                segments.append((f["filter_id"], kind, label, *(float(median.get(r, np.nan)) for r in ("Fear", "Greed"))))
+        for regime, rows in kept.groupby("sentiment_binary"):
+            outlines[f["filter_id"], regime] = rows["daily_pnl"].clip(-3000, 3000).to_numpy()
+    _same(views.filtered_segment_pnl_pivot(tables.daily_trader, tables.view_filters).toPandas(), segments)
+    got = views.filtered_pnl_distribution(tables.daily_trader, tables.view_filters).toPandas()
+    assert set(got.groupby(["filter_id", "sentiment_binary"]).groups) == set(outlines)
+    for key, rows in got.groupby(["filter_id", "sentiment_binary"]):
+        x = outlines[key]
+        assert rows["point_index"].tolist() == list(range(100)) and set(rows["n_obs"]) == {len(x)}
+        assert np.allclose(rows[["p25", "p50", "p75"]].iloc[0], np.quantile(x, [0.25, 0.5, 0.75]))
+        assert np.allclose(rows["x"], np.linspace(x.min(), x.max(), 100))
+        if len(set(x)) > 1:
+            h = x.std(ddof=1) * len(x) ** -0.2
+            z = (rows["x"].to_numpy()[:, None] - x) / h
+            assert np.allclose(rows["density"], np.exp(-z * z / 2).sum(axis=1) / (len(x) * h * np.sqrt(2 * np.pi)))
+        else:
+            assert rows["density"].isna().all()
+
+
+def test_archetype_views_on_a_small_table(spark):
+    """Three invented accounts and two selections: all archetypes, and one of them."""
+    columns = "account string, date date, sentiment_5 string, sentiment_binary string, archetype string, win_rate double"
+    days = spark.createDataFrame([(a, pd.Timestamp(d).date(), s, s, k, w) for a, d, s, k, w in [
+        ("x", "2024-01-01", "Fear", "Fear Dominator", 0.5), ("x", "2024-01-02", "Greed", "Fear Dominator", None),
+        ("y", "2024-01-01", "Fear", "Fear Dominator", 1.0), ("z", "2024-01-02", "Greed", "Disciplined Grinder", 0.25),
+        ("z", "2024-01-03", "Neutral", "Disciplined Grinder", 1.0)]], columns)
+    filters = spark.createDataFrame(
+        [(1, None, None, [], [], False), (2, None, None, [], ["Disciplined Grinder"], False)],
+        "filter_id long, start_date date, end_date date, classes array<string>, archetypes array<string>, binary_only boolean")
+    got = [tuple(r) for r in views.filtered_archetype_win_rate_pivot(days, filters).collect()]
+    assert got == [(1, "Disciplined Grinder", None, 0.25), (1, "Fear Dominator", 0.75, None),
+                   (2, "Disciplined Grinder", None, 0.25)]
