@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regimelens.operators import (approx, archetypes, clustering, guidance, model, profiling,
+from regimelens.operators import (approx, archetypes, backtests, clustering, guidance, model, profiling,
                                   reports, series, views)
 from regimelens.functions.columns import class_rank
 from regimelens.plans.inputs import Tables
@@ -329,6 +329,17 @@ def filtered_volume_by_sentiment(spark: SparkSession, base_dir: str) -> DataFram
     return views.filtered_volume_by_sentiment(t.daily_market, t.daily_base, t.view_filters)
 
 
+def sizing_rule_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each account would have made under the written Fear and Greed sizing rules."""
+    return backtests.sizing_rule_backtest(Tables(spark, base_dir).daily_base)
+
+
+def sentiment_lead_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the sentiment score runs ahead of the market measures or behind them."""
+    t = Tables(spark, base_dir)
+    return backtests.sentiment_lead_lag(t.sentiment, t.daily_market)
+
+
 def coin_regime_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which traded assets carry the Fear-versus-Greed difference, fill by fill."""
     t = Tables(spark, base_dir)

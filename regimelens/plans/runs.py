@@ -12,16 +12,18 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regimelens import schemas
 from regimelens.functions.columns import class_rank
-from regimelens.operators import (archetypes, clustering, daily, guidance, model, profiles,
+from regimelens.operators import (archetypes, clean, clustering, daily, guidance, model, profiles,
                                   profiling, reports, series, views)
 from regimelens.plans.inputs import Tables
-from regimelens.session import output_root
+from regimelens.session import cut_lineage, output_root
 from regimelens.sources.store import RunWriter, fingerprint, latest_run, read_stored
-from regimelens.sources.tables import table_path
+from regimelens.sources.tables import read_csv, read_fills_raw, read_sentiment_raw, table_path, write_csv
 
 N_INIT = 50
 
@@ -176,3 +178,58 @@ def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     w.write(guidance.regime_playbook(dm, t.regime_guidance), "regime_playbook")
     w.commit()
     return read_stored(spark, w.root, "overview_kpis", run_id=w.run_id).orderBy("filter_id")
+
+
+def run_csv_analysis(spark: SparkSession, fills_csv: str, sentiment_csv: str, folder: str) -> DataFrame:
+    """The main analysis on CSV exports, its tables kept as CSV files under ``folder``.
+
+    Writes the quarantined fills, the account-day, market-day and account tables and both
+    summaries, each with a header line. Returns the account-day file as read back.
+    """
+    fills_raw = read_fills_raw(spark, fills_csv, "csv")
+    sentiment = clean.clean_sentiment(read_sentiment_raw(spark, sentiment_csv, "csv"))
+    fills = clean.clean_fills(fills_raw)
+    base = cut_lineage(daily.daily_trader_base(fills, sentiment))
+    profile = cut_lineage(profiles.trader_profile(base))
+    market = cut_lineage(daily.daily_market(fills, sentiment))
+    for name, table in {
+        "fill_quarantine": clean.quarantined_fills(fills_raw), "daily_trader": daily.attach_segments(base, profile),
+        "daily_market": market, "trader_profile": profile,
+        "summary_binary": reports.summary_binary(base).coalesce(1), "summary_5class": reports.summary_5class(market).coalesce(1),
+    }.items():
+        write_csv(table, f"{folder}/{name}")
+    stored = read_csv(spark, f"{folder}/daily_trader")
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.DAILY_TRADER.fields])
+
+
+def archetype_scoring(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
+    """Place every account in the archetypes of a clustering made ``days`` days before the last account-day.
+
+    The fit sees no later day. Its scaling, cluster means and names are stored, and the
+    accounts as they are now are scored from what is stored.
+    """
+    t = Tables(spark, base_dir)
+    before = t.daily_base.where(F.col("date") <= F.date_sub(F.lit(t.daily_base.agg(F.max("date")).first()[0]), days))
+    profile = cut_lineage(profiles.trader_profile(before))
+    known = cut_lineage(profiles.account_regime_features(profile, before))
+    w = RunWriter(spark, input_root(spark, "archetype_fit", base_dir))
+    scaling = spark.read.parquet(w.write(clustering.feature_scaling(known), "scaling"))
+    assigned, _ = clustering.kmeans(clustering.scaled_features(known, scaling), clustering.Z_COLUMNS, k=4, n_init=N_INIT)
+    named = archetypes.with_archetypes(known.join(assigned.select("account", "cluster"), "account"))
+    fitted = spark.read.parquet(w.write(named.select("account", "cluster", "archetype"), "accounts"))
+    means = clustering.scaled_features(known, scaling).join(fitted, "account").groupBy("cluster", "archetype").agg(
+        *[F.avg(z).alias(z) for z in clustering.Z_COLUMNS])
+    centers = spark.read.parquet(w.write(means.coalesce(1), "clusters")).orderBy("cluster").collect()
+    w.commit()
+    if not centers:
+        return spark.createDataFrame([], "account string, is_new boolean, fitted_cluster int, fitted_archetype string, "
+                                         "current_cluster int, current_archetype string, distance_to_center double")
+    placed = clustering.assign(clustering.scaled_features(t.account_features, scaling), clustering.Z_COLUMNS,
+                               np.array([[c[z] for z in clustering.Z_COLUMNS] for c in centers]))
+    labels = spark.createDataFrame([(i, c["cluster"], c["archetype"]) for i, c in enumerate(centers)],
+                                   "cluster int, current_cluster int, current_archetype string")
+    return (placed.join(F.broadcast(labels), "cluster")
+            .join(fitted.select("account", F.col("cluster").alias("fitted_cluster"),
+                                F.col("archetype").alias("fitted_archetype")), "account", "left")
+            .select("account", F.col("fitted_cluster").isNull().alias("is_new"), "fitted_cluster", "fitted_archetype",
+                    "current_cluster", "current_archetype", "distance_to_center"))

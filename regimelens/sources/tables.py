@@ -29,30 +29,45 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Columns of the exports that no analysis needs; where absent, they are NULL.
+OPTIONAL = frozenset(["size_tokens", "start_position", "transaction_hash", "order_id", "crossed", "trade_id",
+                      "timestamp"])
+
+
 def _conform(df: DataFrame, schema: StructType, renames: dict | None = None) -> DataFrame:
-    """Select the schema's columns by name, renamed and cast; absent columns become NULL."""
+    """Select the schema's columns by name, renamed and cast; a missing column that is needed is an error."""
     renames = renames or {}
     present = {renames.get(c, c): c for c in df.columns}
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            cols.append(F.col(f"`{present[field.name]}`").cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    missing = [f.name for f in schema.fields if f.name not in present and f.name not in OPTIONAL]
+    if missing:
+        raise ValueError(f"Missing columns: {', '.join(missing)}; found {', '.join(df.columns)}")
+    return df.select(*[
+        (F.col(f"`{present[f.name]}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields])
+
+
+def read_csv(spark: SparkSession, path: str, lines_in_fields: bool = False) -> DataFrame:
+    """A CSV file with a header line, all columns as text, empty fields as NULL.
+
+    Only files whose fields hold line breaks need ``lines_in_fields``: it makes each
+    file one task.
+    """
+    return (spark.read.option("header", True).option("escape", '"').option("enforceSchema", False)
+            .option("multiLine", lines_in_fields).csv(path))
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write CSV files with a header line that :func:`read_csv` gives back unchanged."""
+    (df.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).option("emptyValue", "").csv(path))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                renames: dict | None = None) -> DataFrame:
     """Read one table by column name with a declared schema."""
-    if fmt == "parquet":
-        raw = spark.read.parquet(path)
-    elif fmt == "csv":
-        raw = (spark.read.option("header", True).option("inferSchema", False)
-               .option("multiLine", True).csv(path))
-    else:
+    if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported format {fmt!r}")
-    return _conform(raw, schema, renames)
+    return _conform(spark.read.parquet(path) if fmt == "parquet" else read_csv(spark, path), schema, renames)
 
 
 def read_fills_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
