@@ -25,6 +25,7 @@ def build_session(master: str | None = None, app_name: str = "regimelens",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
@@ -45,18 +46,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for written tables.
+    """Root folder for written tables, which every executor must be able to reach.
 
-    ``regimelens.output.dir`` wins; otherwise a ``regimelens`` folder inside the
-    shared checkpoint folder, and failing that inside the session's warehouse
-    folder, where the cluster keeps its managed tables. No temporary folder of
-    the driver machine is ever used: on a cluster it would scatter outputs
-    across executors.
+    ``regimelens.output.dir`` wins; otherwise it is a ``regimelens`` folder inside the
+    shared checkpoint folder.
     """
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    base = checkpoint_dir(spark)
     if not base:
         raise ValueError(
             "No output folder: set regimelens.output.dir or spark.checkpoint.dir "
