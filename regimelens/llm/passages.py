@@ -2,8 +2,8 @@
 
 Every run of several consecutive sentences is hashed. A run that stands in more than one
 place is kept where it stands first, by document id and position; elsewhere all its
-sentences are removed. Very long sentences are cut after words picked by their hash,
-so that a passage is cut alike wherever it stands.
+sentences are removed. Long sentences are also cut after words picked by their hash, so that
+they are cut alike wherever a passage stands.
 """
 
 from __future__ import annotations
@@ -21,15 +21,20 @@ from regimelens.session import cut_lineage
 
 #: A run has at least so many sentences and so many words; it is the shortest from its first sentence on.
 SENTENCES, WORDS = 2, 20
-#: A sentence is also cut after one in so many words.
-_CUT = 16
+#: A sentence of more than _LONG words is also cut after one in _CUT words, and after _LONGEST words without a cut.
+_LONG, _CUT, _LONGEST = 12, 5, 64
 
 
 def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """First word of every sentence, and the word behind its last."""
-    ends = words.stops | (words.hash % np.uint64(_CUT) == 0)
+    ends = words.stops.copy()
     ends[words.bounds[1:][words.bounds[1:] > 0] - 1] = True
-    behind = np.flatnonzero(ends) + 1
+    stops = np.flatnonzero(ends) + 1
+    long_ = np.repeat(np.diff(stops, prepend=0) > _LONG, np.diff(stops, prepend=0))
+    ends |= long_ & (words.hash % np.uint64(_CUT) == 0)
+    at = np.arange(len(ends))
+    since = at - np.maximum.accumulate(np.where(np.append(True, ends[:-1])[:len(ends)], at, 0))
+    behind = np.flatnonzero(ends | (since % _LONGEST == _LONGEST - 1)) + 1
     return np.append(0, behind)[:-1][:len(behind)], behind
 
 
@@ -46,34 +51,38 @@ def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return text, start - base, last + 1 - base, words.runs(first[start], behind[last]).view(np.int64)
 
 
-def _without(text: str, removed: list[tuple[int, int]]) -> str:
-    """The text without the given ranges of sentences, each with the white space and marks before the next."""
+def _without(text: str, removed: list[int]) -> str:
+    """The text without the runs that start at the given sentences.
+
+    A sentence goes with the white space and marks before the next one.
+    """
     words = Words.of([text])
     first, _ = _sentences(words)
+    _, starts, ends, _ = _runs(words)
     raw = text.encode("utf-8", "replace")
     places = np.append(words.start[first], len(raw))
     places[0] = 0
     gone = np.zeros(len(places), int)
-    for start, end in removed:
-        gone[start] += 1
-        gone[end] -= 1
+    run = np.isin(starts, removed)
+    np.add.at(gone, starts[run], 1)
+    np.add.at(gone, ends[run], -1)
     kept = np.flatnonzero(gone[:-1].cumsum() == 0)
     return b"".join(raw[places[i]:places[i + 1]] for i in kept).decode("utf-8", "replace")
 
 
 def runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every run of sentences: hash, doc_id, and its first sentence and the one behind its last."""
+    """Every run of sentences: hash, doc_id, and the number of its first sentence."""
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, at = batch["id"].to_numpy(), 0
             for texts in blocks(batch["text"].tolist(), 1 << 20):
-                text, start, end, found = _runs(Words.of(texts))
-                yield pd.DataFrame({"hash": found, "doc_id": ids[at:][text], "start": start, "end": end})
+                text, start, _, found = _runs(Words.of(texts))
+                yield pd.DataFrame({"hash": found, "doc_id": ids[at:][text], "start": start})
                 at += len(texts)
 
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
             .where("id is not null and text is not null")
-            .mapInPandas(hashed, "hash long, doc_id long, start int, end int"))
+            .mapInPandas(hashed, "hash long, doc_id long, start int"))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -86,20 +95,19 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     every = runs(docs, id_col, text_col)
     place = F.struct("doc_id", "start")
     # Stored, so that the join deals both sides anew and can split the runs that stand everywhere.
-    repeated = cut_lineage(every.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                           .where("first != last").select("hash", "first"))
+    repeated = cut_lineage(every.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                           .where("n > 1").select("hash", "first"))
     later = every.join(repeated, "hash").where(place != F.col("first"))
-    removed = (later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    removed = (later.groupBy("doc_id").agg(F.collect_set("start").alias("runs"))
                .withColumnRenamed("doc_id", "of"))
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
-        return pd.Series([_without(t, [(r["start"], r["end"]) for r in found])
-                          for t, found in zip(texts, ranges, strict=True)], dtype=object)
+    def cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
+        return pd.Series([_without(t, found) for t, found in zip(texts, starts, strict=True)], dtype=object)
 
     text = F.coalesce(F.col("text"), F.lit(""))
     joined = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
               .join(removed, F.col("doc_id") == F.col("of"), "left"))
-    found = F.coalesce("runs", F.array())
+    found = F.coalesce("runs", F.array().cast("array<int>"))
     return joined.select("doc_id", F.when(F.size(found) > 0, cut(text, found)).otherwise(text).alias("text"),
                          F.size(found).alias("repeats"))

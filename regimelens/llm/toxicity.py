@@ -19,16 +19,26 @@ from pyspark.sql import functions as F
 from regimelens.llm.texts import labelled_sample, struct_function
 
 _WORD = re.compile(r"\w+")
-#: Lengths of the word beginnings that are features, each written with a star behind it.
+#: Lengths of the word beginnings that are features.
 STEMS = (4, 5, 6)
 #: Distinct telling features from which a toxic text is graded 2, and 3; below the first it is graded 1.
 GRADES = (3, 5)
 
 
 def features(text: str) -> set[str]:
-    """The distinct words of a text and their beginnings."""
+    """The distinct words of a text and their beginnings.
+
+    A beginning is written with a star behind it. If several distinct words share one of
+    the longer beginnings, it is a further feature, with two stars.
+    """
     words = set(_WORD.findall(text.lower()))
-    return words.union(*({w[:n] + "*" for w in words if len(w) >= n} for n in STEMS))
+    found = set(words)
+    for n in STEMS:
+        for stem, count in Counter([w[:n] for w in words if len(w) >= n]).items():
+            found.add(stem + "*")
+            if count > 1 and n > STEMS[0]:
+                found.add(stem + "**")
+    return found
 
 
 def severity_grades(texts: list[set[str]], toxic: list[int]) -> list[int]:
@@ -54,9 +64,9 @@ class OrdinalRegression:
         self.thresholds = np.array([np.inf]) if thresholds is None else thresholds
 
     @classmethod
-    def fit(cls, texts: list[set[str]], grades: list[int], penalty: float = 0.5, least_share: float = 0.01,
+    def fit(cls, texts: list[set[str]], grades: list[int], penalty: float = 0.7, least_share: float = 0.01,
             steps: int = 300, rate: float = 0.3) -> OrdinalRegression:
-        """Fit all thresholds together; ``penalty`` over the root of the number of texts weighs the L1 term.
+        """Fit all thresholds together; ``penalty`` over the root of the number of texts, 0.05 at most, weighs the L1 term.
 
         Features in less than ``least_share`` of the texts, or in fewer than three, are
         left out. If all texts have one grade there is nothing to learn and every text
@@ -69,7 +79,7 @@ class OrdinalRegression:
         kept = [w for w, n in counts.items() if n >= max(3, least_share * len(texts))]
         # The first round chooses the features, the second fits them with little shrinkage.
         for strength in (penalty, penalty / 4):
-            kept, weight, cut = cls._descend(texts, above, kept, strength / len(texts) ** 0.5, steps, rate)
+            kept, weight, cut = cls._descend(texts, above, kept, min(0.05, strength / len(texts) ** 0.5), steps, rate)
         return cls(dict(zip(kept, weight.tolist(), strict=True)), np.maximum.accumulate(cut))
 
     @staticmethod
@@ -79,12 +89,14 @@ class OrdinalRegression:
         column = {w: i for i, w in enumerate(sorted(kept))}
         pairs = [(r, column[w]) for r, ws in enumerate(texts) for w in ws if w in column]
         row, col = np.array(pairs, int).reshape(-1, 2).T
-        share = np.clip(above.mean(axis=0), 1e-3, 1 - 1e-3)
+        # Texts graded 0 and the others weigh the same in all, whatever their numbers.
+        weigh = np.where(above[:, 0], 0.5 / above[:, 0].sum(), 0.5 / (~above[:, 0]).sum())[:, None]
+        share = np.clip((above * weigh).sum(axis=0), 1e-3, 1 - 1e-3)
         cut, weight = -np.log(share / (1 - share)), np.zeros(len(column))
         cut_sum, weight_sum = np.zeros(len(cut)), np.full(len(column), 1e-12)
         for _ in range(steps):
             total = np.bincount(row, weight[col], len(texts))
-            error = (1 / (1 + np.exp(np.clip(cut - total[:, None], -40, 40))) - above) / len(texts)
+            error = (1 / (1 + np.exp(np.clip(cut - total[:, None], -40, 40))) - above) * weigh
             slope = np.bincount(col, error.sum(axis=1)[row], len(column))
             weight_sum += slope ** 2
             pace = rate / np.sqrt(weight_sum)
