@@ -1,8 +1,9 @@
 """Removal of passages that repeat within or across documents.
 
-Every run of several consecutive sentences is hashed. A run that stands in more than one
-place is kept where it stands first, by document id and position; elsewhere all its
-sentences are removed. Long sentences are also cut after words picked by their hash, so that
+Runs of several consecutive sentences are hashed: the shortest one from every sentence on,
+and the shortest one up to every sentence, so that a passage is covered from its first
+sentence to its last. A run that stands in more than one place is kept where it stands
+first, by document id and position; elsewhere all its sentences are removed. Long sentences are also cut after words picked by their hash, so that
 they are cut alike wherever a passage stands.
 """
 
@@ -19,7 +20,7 @@ from regimelens.llm.texts import blocks
 from regimelens.llm.wordtable import Words
 from regimelens.session import cut_lineage
 
-#: A run has at least so many sentences and so many words; it is the shortest from its first sentence on.
+#: A run has at least so many sentences and so many words; a text too short for that is one run.
 SENTENCES, WORDS = 2, 20
 #: A sentence of more than _LONG words is also cut after one in _CUT words, and after _LONGEST words without a cut.
 _LONG, _CUT, _LONGEST = 12, 5, 64
@@ -39,20 +40,29 @@ def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first sentence, sentence behind the last, and hash of every run; sentences count within their text."""
+    """Text, first sentence, sentence behind the last, and hash of every run; sentences count within their text.
+
+    Runs are ordered by text, first and last sentence.
+    """
     first, behind = _sentences(words)
     n = len(first)
-    last = np.maximum(np.searchsorted(behind, first + WORDS), np.arange(n) + SENTENCES - 1)
-    start = np.flatnonzero(last < n)
-    start = start[words.text[first[last[start]]] == words.text[first[start]]]
-    last = last[start]
-    text = words.text[first[start]]
-    base = np.searchsorted(first, words.bounds)[text]
-    return text, start - base, last + 1 - base, words.runs(first[start], behind[last]).view(np.int64)
+    at = np.arange(n)
+    bounds = np.searchsorted(first, words.bounds)
+    of = words.text[first]
+    last = np.maximum(np.searchsorted(behind, first + WORDS), at + SENTENCES - 1)
+    start = np.minimum(np.searchsorted(first, behind - WORDS, "right") - 1, at - SENTENCES + 1)
+    onward, upto = last < bounds[of + 1], start >= bounds[of]
+    whole = np.flatnonzero(np.diff(bounds) > 0)
+    whole = whole[~upto[bounds[whole + 1] - 1]]
+    start = np.concatenate([at[onward], start[upto], bounds[whole]])
+    last = np.concatenate([last[onward], at[upto], bounds[whole + 1] - 1])
+    start, last = np.divmod(np.unique(start * n + last), max(1, n))
+    base = bounds[of[start]]
+    return of[start], start - base, last + 1 - base, words.runs(first[start], behind[last]).view(np.int64)
 
 
 def _without(text: str, removed: list[int]) -> str:
-    """The text without the runs that start at the given sentences.
+    """The text without the runs of the given numbers.
 
     A sentence goes with the white space and marks before the next one.
     """
@@ -63,7 +73,8 @@ def _without(text: str, removed: list[int]) -> str:
     places = np.append(words.start[first], len(raw))
     places[0] = 0
     gone = np.zeros(len(places), int)
-    run = np.isin(starts, removed)
+    run = np.asarray(removed, int)
+    run = run[run < len(starts)]
     np.add.at(gone, starts[run], 1)
     np.add.at(gone, ends[run], -1)
     kept = np.flatnonzero(gone[:-1].cumsum() == 0)
@@ -71,18 +82,19 @@ def _without(text: str, removed: list[int]) -> str:
 
 
 def runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every run of sentences: hash, doc_id, and the number of its first sentence."""
+    """Every run of sentences: hash, doc_id, and the run's number within its text."""
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, at = batch["id"].to_numpy(), 0
             for texts in blocks(batch["text"].tolist(), 1 << 20):
-                text, start, _, found = _runs(Words.of(texts))
-                yield pd.DataFrame({"hash": found, "doc_id": ids[at:][text], "start": start})
+                text, _, _, found = _runs(Words.of(texts))
+                number = np.arange(len(text)) - np.searchsorted(text, text)
+                yield pd.DataFrame({"hash": found, "doc_id": ids[at:][text], "run": number})
                 at += len(texts)
 
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
             .where("id is not null and text is not null")
-            .mapInPandas(hashed, "hash long, doc_id long, start int"))
+            .mapInPandas(hashed, "hash long, doc_id long, run int"))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,17 +105,17 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     document. Other columns of ``docs`` are not read.
     """
     every = runs(docs, id_col, text_col)
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", "run")
     # Stored, so that the join deals both sides anew and can split the runs that stand everywhere.
     repeated = cut_lineage(every.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                            .where("n > 1").select("hash", "first"))
     later = every.join(repeated, "hash").where(place != F.col("first"))
-    removed = (later.groupBy("doc_id").agg(F.collect_set("start").alias("runs"))
+    removed = (later.groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
                .withColumnRenamed("doc_id", "of"))
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        return pd.Series([_without(t, found) for t, found in zip(texts, starts, strict=True)], dtype=object)
+    def cut(texts: pd.Series, numbers: pd.Series) -> pd.Series:
+        return pd.Series([_without(t, found) for t, found in zip(texts, numbers, strict=True)], dtype=object)
 
     text = F.coalesce(F.col("text"), F.lit(""))
     joined = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

@@ -67,6 +67,17 @@ def test_only_the_first_copy_of_a_passage_stays(spark):
         assert len(left) <= 20 and len(found[i]) >= 0.95 * len(" ".join(own[i])) - 20
 
 
+def test_copies_go_with_their_last_sentences(spark):
+    rng = random.Random(12)
+    passage = " ".join(sentence(rng, n) for n in (12, 10, 5, 3))
+    around = [" ".join(sentence(rng) for _ in range(4)) for _ in range(2)]
+    texts = {1: passage, 2: passage, 3: f"{around[0]} {passage} {around[1]}", 4: "Too short.", 5: "Too short.",
+             6: sentence(rng, 3), 7: f"Too short. {around[1][:20]}"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in passages.without_repeats(docs).collect()}
+    assert found == texts | {2: "", 3: f"{around[0]} {around[1]}", 5: ""}
+
+
 def test_page_layout(spark):
     page = """<html><head><title>no</title></head><body><h1>Top &amp; more</h1><p>one<p>two <b>bo</b>ld<br>next
       <ul><li>a<li>b<ol><li>x<li>y</ol><li>c</ul><table><tr><th>Name<th>Qty<tr><td>apple pie<td>3</table>after
