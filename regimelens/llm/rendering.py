@@ -21,8 +21,13 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/
                     r"""|[^<]+|<""", re.DOTALL)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is not markup; what they hold is never shown.
-_RAW = frozenset("script style template noscript iframe svg math object textarea".split())
+_RAW = frozenset("script style template noscript iframe object".split())
 _UNSEEN = frozenset("head title datalist".split()) | _RAW
+#: Drawings and formulas: within them a tag that ends in a slash has no content, and these elements are not shown.
+_FOREIGN = frozenset(("svg", "math"))
+_UNDRAWN = frozenset("defs desc metadata symbol annotation annotation-xml".split())
+#: Parts of a formula that stand apart from the next one.
+_SYMBOLS = frozenset("mi mn mo ms mtext".split())
 _APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 _BLOCK = _APART | frozenset("html body div section article aside header footer nav main address fieldset form hr "
                             "details summary figcaption li dt dd tr caption legend".split())
@@ -33,17 +38,31 @@ _CLOSES = {
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 } | {tag: ({"p"}, {"table", "td", "th", "button"}) for tag in _BLOCK - {"li", "dt", "dd", "tr", "html", "body"}}
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*hidden""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'][^\s=/]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']\S*))?""")
+_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
+_UNSHOWN = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+#: A slash at the end that belongs to no unquoted value.
+_SELF_CLOSED = re.compile(r"""(?<!\S)/$|["']/$|^[^=]*/$|["'\s][^\s="']+/$""")
 _SPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.IGNORECASE)
 #: A column is padded to this width at most; longer cells push the rest of their line.
 _WIDEST = 40
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element with these attributes is not shown."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    return any(name.lower() == "hidden" or name.lower() == "style" and _UNSHOWN.search(unescape(value.strip("\"'")))
+               for name, value in _ATTRIBUTE.findall(attributes))
+
+
 def events(html: str) -> Iterator[tuple[str, str, str]]:
     """The page's tree as ("open", tag, attributes), ("close", tag, "") and ("text", text, "") in order."""
     stack: list[str] = []
-    at = 0
+    foreign = at = 0  # foreign: the size of the stack at the outermost open drawing or formula
     while at < len(html):
+        if len(stack) < foreign:
+            foreign = 0
         m = _TOKEN.match(html, at)
         at = m.end()
         tag = m[2].lower() if m[2] else ""
@@ -65,14 +84,21 @@ def events(html: str) -> Iterator[tuple[str, str, str]]:
                 if stack[i] in walls:
                     break
             yield "open", tag, m[3]
-            if tag in _VOID:
+            if tag in _VOID or (foreign or tag in _FOREIGN) and _SELF_CLOSED.search(m[3]):
                 yield "close", tag, ""
+            elif tag == "textarea":
+                end = re.compile("</textarea", re.IGNORECASE).search(html, at)
+                start, at = at, end.start() if end else len(html)
+                yield "text", html[start:at], ""
+                stack.append(tag)
             elif tag in _RAW:
                 end = re.compile(f"</{tag}", re.IGNORECASE).search(html, at)
                 at = end.start() if end else len(html)
                 stack.append(tag)
             else:
                 stack.append(tag)
+                if tag in _FOREIGN:
+                    foreign = foreign or len(stack)
     while stack:
         yield "close", stack.pop(), ""
 
@@ -122,7 +148,7 @@ def _table(rows: list[list[str]]) -> str:
 
 def rendered(html: str) -> str:
     """All visible text of a page."""
-    out, hidden, pre = [_Lines()], 0, 0
+    out, hidden, pre, foreign = [_Lines()], 0, 0, 0
     tables: list[list[list[str]]] = []
     lists: list[int] = []  # the next number of each open list, 0 for one without numbers
     cells: list[int] = []  # how many columns each open cell spans
@@ -132,7 +158,8 @@ def rendered(html: str) -> str:
             if not hidden:
                 out[-1].text(unescape(tag), kept=pre > 0)
             continue
-        if hidden or kind == "open" and (tag in _UNSEEN or rest and _HIDDEN.search(rest)):
+        if hidden or kind == "open" and (
+                tag in _UNSEEN or foreign and tag in _UNDRAWN or rest and _hides(rest)):
             if kind == "open":
                 covers.append(tag)
             else:
@@ -155,6 +182,12 @@ def rendered(html: str) -> str:
             if opens:
                 tables[-1].append([])
             continue
+        elif tag == "textarea" or foreign and tag == "text":
+            lines.breaks = max(lines.breaks, 1)
+        elif tag in _FOREIGN:
+            foreign += 1 if opens else -1
+        elif foreign and tag in _SYMBOLS:
+            lines.space = True
         elif tag in _BLOCK:
             # A list within a list stands close to its item.
             inner = tag in ("ul", "ol") and len(lists) > (not opens)
@@ -176,7 +209,7 @@ def rendered(html: str) -> str:
                 mark, lists[-1] = f"{lists[-1]}.", lists[-1] + 1
             lines.text("  " * min(20, max(0, len(lists) - 1)) + mark, kept=True)
             lines.space = True
-        elif tag == "pre":
+        elif tag in ("pre", "textarea"):
             pre += 1 if opens else -1
     return out[0].done()
 

@@ -91,6 +91,19 @@ def test_page_layout(spark):
     assert sorted(r.text for r in rendering.visible_text(pages).collect()) == ["", expected, expected]
 
 
+def test_drawings_formulas_and_fields_are_shown():
+    for page, expected in {
+        "a <svg width=9><title>no</title><defs><text>no</text></defs><path d='x'/><text>Pump</text><text>Tank</text></svg> b":
+            "a\nPump\nTank\nb",
+        "so <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></math>, then": "so x = 1 2 , then",
+        "a<textarea name=t>1 &lt; 2 <b>\nend</textarea>b": "a\n1 < 2 <b>\nend\nb",
+        "a <svg class='i'/> b <math/> c <svg viewBox=\"0 0\" /> d <svg width=10/>e</svg> f": "a b c d e f",
+        "<a title='The hidden valley'>x</a> <a title='display: none'>y</a> <p class=hidden>z": "x y\n\nz",
+        "a<i hidden>no</i><i HIDDEN=''>no</i><i style='color:red; Display : none'>no</i><i style=visibility:hidden>no</i>b": "ab",
+    }.items():
+        assert rendering.rendered(page) == expected, page
+
+
 def test_search_matches_all_products(spark, monkeypatch):
     for name, value in (("SHARD", 200), ("BLOCK", 8), ("STRIDE", 32)):
         monkeypatch.setattr(topk, name, value)
