@@ -1,7 +1,8 @@
 """Benchmark questions in documents, found by their templates.
 
 Numbers, names and units become typed placeholders, so a question whose figures or
-people were changed keeps its template. Windows of template words are joined by hash.
+people were changed keeps its template. Windows of template words are joined by hash,
+and beside them windows of the plain words, so that a copy is found whatever it holds.
 A window counts only if its placeholders are filled consistently: equal values in the
 question must be equal in the document, and different ones different.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regimelens.llm.texts import blocks
-from regimelens.llm.wordtable import Words
+from regimelens.llm.wordtable import Words, mixed
 
 #: Units of measure that become a placeholder behind a number.
 UNITS = ("mm cm m km in ft yd mi mile miles metre metres meter meters inch inches foot feet yard yards "
@@ -43,11 +44,24 @@ def _template(words: Words) -> tuple[Words, np.ndarray]:
     return Words(**{**{k: getattr(words, k) for k in Words.__dataclass_fields__}, "hash": replaced}), number | name
 
 
-def _windows(texts: list[str], sizes: list[int] | None) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
-    """(text, place, hash, ...) of windows; without ``sizes``, one size per text: its own length up to WINDOW."""
+def _hashes(first: Words, rest: Words, start: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of windows whose first word is read from one table and the others from another."""
+    return mixed(first.hash[start] + np.uint64(3) * rest.runs(start + 1, start + size)).view(np.int64)
+
+
+def _windows(texts: list[str], sizes: list[int] | None) -> Iterator[tuple]:
+    """(words, slots, words before the first slot, size, start, hash) of windows, in up to three readings.
+
+    Every window is read as a template and as plain words. A template that begins with a
+    name is also read with that word plain: a capital at the start of a question may stand
+    behind a colon or a quote elsewhere. Without ``sizes``, a text has windows of one size,
+    its own length up to WINDOW.
+    """
     words = Words.of(texts)
     template, slots = _template(words)
     filled = np.concatenate([[0], np.cumsum(slots)])
+    changed = np.concatenate([[0], np.cumsum(template.hash != words.hash)])
+    name = slots & ~words.digit
     length = np.diff(words.bounds)
     for size in sizes if sizes is not None else range(SHORTEST, WINDOW + 1):
         start = np.arange(max(0, len(slots) - size + 1))
@@ -55,14 +69,19 @@ def _windows(texts: list[str], sizes: list[int] | None) -> Iterator[tuple[int, i
         fits = start + size <= words.bounds[own + 1] if len(start) else np.zeros(0, bool)
         if sizes is None:
             fits &= np.minimum(length[own], WINDOW) == size
-        # A window of placeholders says nothing about the question.
-        fits &= 2 * (filled[start + size] - filled[start]) <= size
         start = start[fits]
-        yield words, slots, size, start, template.runs(start, start + size).view(np.int64)
-
-
-def _rows(ids: np.ndarray, words: Words, slots: np.ndarray, size: int, start: np.ndarray, found: np.ndarray):
-    values = [words.hash[s:s + size][slots[s:s + size]].view(np.int64) for s in start]
+        end = start + size
+        # A template of placeholders says nothing about the question.
+        found = start[2 * (filled[end] - filled[start]) <= size]
+        yield words, slots, 0, size, found, _hashes(template, template, found, size)
+        found = start[name[start] & (2 * (filled[end] - filled[start + 1]) <= size)]
+        yield words, slots, 1, size, found, _hashes(words, template, found, size)
+        found = start[changed[end] > changed[start]]
+        yield words, slots, size, size, found, _hashes(words, words, found, size)
+
+
+def _rows(ids: np.ndarray, words: Words, slots: np.ndarray, plain: int, size: int, start: np.ndarray, found: np.ndarray):
+    values = [words.hash[s + plain:s + size][slots[s + plain:s + size]].view(np.int64) for s in start]
     return pd.DataFrame({"id": ids[words.text[start]], "place": start - words.bounds[words.text[start]],
                          "hash": found, "slots": pd.Series(values, dtype=object)})
 
@@ -75,7 +94,7 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in _windows(batch["text"].tolist(), None):
-                yield _rows(batch["id"].to_numpy(), *part).assign(size=part[2])
+                yield _rows(batch["id"].to_numpy(), *part).assign(size=part[3])
 
     return (benchmark.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
             .where("id is not null and text is not null").mapInPandas(windows, f"{_FIELDS}, size int"))
@@ -95,7 +114,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
           item_col: str = "item_id") -> DataFrame:
     """One row per document and question found in it: doc_id, item_id, windows, first_word.
 
-    ``windows`` counts the places where a template window of the question stands, and
+    ``windows`` counts the places where a window of the question stands, and
     first_word is the earliest. Documents without a find, without an id or with a null
     text have no row. Other columns of either table are not read.
     """
@@ -107,11 +126,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
         for batch in batches:
             ids, at = batch["id"].to_numpy(), 0
             for texts in blocks(batch["text"].tolist(), 1 << 20):
-                for words, slots, size, start, found in _windows(texts, sizes):
+                for words, slots, plain, size, start, found in _windows(texts, sizes):
                     low = found & ((1 << _FILTER_BITS) - 1)
                     hit = (known[low >> 5] >> (low & 31).astype(np.uint32) & 1).astype(bool)
                     if hit.any():
-                        yield _rows(ids[at:], words, slots, size, start[hit], found[hit])
+                        yield _rows(ids[at:], words, slots, plain, size, start[hit], found[hit])
                 at += len(texts)
 
     held = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

@@ -51,6 +51,15 @@ def test_reworded_figures_are_leaks(spark):
     assert decontaminate.leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_questions_are_found_word_for_word(spark):
+    items = {1: "Which planet is closest to the sun", 2: "Compute 12 + 35 + 48 + 7", 3: "Which box holds 12 red balls"}
+    texts = {10: f"Question: {items[1]}?", 11: f"Now {items[2].lower()} = ?", 12: "He asked: \"Which box holds 7 red balls?\"",
+             13: "Compute 12 + 35 + 48 + 9", 14: "The planet that is closest to the sun"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = decontaminate.leaks(docs, spark.createDataFrame([*items.items()], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(10, 1), (11, 2), (12, 3)}
+
+
 def test_only_the_first_copy_of_a_passage_stays(spark):
     rng = random.Random(10)
     passage = " ".join(sentence(rng) for _ in range(8))
