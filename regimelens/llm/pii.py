@@ -2,8 +2,9 @@
 
 Four rules find e-mail addresses, IP addresses, payment cards and phone numbers in
 their usual form. Around them, generous patterns propose overlapping candidate spans.
-Boosted trees, fitted to tell the rules' finds from other candidates by format and
-context, score the rest, and each kind has a threshold set on held-out candidates.
+Boosted trees score those that the rules miss. They learn from the rules' finds, as they
+stand and rewritten in other forms, against ordinary candidates, and each kind has a
+threshold set on held-out candidates.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ _DIGIT = re.compile(r"[0-9]")
 #: Generous patterns, one for each kind; their spans may overlap.
 _PROPOSALS = {
     "email": re.compile(r"@(?<=[^\s@]@)[^\s@]{3,80}"),
-    "ip": re.compile(r"[0-9]{1,3}+(?:[.:,][0-9]{1,3}+){3}"),
+    "ip": re.compile(r"[0-9]{1,3}+(?:(?:[.:,]|\[\.\])[0-9]{1,3}+){3}"),
     "card": re.compile(r"[0-9](?:[ ./_-]{0,2}[0-9]){12,21}"),
     "phone": re.compile(r"[0-9](?:[ ()./-]{0,3}[0-9]){6,16}"),
 }
@@ -87,6 +88,32 @@ def proposals(text: str) -> list[Span]:
     return found
 
 
+def other_forms(kind: str, value: str) -> list[str]:
+    """A rule's find as it may also be written, in forms that the rules miss.
+
+    Digits without any mark between them could be any number and are no such form.
+    """
+    groups = re.findall(r"[0-9]+", value)
+    if kind == "email":
+        name, _, host = value.partition("@")
+        return [f"{name[:-1]}é@{host}", f"{name}@é{host[1:]}"]
+    if kind == "ip":
+        return ["[.]".join(groups)]
+    if kind == "card":
+        digits = "".join(groups)
+        fours = [digits[i:i + 4] for i in range(0, len(digits), 4)]
+        return [mark.join(fours) for mark in (".", "/", "_", " - ")]
+    if len(groups) < 3:
+        return []
+    local = [groups[1:]] if len(groups) > 3 else []
+    return [value[1:], *(mark.join(g) for g in (groups, *local) for mark in " -./")]
+
+
+def _shape(kind: str, value: str) -> tuple[str, str]:
+    """What candidates of one format have in common."""
+    return kind, re.sub(r"[^@.]+", "a", value) if kind == "email" else re.sub(r"[0-9]", "0", value)
+
+
 def features(text: str, span: Span) -> list[float]:
     """Format of a candidate and of what stands around it."""
     kind, start, end = span
@@ -100,6 +127,7 @@ def features(text: str, span: Span) -> list[float]:
         sum(map(str.isalpha, inside)), sum(c in "%+_/:,;<>\"'" for c in inside), host.count("."),
         before.endswith("+") or inside.startswith("+"), before[-1:].isalnum(), after.isalnum(),
         before[-1:].isspace() or not before, len(word), any(map(str.isdigit, word)),
+        kind == "card" and luhn(re.sub(r"[^0-9]", "", inside)),
     ]
 
 
@@ -111,18 +139,40 @@ class PersonalDataModel:
 
     @classmethod
     def fit(cls, texts: list[str], precision: float = 0.98) -> PersonalDataModel:
-        """Fit on the candidates of ``texts``; those equal to a rule's find are the positive ones.
+        """Fit on the candidates of ``texts``.
+
+        Positive are the rules' finds and, in the same surroundings, one other form of
+        each. Candidates that no rule finds but that are written like such a form may be
+        personal data, so they are not learned from; all others are negative.
 
         Every third candidate is held out. A kind's threshold is the lowest score
         at which held-out candidates of that kind reach ``precision``; a kind that
         never does, or has fewer than ten positive ones there, gets no added spans.
         """
-        rows, labels = [], []
+        rows, labels, shapes = [], [], []
+        forms_seen = set()
+        turn = 0
         for text in texts:
-            rules = set(rule_spans(text))
+            rules = rule_spans(text)
+            known = set(rules)
             for span in proposals(text):
                 rows.append(features(text, span))
-                labels.append(span in rules)
+                labels.append(span in known)
+                shapes.append(None if span in known else _shape(span[0], text[span[1]:span[2]]))
+            for kind, start, end in rules:
+                forms = other_forms(kind, text[start:end])
+                forms_seen.update(_shape(kind, form) for form in forms)
+                if forms:
+                    form, turn = forms[turn % len(forms)], turn + 1
+                    before = text[max(0, start - 100):start]
+                    changed, written_as = before + form + text[end:end + 100], (kind, len(before), len(before) + len(form))
+                    for span in proposals(changed):
+                        if span[1] < written_as[2] and span[2] > written_as[1]:
+                            rows.append(features(changed, span))
+                            labels.append(span == written_as)
+                            shapes.append(None)
+        kept = [i for i, shape in enumerate(shapes) if shape not in forms_seen]
+        rows, labels = [rows[i] for i in kept], [labels[i] for i in kept]
         if not any(labels) or all(labels):
             return cls()
         x, y, out = np.array(rows, float), np.array(labels, float), np.arange(len(rows)) % 3 == 2

@@ -62,11 +62,19 @@ def test_boosted_trees_add_unusual_formats():
     digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
     texts = [f"mail {rng.choice('abcdef')}{i}@mail{i % 7}.example.org or order {digits(5)} {digits(3)}" for i in range(400)]
     model = pii.PersonalDataModel.fit(texts)
-    rules, spans = model.spans(["write to josé.91@mail3.example.org now"])[0]
-    assert set(rules) <= set(spans) and len(spans) >= 1
+    assert model.spans(["write to josé@mail3.example.org now"]) == [([], [("email", 9, 31)])]
     assert model.spans(["order 12345 678", ""]) == [([], []), ([], [])]
 
 
+def test_unlabelled_phone_numbers_are_added():
+    rng = random.Random(4)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    phone = lambda: f"{rng.randint(1, 9)} {digits(3)} {digits(3)} {digits(4)}"
+    texts = [f"call {'+' * (i % 4 > 0)}{phone()} about order {digits(5)} {digits(3)} of 2024-05-{digits(2)}" for i in range(400)]
+    model = pii.PersonalDataModel.fit(texts)
+    assert model.spans(["call 1 555 010 2233 about order 12345 678 of 2024-05-17"]) == [([], [("phone", 5, 19)])]
+
+
 def test_automaton_prefers_its_own_format():
     rng = random.Random(2)
     keys = ["AZ" + "".join(rng.choice("0A") for _ in range(12)) for _ in range(300)]
