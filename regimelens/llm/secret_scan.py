@@ -66,9 +66,11 @@ class SecretModel:
     def fit(cls, texts: list[str], examples: int = 400, max_length: int = 200) -> SecretModel:
         """Infer the grammars from at most ``examples`` distinct tokens of each kind.
 
-        Half of the tokens are held out. A kind accepts a score that at least 95% of
-        its held-out credentials reach and no held-out ordinary token does; a kind
-        with fewer than twenty examples gets no grammar.
+        Half of the tokens are held out. A kind accepts the score that 95% of its
+        held-out credentials reach, or a higher one if more than 5% of the held-out
+        ordinary tokens reach that too. Some of these may be bare credentials, so
+        single ones do not raise it. A kind with fewer than twenty examples gets no
+        grammar.
         """
         known: dict[str, dict[str, None]] = {kind: {} for kind in (*KINDS, "ordinary")}
         for text in texts:
@@ -88,7 +90,7 @@ class SecretModel:
                 own, other = (sorted(grammar.likelihood(s) - ordinary.likelihood(s) for s in shapes[k][1::2])
                               for k in (kind, "ordinary"))
                 grammars[kind] = grammar
-                thresholds[kind] = max([own[len(own) // 20], 0.1, *(x + 1e-9 for x in other[-1:])])
+                thresholds[kind] = max([own[len(own) // 20], 0.1, *(x + 1e-9 for x in other[-1 - len(other) // 20:][:1])])
         return cls(grammars, ordinary, thresholds)
 
     def spans(self, text: str) -> tuple[list[Span], list[Span]]:
@@ -106,10 +108,15 @@ class SecretModel:
 
 def fit_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               max_documents: int = 2000) -> SecretModel:
-    """Infer the grammars from at most ``max_documents`` documents with a known credential and as many others."""
-    known = "[0-9a-f]{32}|AKIA[A-Z0-9]{12}|(?i:password|passwd|secret|token|api_?key)"
-    return SecretModel.fit(training_sample(docs, known, max_documents, id_col, text_col)
-                           + training_sample(docs, "[A-Za-z0-9+/_=.-]{16}", max_documents, id_col, text_col))
+    """Infer the grammars from at most ``max_documents`` documents with a known credential and as many others.
+
+    Every kind has its own share of them, so a rare one is not crowded out.
+    """
+    known = (r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{8}""",
+             "AKIA[A-Z0-9]{12}", "[0-9a-f]{32}")
+    samples = [training_sample(docs, pattern, max_documents // len(known), id_col, text_col) for pattern in known]
+    samples.append(training_sample(docs, "[A-Za-z0-9+/_=.-]{16}", max_documents, id_col, text_col))
+    return SecretModel.fit([text for sample in samples for text in sample])
 
 
 def secrets(docs: DataFrame, model: SecretModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

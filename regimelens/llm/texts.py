@@ -53,13 +53,13 @@ def training_sample(docs: DataFrame, holding: str, limit: int, id_col: str = "do
                     max_chars: int = 100_000) -> list[str]:
     """At most ``limit`` texts that match the pattern ``holding``, to fit a model on.
 
-    About ten times as many documents are looked through, whatever the size of the
-    table, so what reaches the driver is bounded. Texts over ``max_chars``
-    characters stay out of the sample, and only there.
+    All documents are looked through, so rare matches are found too, and the sample is
+    drawn from those that match. Texts over ``max_chars`` characters stay out of the
+    sample, and only there.
     """
     text = F.col(text_col)
-    rows = (_drawn(docs.select(id_col, text_col), id_col, 10 * limit)
-            .where((F.length(text) <= max_chars) & text.rlike(holding)))
+    rows = _drawn(docs.select(id_col, text_col).where((F.length(text) <= max_chars) & text.rlike(holding)),
+                  id_col, limit)
     return [r[0] for r in rows.orderBy(F.xxhash64(id_col), text_col).limit(limit).select(text_col).collect()]
 
 

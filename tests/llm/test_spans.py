@@ -11,6 +11,7 @@ import re
 from regimelens.llm import pii, secret_scan
 from regimelens.llm.automata import Automaton
 from regimelens.llm.spans import free_of, masked
+from regimelens.llm.texts import training_sample
 
 
 def plain_pii(text):
@@ -75,6 +76,24 @@ def test_unlabelled_phone_numbers_are_added():
     assert model.spans(["call 1 555 010 2233 about order 12345 678 of 2024-05-17"]) == [([], [("phone", 5, 19)])]
 
 
+def test_bare_keys_among_ordinary_tokens_are_added():
+    rng = random.Random(5)
+    key = lambda: "".join(rng.choice("ABCDEFGH01234567") for _ in range(28))
+    word = lambda: "_".join("".join(rng.choice("klmnoprstuvw") for _ in range(6)) for _ in range(3)) + str(rng.randint(0, 99))
+    texts = [f"token={key()} in {word()}" for _ in range(300)]
+    for i in range(0, 300, 50):
+        texts[i] += f" or {key()}"
+    model = secret_scan.SecretModel.fit(texts)
+    bare = [f"use {key()} here" for _ in range(1000)]
+    assert sum(model.spans(t)[1] == [("assign", 4, 32)] for t in bare) >= 900
+    assert not any(model.spans(f"use {word()} here")[1] for _ in range(100))
+
+
+def test_rare_credentials_reach_the_sample(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "if(id % 500 = 7, concat('AKIA', upper(md5(string(id)))), 'x') as text")
+    assert len(training_sample(docs, "AKIA[A-Z0-9]{12}", 50)) == 40
+
+
 def test_automaton_prefers_its_own_format():
     rng = random.Random(2)
     keys = ["AZ" + "".join(rng.choice("0A") for _ in range(12)) for _ in range(300)]
