@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimelens.llm import decontaminate, passages, pieces, pii, quality, rendering, secret_scan, simhash, topk, toxicity
+from regimelens.llm import (
+    decontaminate,
+    passages,
+    pieces,
+    pii,
+    quality,
+    rendering,
+    secret_scan,
+    simhash,
+    token_counts,
+    topk,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -71,3 +83,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visible text of every web page, with its layout."""
     return rendering.visible_text(_table(spark, base_dir, "pages"))
+
+
+def document_tokens(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
+    """How many bytes and tokens every document has, and whether it exceeds a context of 4,096 tokens."""
+    return token_counts.token_counts(_table(spark, base_dir, "documents"), model_file)
