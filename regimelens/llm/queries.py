@@ -11,12 +11,14 @@ from regimelens.llm import (
     pieces,
     pii,
     quality,
+    ranked_search,
     rendering,
     secret_scan,
     simhash,
     token_counts,
     topk,
     toxicity,
+    whitening,
 )
 
 
@@ -88,3 +90,13 @@ def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
     """How many bytes and tokens every document has, and whether it exceeds a context of 4,096 tokens."""
     return token_counts.token_counts(_table(spark, base_dir, "documents"), model_file)
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return ranked_search.ranked(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector on the 32 strongest uncorrelated components, each scaled to variance one."""
+    return whitening.whitened(_table(spark, base_dir, "embeddings"))
