@@ -65,74 +65,95 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values.astype(np.float64), x.astype(np.float64)
 
 
-def _products(rows: DataFrame, centred: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
-    """Sums of the products of every two components over all rows."""
+def _entries(vectors: pd.Series, scale: int, width: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors are usable, and the usable ones as whole numbers, filled up with zeros."""
+    usable = np.array([v is not None and bool(np.isfinite(v).all()) for v in vectors], bool)
+    kept = vectors[usable].tolist()
+    width = max([width, *map(len, kept)])
+    if any(len(v) < width for v in kept):
+        kept = [np.pad(v, (0, width - len(v))) for v in kept]
+    c = np.array(kept, np.float64).reshape(len(kept), width)
+    return usable, np.floor(scale * c).astype(np.int64)
+
+
+def _sums(rows: DataFrame, scale: int) -> tuple[int, np.ndarray]:
+    """How many vectors are usable, and the sum of each entry."""
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((width, width))
         for batch in batches:
-            if len(batch):
-                y = centred(np.stack(batch["x"].to_numpy()))
-                total += y.T @ y
-        yield pd.DataFrame({"i": range(width), "sums": list(total)})
+            x = _entries(batch["vector"], scale)[1]
+            yield pd.DataFrame({"i": range(-1, x.shape[1]), "part": [len(x), *x.sum(axis=0)]})
 
-    found = (rows.select("x").mapInPandas(summed, "i int, sums array<double>")
+    found = dict(rows.select("vector").mapInPandas(summed, "i int, part long").groupBy("i").agg(F.sum("part")).collect())
+    return found.pop(-1, 0), np.array([found[i] for i in sorted(found)], np.int64)
+
+
+def _products(rows: DataFrame, placed: Callable[[np.ndarray], np.ndarray], scale: int, width: int, size: int) -> np.ndarray:
+    """Sums, over all rows, of the products of every two of the ``size`` values that ``placed`` gives."""
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            y = placed(_entries(batch["vector"], scale, width)[1])
+            total += y.T @ y
+        yield pd.DataFrame({"i": range(size), "sums": list(total)})
+
+    found = (rows.select("vector").mapInPandas(summed, "i int, sums array<double>")
              .select("i", F.posexplode("sums").alias("j", "part")).groupBy("i", "j").agg(F.sum("part")).collect())
-    out = np.zeros((width, width))
+    out = np.zeros((size, size))
     for i, j, total in found:
         out[i, j] = total
     return out
 
 
-def whitened(vectors: DataFrame, components: int = 32, scale: int = 64, offset: int = 1_000_000, id_col: str = "vec_id",
+def whitened(vectors: DataFrame, components: int = 32, scale: int = 64, id_col: str = "vec_id",
              vector_col: str = "embedding") -> DataFrame:
     """One row per vector and component: its place along the component, in standard deviations.
 
-    An entry c counts as x = floor(scale * c) + offset. Returns vec_id, component (from 1,
-    by falling variance), n (vectors), deviation (the sum over dimensions of
-    (n * x - sum of x) ** 2, null if it exceeds 64 bits), whitened, explained (the
-    component's share of the variance) and identity_error (how far the covariance of
-    ``whitened``, measured over all rows, is from the identity at most).
+    An entry c counts as x = floor(scale * c); a constant added to all x would change
+    nothing. Returns vec_id, component (from 1, by falling variance), n (vectors),
+    deviation (the sum over dimensions of (n * x - sum of x) ** 2, null if it exceeds 64
+    bits), whitened, explained (the component's share of the variance) and identity_error
+    (how far the covariance of ``whitened``, measured over all rows, is from the identity
+    at most).
 
     Null vectors and those with null or non-finite entries are left out. Every other row
     counts, repeated ones and those without an id too; a shorter vector counts as filled up
     with zeros. Components without variance are left out, so vectors that are all alike
     give no row. Other columns are not read.
     """
-    usable = F.forall(vector_col, lambda c: F.coalesce(F.abs(c.cast("double")) < float("inf"), F.lit(False)))
-    rows = vectors.where(F.col(vector_col).isNotNull() & usable).select(
-        F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("c"))
-    n, width = rows.agg(F.count("*"), F.max(F.size("c"))).first()
-    places = F.sequence(F.lit(0), F.lit(max(width or 0, 1) - 1))
-    rows = rows.select("vec_id", F.transform(
-        places, lambda i: F.floor(F.coalesce(F.get("c", i), F.lit(0.0)) * scale) + offset).alias("x"))
-    width = max(width or 0, 1)
-    sums = np.zeros(width, np.int64)
-    for place, total in rows.select(F.posexplode("x").alias("i", "x")).groupBy("i").agg(F.sum("x")).collect():
-        sums[place] = total
+    rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"))
+    n, sums = _sums(rows, scale)
+    width = len(sums)
+    k, project, shares, error = 0, np.zeros((width, 0)), [], 0.0
     # Centred by the nearest whole number, sums of products stay exact; what is left of the mean comes off after.
     middle = (2 * sums + n) // (2 * n) if n else sums
     rest = (sums - n * middle) / max(n, 1)
-    covariance = (_products(rows, lambda x: (x - middle).astype(np.float64), width).astype(np.longdouble) / max(n, 1)
-                  - np.outer(rest, rest).astype(np.longdouble))
-    values, axes = eigenvectors(covariance)
-    k = int((values[:components] > max(values[0], 0) * width * np.finfo(float).eps).sum())
-    project = axes[:, :k] / np.sqrt(values[:k])
+    if width:
+        products = _products(rows, lambda x: (x - middle).astype(np.float64), scale, width, width)
+        covariance = products.astype(np.longdouble) / n - np.outer(rest, rest)
+        values, axes = eigenvectors(covariance)
+        k = int((values[:components] > max(values[0], 0) * width * np.finfo(float).eps).sum())
+        project = axes[:, :k] / np.sqrt(values[:k])
+        shares = (values[:k] / float(np.trace(covariance))).tolist()
 
     def placed(x: np.ndarray) -> np.ndarray:
         return ((x - middle) - rest) @ project
 
-    error = float(np.abs(_products(rows, placed, k) / n - np.eye(k)).max()) if k else 0.0
+    if k:
+        error = float(np.abs(_products(rows, placed, scale, width, k) / n - np.eye(k)).max())
 
     @F.pandas_udf("struct<deviation long, whitened array<double>>")
     def described(batch: pd.Series) -> pd.DataFrame:
-        x = np.stack(batch.to_numpy()) if len(batch) else np.zeros((0, width), np.int64)
+        usable, x = _entries(batch, scale, width)
+        out = pd.DataFrame({"deviation": pd.Series(pd.NA, batch.index, "Int64"), "whitened": None}, index=batch.index)
         far = n * x - sums
         fits = np.square(far.astype(np.float64)).sum(axis=1) < 2.0 ** 63
-        deviation = pd.Series(np.square(far).sum(axis=1), dtype="Int64").where(fits)
-        return pd.DataFrame({"deviation": deviation, "whitened": list(placed(x))})
-
-    explained = F.array(*[F.lit(float(v / np.trace(covariance))) for v in values[:k]]).cast("array<double>")
-    return (rows.withColumn("of", described("x"))
-            .select("vec_id", "of.deviation", F.posexplode("of.whitened").alias("place", "whitened"))
+        out.loc[usable, "deviation"] = pd.Series(np.square(far).sum(axis=1), dtype="Int64").where(fits).array
+        out.loc[usable, "whitened"] = pd.Series(list(placed(x)), batch.index[usable], object)
+        return out
+
+    explained = F.array(*map(F.lit, shares)).cast("array<double>")
+    return (rows.select("vec_id", described("vector").alias("of"))
+            .select("vec_id", "of.deviation", F.posexplode_outer("of.whitened").alias("place", "whitened"))
+            .where("place is not null")
             .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation",
                     "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
