@@ -70,6 +70,24 @@ def standardize(train: DataFrame, rows: DataFrame, cols: list[str]) -> DataFrame
     return joined.select(*keep, *scaled)
 
 
+def train_forest(train: DataFrame, features: list[str], num_trees: int = 200, max_depth: int = 8, seed: int = SEED):
+    """Fit a random forest of profit days (``target``) on the given feature columns."""
+    forest = RandomForestClassifier(
+        featuresCol="features", labelCol="target", numTrees=num_trees, maxDepth=max_depth,
+        seed=seed, featureSubsetStrategy="2", impurity="gini", maxMemoryInMB=1024)
+    rows = (VectorAssembler(inputCols=features, outputCol="features").transform(train)
+            .withColumn("target", F.col("target").cast("double")))
+    # The bootstrap is drawn per partition and by position, so both are fixed by the rows' keys.
+    tasks = train.sparkSession.sparkContext.defaultParallelism
+    return forest.fit(rows.repartition(tasks, "account", "date").sortWithinPartitions("account", "date"))
+
+
+def profit_chance(fitted, rows: DataFrame, features: list[str], name: str = "probability") -> DataFrame:
+    """Add the forest's estimated chance of a profit day to the rows."""
+    scored = fitted.transform(VectorAssembler(inputCols=features, outputCol="features").transform(rows))
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+
+
 def fit_forest(split: DataFrame, num_trees: int = 200, max_depth: int = 8, seed: int = SEED):
     """Fit the forest on the standardized training rows.
 
@@ -80,21 +98,11 @@ def fit_forest(split: DataFrame, num_trees: int = 200, max_depth: int = 8, seed:
     split = cut_lineage(split.select(*frame_cols, "split"))
     train = split.where(F.col("split") == "train").select(*frame_cols)
     test = split.where(F.col("split") == "test").select(*frame_cols)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    train_v = assembler.transform(standardize(train, train, FEATURES))
-    test_v = assembler.transform(standardize(train, test, FEATURES))
-    forest = RandomForestClassifier(
-        featuresCol="features", labelCol="target", numTrees=num_trees, maxDepth=max_depth,
-        seed=seed, featureSubsetStrategy="2", impurity="gini", maxMemoryInMB=1024)
-    train_v = train_v.withColumn("target", F.col("target").cast("double"))
-    # The bootstrap is drawn per partition and by position, so both are fixed by the rows' keys.
-    tasks = train_v.sparkSession.sparkContext.defaultParallelism
-    model = forest.fit(train_v.repartition(tasks, "account", "date").sortWithinPartitions("account", "date"))
-    scored = model.transform(test_v).select(
-        "account", "date", "target",
-        vector_to_array("probability")[1].alias("probability"))
+    fitted = train_forest(standardize(train, train, FEATURES), FEATURES, num_trees, max_depth, seed)
+    scored = profit_chance(fitted, standardize(train, test, FEATURES), FEATURES).select(
+        "account", "date", "target", "probability")
     scored = scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0))
-    return model, scored
+    return fitted, scored
 
 
 def feature_importance(model, spark) -> DataFrame:

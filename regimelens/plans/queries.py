@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regimelens.operators import (approx, archetypes, backtests, clustering, guidance, model, profiling,
-                                  reports, series, views)
+from regimelens.operators import (approx, archetypes, backtests, bootstrap, clustering, forecast, guidance, model,
+                                  profiling, reports, series, views)
 from regimelens.functions.columns import class_rank
 from regimelens.plans.inputs import Tables
 from regimelens.plans.runs import input_root
@@ -344,3 +344,22 @@ def coin_regime_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which traded assets carry the Fear-versus-Greed difference, fill by fill."""
     t = Tables(spark, base_dir)
     return reports.coin_regime_performance(t.fills, t.sentiment)
+
+
+def regime_gap_bootstrap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each Greed-minus-Fear difference depends on which accounts happen to trade."""
+    return bootstrap.regime_gap_bootstrap(Tables(spark, base_dir).daily_base)
+
+
+def profit_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts of profitable account-days from earlier days, with and without sentiment.
+
+    Each quarter's AUC, with and without sentiment, is stored beside the forecasts as
+    ``profit_forecast_auc``.
+    """
+    w = RunWriter(spark, input_root(spark, "profit_forecast_backtest", base_dir))
+    path = w.write(forecast.walk_forward(forecast.forecast_frame(Tables(spark, base_dir).daily_base)), "profit_forecasts")
+    scored = spark.read.parquet(path)
+    w.write_report(forecast.auc_by_quarter(scored), "profit_forecast_auc", ["quarter_start"])
+    w.commit()
+    return scored
