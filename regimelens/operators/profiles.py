@@ -9,6 +9,7 @@ from regimelens.functions.columns import round_half_even
 from regimelens.operators.combine import attach_one_row
 from regimelens.operators.quantiles import exact_quantiles
 from regimelens.schemas import REGIME_FEATURE_COLUMNS, TRADER_PROFILE
+from regimelens.session import cut_lineage
 
 # Added to the PnL deviation so that a one-day account still gets a finite ratio.
 SHARPE_EPSILON = 1e-9
@@ -72,8 +73,12 @@ def with_segments(accounts: DataFrame, quantile_method: str = "select") -> DataF
 
 
 def trader_profile(daily: DataFrame, quantile_method: str = "select") -> DataFrame:
-    """The account table: :func:`account_aggregates` then :func:`with_segments`."""
-    return with_segments(account_aggregates(daily), quantile_method)
+    """The account table: :func:`account_aggregates` then :func:`with_segments`.
+
+    The aggregates are stored in between. An account can itself be the threshold of a
+    segment, and summed anew in another order its figures could differ from it in the last digit.
+    """
+    return with_segments(cut_lineage(account_aggregates(daily)), quantile_method)
 
 
 def regime_features(daily: DataFrame) -> DataFrame:

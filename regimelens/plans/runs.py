@@ -28,14 +28,14 @@ from regimelens.sources.tables import read_csv, read_fills_raw, read_sentiment_r
 N_INIT = 50
 
 
-def input_root(spark: SparkSession, job: str, base_dir: str) -> str:
+def input_root(spark: SparkSession, job: str, base_dir: str, tables: tuple[str, ...] = ("fills", "sentiment_index")) -> str:
     """Folder for one job over one state of the input files, under the session's output root.
 
     The key covers the files' names, sizes and times, so changed inputs never meet
     stored results of earlier ones.
     """
     base_dir = base_dir.rstrip("/")
-    state = fingerprint(spark, [table_path(base_dir, name) for name in ("fills", "sentiment_index")])
+    state = fingerprint(spark, [table_path(base_dir, name) for name in tables])
     key = hashlib.sha1(f"{base_dir} {state}".encode()).hexdigest()[:12]
     return f"{output_root(spark)}/{job}/{key}"
 

@@ -57,6 +57,10 @@ DAILY_TRADER_CORE = _struct(
     "long_ratio double, net_pnl_after_fee double, sentiment_5 string, sentiment_binary string, "
     "value int")
 
+#: Account-days as kept for later fills: with what their means are made of, and with days outside the index.
+STORED_ACCOUNT_DAYS = StructType(
+    DAILY_TRADER_CORE.fields + _struct("n_fills bigint, price_sum double, in_index boolean").fields)
+
 SEGMENT_COLUMNS = ["freq_segment", "size_segment", "winner_segment", "consistency"]
 
 DAILY_TRADER = StructType(DAILY_TRADER_CORE.fields + [

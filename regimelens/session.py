@@ -37,12 +37,12 @@ def build_session(master: str | None = None, app_name: str = "regimelens",
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, or None when the session names none."""
-    try:
-        found = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        found = None
-    return found or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, or None when the session names none.
+
+    The configured folder comes first: it stays the same from session to session, while the
+    one in use is a new folder inside it each time.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:

@@ -6,22 +6,20 @@ schema, and keeps its progress in a checkpoint folder. Sinks are written from
 batch is replayed after a stop (its commit was never recorded), it rewrites
 exactly the same folder, so each input row reaches a sink once.
 
-Account-day totals are kept as one set of partial sums per micro-batch, which add up to
-the current value of every (account, date). A fill therefore counts however late it
-arrives, and no state has to stay in memory for it.
+The account-day and market-day tables are kept in :mod:`regimelens.streaming.day_tables`. A
+fill counts however late it arrives, and no state has to stay in memory for it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from regimelens import schemas
 from regimelens.operators import clean
-from regimelens.operators.daily import with_sentiment
 from regimelens.sources.store import read_written
 from regimelens.sources.tables import _conform
+from regimelens.streaming.day_tables import DayTables
 
 
 def single_file_glob(path: str) -> str:
@@ -30,8 +28,8 @@ def single_file_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_fill_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """The fill files under ``source`` (a folder or glob) as a stream, in file order."""
+def read_fill_stream(spark: SparkSession, source: str, files_per_trigger: int = 1000) -> DataFrame:
+    """The fill files under ``source`` (a folder or glob) as a stream, in file order, many to a batch."""
     raw = (spark.readStream.schema(schemas.FILLS_RAW)
            .option("maxFilesPerTrigger", files_per_trigger)
            .option("latestFirst", "false").parquet(source))
@@ -74,63 +72,9 @@ def ingest_fill_stream(spark: SparkSession, source: str, root: str, checkpoint:
     return _run(read_fill_stream(spark, source), writer, checkpoint, available_now)
 
 
-_SUMS = {"n_fills": "long", "pnl_sum": "double", "trade_count": "long", "total_size_usd": "double",
-         "fee_sum": "double", "win_sum": "long", "long_sum": "long"}
-PARTIALS = StructType().add("account", "string").add("date", "date")
-for _name, _type in _SUMS.items():
-    PARTIALS.add(_name, _type)
-
-
-def account_day_partials(fills: DataFrame) -> DataFrame:
-    """Per (account, trade day) sums of one batch of raw fills, NULL accounts as their own key."""
-    return clean.clean_fills(fills).groupBy("account", "date").agg(
-        F.count(F.lit(1)).alias("n_fills"),
-        F.sum("closed_pnl").alias("pnl_sum"),
-        F.count("closed_pnl").alias("trade_count"),
-        F.sum("size_usd").alias("total_size_usd"),
-        F.sum("fee").alias("fee_sum"),
-        F.sum("is_win").cast("long").alias("win_sum"),
-        F.sum("is_long").cast("long").alias("long_sum"))
-
-
-def maintain_account_days(spark: SparkSession, source: str, root: str, checkpoint: str,
-                          available_now: bool = True):
-    """Write each micro-batch's partial sums under ``root``."""
-    writer = _batch_writer({"account_days": account_day_partials}, root)
-    return _run(read_fill_stream(spark, source), writer, checkpoint, available_now)
-
+def maintain_days(spark: SparkSession, source: str, tables: DayTables, sentiment: DataFrame, available_now: bool = True):
+    """Bring the account-day and market-day tables up to date with every micro-batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tables.merge(batch, sentiment, f"stream-{batch_id}")
 
-def current_account_days(spark: SparkSession, root: str) -> DataFrame:
-    """Sums of every (account, date) over all batches so far, NULL accounts included."""
-    return (read_sink(spark, root, "account_days", PARTIALS)
-            .groupBy("account", "date").agg(*[F.sum(c).alias(c) for c in _SUMS]))
-
-
-def account_day_totals(current: DataFrame) -> DataFrame:
-    """Per account and day, over all trade days, without the sentiment join."""
-    return current.where(F.col("account").isNotNull()).select(
-        "account", "date", "n_fills",
-        F.coalesce("pnl_sum", F.lit(0.0)).alias("daily_pnl"), "trade_count", "total_size_usd",
-        F.coalesce("fee_sum", F.lit(0.0)).alias("total_fee"))
-
-
-def market_days(current: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """The market-day table folded from the current account-day totals.
-
-    Every market-day measure is a sum of account-day sums, or a count of
-    non-NULL accounts for the distinct traders, so folding is exact.
-    """
-    per_day = current.groupBy("date").agg(
-        F.coalesce(F.sum("pnl_sum"), F.lit(0.0)).alias("total_pnl"),
-        F.sum("trade_count").cast("long").alias("trade_count"),
-        F.count("account").alias("unique_traders"),
-        F.sum("n_fills").alias("_n"),
-        F.sum("total_size_usd").alias("total_vol_usd"),
-        F.sum("win_sum").alias("_wins"), F.sum("long_sum").alias("_longs"),
-        F.coalesce(F.sum("fee_sum"), F.lit(0.0)).alias("total_fee"))
-    shaped = per_day.select(
-        "date", "total_pnl", "trade_count", "unique_traders",
-        (F.col("total_vol_usd") / F.col("_n")).alias("avg_size_usd"), "total_vol_usd",
-        (F.col("_wins") / F.col("_n")).alias("win_rate"),
-        (F.col("_longs") / F.col("_n")).alias("long_ratio"), "total_fee")
-    return with_sentiment(shaped, sentiment).select(*[f.name for f in schemas.DAILY_MARKET.fields])
+    return _run(read_fill_stream(spark, source), write, f"{tables.root}/_checkpoint", available_now)

@@ -11,9 +11,9 @@ from frames import assert_rows_match
 
 from regimelens.operators.clustering import kmeans
 from regimelens.plans.inputs import Tables
-from regimelens.sources.tables import read_fills_raw
 from regimelens.streaming import fills as stream
-from regimelens.streaming.merge import AccountDayStore
+from regimelens.streaming import day_tables
+from regimelens.streaming.day_tables import DayTables
 
 
 def rows(df):
@@ -34,49 +34,36 @@ def late(spark, sf001):
 
 def test_stream_counts_fills_months_late_in_any_time_zone(spark, sf001, late):
     zone = spark.conf.get("spark.sql.session.timeZone")
-    root = tempfile.mkdtemp(prefix="regimelens-zone-")
+    tables = DayTables(spark, tempfile.mkdtemp(prefix="regimelens-zone-"))
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
+        t = Tables(spark, sf001)
         # A stop after each file: every start resumes from the checkpoint.
         for i in range(3):
-            stream.maintain_account_days(spark, f"{late}/batch=[0-{i}]", root, f"{root}/_checkpoint")
-        t = Tables(spark, sf001)
-        got = rows(stream.market_days(stream.current_account_days(spark, root), t.sentiment))
-        assert_rows_match(got, rows(t.daily_market))
+            stream.maintain_days(spark, f"{late}/batch=[0-{i}]", tables, t.sentiment)
+        assert_rows_match(rows(tables.market_days()), rows(t.daily_market))
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_stop_in_mid_batch_changes_nothing(spark, sf001, late, monkeypatch):
-    root = tempfile.mkdtemp(prefix="regimelens-stop-")
-    whole = stream.account_day_partials
+@pytest.mark.parametrize("step", ["fill_sums", "_market_days"])
+def test_stop_in_mid_batch_changes_nothing(spark, sf001, late, monkeypatch, step):
+    t = Tables(spark, sf001)
+    tables = DayTables(spark, tempfile.mkdtemp(prefix="regimelens-stop-"))
+    stream.maintain_days(spark, f"{late}/batch=0", tables, t.sentiment)
+    before, whole = rows(tables.account_days()), getattr(day_tables, step)
 
     def stopping(batch):
         raise RuntimeError("stopped")
 
-    source = f"{late}/batch=*"
-    monkeypatch.setattr(stream, "account_day_partials", stopping)
+    monkeypatch.setattr(day_tables, step, stopping)
     with pytest.raises(Exception, match="stopped"):
-        stream.maintain_account_days(spark, source, root, f"{root}/_checkpoint")
-    monkeypatch.setattr(stream, "account_day_partials", whole)
-    stream.maintain_account_days(spark, source, root, f"{root}/_checkpoint")
-    t = Tables(spark, sf001)
-    assert_rows_match(rows(stream.market_days(stream.current_account_days(spark, root), t.sentiment)),
-                      rows(t.daily_market))
-
-
-def test_lower_batch_id_after_compaction(spark, sf001, late):
-    t = Tables(spark, sf001)
-    store = AccountDayStore(spark, tempfile.mkdtemp(prefix="regimelens-merge-"))
-    batch = [read_fills_raw(spark, f"{late}/batch={i}") for i in range(3)]
-    store.merge_batch(batch[0], 0)
-    store.merge_batch(batch[2], 2)
-    store.compact()
-    assert store.merge_batch(batch[1], 1)
-    expected = rows(t.daily_base)
-    assert_rows_match(rows(store.current(t.sentiment)), expected)
-    store.compact()
-    assert_rows_match(rows(store.current(t.sentiment)), expected)
+        stream.maintain_days(spark, f"{late}/batch=*", tables, t.sentiment)
+    assert_rows_match(rows(tables.account_days()), before)
+    monkeypatch.setattr(day_tables, step, whole)
+    stream.maintain_days(spark, f"{late}/batch=*", tables, t.sentiment)
+    assert_rows_match(rows(tables.account_days()), rows(t.daily_base))
+    assert_rows_match(rows(tables.market_days()), rows(t.daily_market))
 
 
 def test_time_ending_in_a_newline_is_quarantined(spark):
