@@ -8,12 +8,13 @@ which come from the table schema, not the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from regimelens.functions.columns import CLOSE_DIRECTIONS, LONG_DIRECTIONS, SHORT_DIRECTIONS
 from regimelens.operators.combine import merge_one_row, union_all as _union_all
+from regimelens.session import cut_lineage
 
 
 def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
@@ -53,16 +54,34 @@ def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
+#: Repeated row hashes that are broadcast at most; 16 bytes each.
+BROADCAST_HASHES = 1_000_000
+
+
+def _row_hash(df: DataFrame) -> Column:
+    """Two 64-bit hashes of all columns; rows that compare equal have equal ones."""
+    values = [F.col(f"`{c}`") for c in df.columns]
+    # -0.0 equals 0.0 but has other bits; adding 0.0 turns it into 0.0.
+    values = [c + F.lit(0.0).cast(f.dataType) if isinstance(f.dataType, (DoubleType, FloatType)) else c
+              for c, f in zip(values, df.schema.fields, strict=True)]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *reversed(values)).alias("b"))
+
+
 def duplicate_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows minus distinct rows per table; NULLs and NaNs compare equal, text exactly.
 
-    Grouping on every column uses NULL-safe, NaN-normalising equality and is
-    partially aggregated before the shuffle; each group adds its size minus one.
+    First only the rows' 128-bit hashes are dealt and counted. The rows whose hash repeats,
+    a small share, are then grouped on every column, so equal hashes of different rows
+    change nothing. Their hashes are broadcast up to a fixed number, else joined.
     """
     frames = []
     for name, df in tables.items():
-        cols = [F.col(f"`{c}`") for c in df.columns]
-        groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
+        hashes = df.select(_row_hash(df).alias("h")).groupBy("h").count()
+        repeated = cut_lineage(hashes.where("count > 1").select("h"))
+        if repeated.count() <= BROADCAST_HASHES:
+            repeated = F.broadcast(repeated)
+        groups = (df.withColumn("h", _row_hash(df)).join(repeated, "h", "left_semi")
+                  .groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count("*").alias("c")))
         frames.append(groups.agg(
             F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long").alias("n_duplicates")
         ).select(F.lit(name).alias("table_name"), "n_duplicates"))

@@ -7,13 +7,16 @@ Medians go through :func:`regimelens.operators.quantiles.exact_quantiles`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import factorial, pi
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regimelens.functions.columns import (BINARY_REGIMES, SENTIMENT_CLASSES, WEEKDAYS, class_rank,
                                           clip, round_half_even, weekday_index)
 from regimelens.operators.combine import attach_one_row
 from regimelens.operators.quantiles import exact_quantiles
+from regimelens.session import cut_lineage
 
 
 def binary_only(df: DataFrame) -> DataFrame:
@@ -36,17 +39,43 @@ def regime_order(df: DataFrame, key: str = "sentiment_binary") -> DataFrame:
     return df.orderBy(F.when(F.col(key) == "Fear", 0).when(F.col(key) == "Greed", 1), key)
 
 
-def _regime_measures(dt: DataFrame, keys: list[str], median_method: str) -> DataFrame:
-    """Unrounded Fear/Greed account-day measures per group of ``keys``."""
-    means = dt.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("observations"),
-        F.avg("daily_pnl").alias("mean_pnl"),
-        F.stddev_samp("daily_pnl").alias("pnl_std"),
-        F.avg("win_rate").alias("mean_win_rate"),
-        F.avg("trade_count").alias("mean_trade_count"),
-        F.avg("avg_size_usd").alias("mean_size_usd"),
-        F.avg("long_ratio").alias("mean_long_ratio"),
-        F.avg("total_size_usd").alias("mean_volume"))
+#: Summary measures that are plain means of an account-day column.
+MEANS = {"mean_pnl": "daily_pnl", "mean_win_rate": "win_rate", "mean_trade_count": "trade_count",
+         "mean_size_usd": "avg_size_usd", "mean_long_ratio": "long_ratio", "mean_volume": "total_size_usd"}
+
+
+def day_sums(dt: DataFrame) -> DataFrame:
+    """Account-days folded to one row per day: counts, sums and the spread of PnL within the day.
+
+    Any set of whole days has its means and deviation from these, so a table with one row
+    per calendar day stands in for all account-days.
+    """
+    return dt.groupBy("date", "sentiment_5", "sentiment_binary").agg(
+        F.count("*").alias("observations"), (F.var_pop("daily_pnl") * F.count("daily_pnl")).alias("squares"),
+        *[F.sum(c).cast("double").alias(f"sum_{c}") for c in MEANS.values()],
+        *[F.count(c).alias(f"n_{c}") for c in MEANS.values()])
+
+
+def _means_of_days(days: DataFrame, keys: list[str]) -> DataFrame:
+    """The means and the PnL deviation of account-days, from the rows of :func:`day_sums` in each group."""
+    group, n = Window.partitionBy(*keys), F.col("n_daily_pnl")
+    apart = F.try_divide("sum_daily_pnl", n) - F.try_divide(F.sum("sum_daily_pnl").over(group), F.sum(n).over(group))
+    around = days.withColumn("squares", F.col("squares") + n * apart * apart)
+    return around.groupBy(*keys).agg(
+        F.sum("observations").alias("observations"),
+        F.when(F.sum(n) > 1, F.sqrt(F.try_divide(F.sum("squares"), F.sum(n) - 1))).alias("pnl_std"),
+        *[F.try_divide(F.sum(f"sum_{c}"), F.sum(f"n_{c}")).alias(m) for m, c in MEANS.items()])
+
+
+def _regime_measures(dt: DataFrame, keys: list[str], median_method: str, days: DataFrame | None = None) -> DataFrame:
+    """Unrounded Fear/Greed account-day measures per group of ``keys``.
+
+    ``days`` may hold the same groups as rows of :func:`day_sums`; only the medians then
+    need the account-days.
+    """
+    means = _means_of_days(binary_only(days), keys) if days is not None else dt.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("observations"), F.stddev_samp("daily_pnl").alias("pnl_std"),
+        *[F.avg(c).alias(m) for m, c in MEANS.items()])
     med = exact_quantiles(dt, keys, "daily_pnl", {"median_pnl": 0.5}, method=median_method)
     return means.join(med.drop("n"), keys, "left")
 
@@ -62,23 +91,26 @@ def summary_binary(dt: DataFrame, digits: int | None = 3, median_method: str = "
 
 
 def regime_performance(dt: DataFrame, digits: int = 4, median_method: str = "select",
-                       keys: tuple[str, ...] = ()) -> DataFrame:
+                       keys: tuple[str, ...] = (), days: DataFrame | None = None) -> DataFrame:
     """Median, mean and spread of daily PnL, mean win rate and row count per regime."""
     k = [*keys, "sentiment_binary"]
-    m = _regime_measures(binary_only(dt), k, median_method).select(
+    m = _regime_measures(binary_only(dt), k, median_method, days).select(
         *k, "median_pnl", "mean_pnl", F.col("mean_win_rate").alias("mean_winrate"), "pnl_std",
         F.col("observations").alias("n_obs"))
     return round_columns(m, digits)
 
 
-def regime_behavior(dt: DataFrame, digits: int = 3, keys: tuple[str, ...] = ()) -> DataFrame:
+def regime_behavior(dt: DataFrame, digits: int = 3) -> DataFrame:
     """Trades per day, size, long share and volume per regime, as unweighted account-day means."""
+    return behavior_of_days(day_sums(dt), digits)
+
+
+def behavior_of_days(days: DataFrame, digits: int, keys: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`regime_behavior` from the rows of :func:`day_sums`."""
     k = [*keys, "sentiment_binary"]
-    m = binary_only(dt).groupBy(*k).agg(
-        F.avg("trade_count").alias("avg_trade_count"),
-        F.avg("avg_size_usd").alias("avg_size_usd"),
-        F.avg("long_ratio").alias("avg_long_ratio"),
-        F.avg("total_size_usd").alias("avg_total_vol"))
+    m = _means_of_days(binary_only(days), k).select(
+        *k, F.col("mean_trade_count").alias("avg_trade_count"), F.col("mean_size_usd").alias("avg_size_usd"),
+        F.col("mean_long_ratio").alias("avg_long_ratio"), F.col("mean_volume").alias("avg_total_vol"))
     return round_columns(m, digits)
 
 
@@ -181,38 +213,48 @@ def pnl_quartiles(dt: DataFrame, limit: float = 3000.0, median_method: str = "se
                                  "p0", "p25", "p50", "p75", "p100"))
 
 
+#: Cells per bandwidth and moments per cell: the density is off by less than 1e-11 of the kernel's height.
+CELLS, MOMENTS = 8, 8
+
+
+def _kernel_sum(u: Column, moments: list[Column]) -> Column:
+    """Sum of exp(-(u - d)^2 / 2) over values d near 0, from the sums of d, d^2, ... (Hermite expansion)."""
+    hermite = [F.lit(1.0), u]
+    for k in range(1, len(moments) - 1):
+        hermite.append(u * hermite[k] - F.lit(float(k)) * hermite[k - 1])
+    terms = [h * m / F.lit(float(factorial(k))) for k, (h, m) in enumerate(zip(hermite, moments, strict=True))]
+    return F.exp(-0.5 * u * u) * sum(terms[1:], terms[0])
+
+
 def pnl_density(dt: DataFrame, limit: float = 3000.0, points: int = 100,
                 keys: tuple[str, ...] = ()) -> DataFrame:
     """Gaussian kernel density of clipped PnL per regime on a grid from min to max.
 
-    Bandwidth is Scott's rule, sample deviation × n^(-1/5). Each grid point's
-    density is a sum over every value, computed as a join of the values with the
-    per-regime grid: the grid has a fixed number of points (a parameter), so it
-    is broadcast, and the sum is a partial aggregate over (regime, point).
+    Bandwidth is Scott's rule, sample deviation × n^(-1/5). The values are first summed up
+    in cells an eighth of a bandwidth wide, as powers of their distance from the cell's
+    middle. The grid then meets the cells, whose number does not follow that of the values.
     """
     k = [*keys, "sentiment_binary"]
     clipped = binary_only(dt).select(*k, clip("daily_pnl", -limit, limit).alias("x"))
     stats = clipped.groupBy(*k).agg(
         F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
         F.stddev_samp("x").alias("s"))
-    stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+    width = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
+    stats = cut_lineage(stats.withColumn("h", F.when(F.col("s") > 0, width)))
+    place = F.col("x") / F.col("h")
+    cell = F.round(place * CELLS)
+    off = place - F.col("cell") / CELLS
+    cells = (clipped.join(stats.where("h > 0").select(*k, "h"), k).select(*k, "x", "h", cell.alias("cell"))
+             .groupBy(*k, "cell").agg(*[F.sum(F.pow(off, F.lit(i))).alias(f"m{i}") for i in range(MOMENTS)]))
     grid = stats.select(
-        *k, "n", "h",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index"),
-        "lo", "hi")
-    grid = grid.select(
-        *k, "n", "h", F.col("point_index").cast("int").alias("point_index"),
-        (F.col("lo") + F.col("point_index") * (F.col("hi") - F.col("lo")) / F.lit(points - 1))
-        .alias("gx"))
-    usable = grid.where(F.col("h") > 0)
-    z = (F.col("gx") - F.col("x")) / F.col("h")
-    sums = (clipped.join(F.broadcast(usable), k)
-            .groupBy(*k, "point_index")
-            .agg(F.sum(F.exp(-0.5 * z * z)).alias("k")))
-    dens = grid.join(sums, [*k, "point_index"], "left").select(
-        *k, "point_index", F.col("gx").alias("x"),
-        F.when(F.col("h") > 0, F.col("k") / (F.col("n") * F.col("h") * F.lit((2 * 3.141592653589793) ** 0.5)))
-        .alias("density"))
+        *k, "n", "h", F.posexplode(F.transform(
+            F.sequence(F.lit(0), F.lit(points - 1)),
+            lambda i: F.col("lo") + i * (F.col("hi") - F.col("lo")) / F.lit(points - 1))).alias("point_index", "gx"))
+    u = F.col("gx") / F.col("h") - F.col("cell") / CELLS
+    dens = grid.join(cells, k, "left").groupBy(*k, "point_index").agg(
+        F.first("gx").alias("x"),
+        (F.sum(_kernel_sum(u, [F.col(f"m{i}") for i in range(MOMENTS)]))
+         / (F.first("n") * F.first("h") * F.lit((2 * pi) ** 0.5))).alias("density"))
     return dens.orderBy(*k, "point_index")
 
 
@@ -289,7 +331,8 @@ SUMMARY_MEASURES = ["median_pnl", "mean_pnl", "pnl_std", "mean_win_rate", "mean_
                     "mean_size_usd", "mean_long_ratio", "mean_volume"]
 
 
-def regime_contrast(dt: DataFrame, median_method: str = "select", keys: tuple[str, ...] = ()) -> DataFrame:
+def regime_contrast(dt: DataFrame, median_method: str = "select", keys: tuple[str, ...] = (),
+                    days: DataFrame | None = None) -> DataFrame:
     """For each unrounded Fear/Greed summary measure: both values, difference and ratio.
 
     Without ``keys`` there are always the eight measure rows. With ``keys``,
@@ -297,7 +340,7 @@ def regime_contrast(dt: DataFrame, median_method: str = "select", keys: tuple[st
     groups computed in the same grouped aggregates.
     """
     keys = list(keys)
-    m = _regime_measures(binary_only(dt), [*keys, "sentiment_binary"], median_method)
+    m = _regime_measures(binary_only(dt), [*keys, "sentiment_binary"], median_method, days)
     long_form = _measures_long(m, keys, SUMMARY_MEASURES)
     wide = _fear_greed_wide(long_form, [*keys, "measure"], "v", "value")
     dim = dt.sparkSession.createDataFrame(list(zip(SUMMARY_MEASURES, range(len(SUMMARY_MEASURES)))),

@@ -68,15 +68,21 @@ def filtered_overview_kpis(daily_market: DataFrame, view_filters: DataFrame) ->
         "median_pnl_fear", "median_pnl_greed", "mean_win_rate").orderBy("filter_id")
 
 
+def selected_day_sums(daily_trader: DataFrame, view_filters: DataFrame) -> DataFrame:
+    """The days of each selection, with the sums of their account-days: enough for every count and mean."""
+    return select_rows(reports.day_sums(daily_trader), view_filters)
+
+
 def filtered_regime_performance(daily_trader: DataFrame, view_filters: DataFrame) -> DataFrame:
-    sel = select_rows(daily_trader, view_filters)
-    return reports.regime_performance(sel, digits=3, keys=("filter_id",)).orderBy(
-        "filter_id", "sentiment_binary")
+    """Fear versus Greed performance per selection; only the medians go through the account-days."""
+    return reports.regime_performance(
+        select_rows(daily_trader, view_filters), digits=3, keys=("filter_id",),
+        days=selected_day_sums(daily_trader, view_filters)).orderBy("filter_id", "sentiment_binary")
 
 
 def filtered_regime_behavior(daily_trader: DataFrame, view_filters: DataFrame) -> DataFrame:
-    sel = select_rows(daily_trader, view_filters)
-    return reports.regime_behavior(sel, digits=2, keys=("filter_id",)).orderBy(
+    """Fear versus Greed behaviour per selection, from one row per day."""
+    return reports.behavior_of_days(selected_day_sums(daily_trader, view_filters), digits=2, keys=("filter_id",)).orderBy(
         "filter_id", "sentiment_binary")
 
 
@@ -88,7 +94,8 @@ def filtered_regime_contrast(daily_trader: DataFrame, view_filters: DataFrame) -
     the days they picked. Selections keeping no Fear or Greed account-day
     give no rows.
     """
-    return reports.regime_contrast(select_rows(daily_trader, view_filters), keys=("filter_id",))
+    return reports.regime_contrast(select_rows(daily_trader, view_filters), keys=("filter_id",),
+                                   days=selected_day_sums(daily_trader, view_filters))
 
 
 def filtered_sentiment_day_counts(daily_market: DataFrame, view_filters: DataFrame) -> DataFrame:
@@ -166,7 +173,7 @@ def filtered_segment_pnl_pivot(daily_trader: DataFrame, view_filters: DataFrame)
 
 def _shown(market_view: DataFrame, daily_trader: DataFrame, view_filters: DataFrame) -> DataFrame:
     """Leave out selections that keep no Fear or Greed account-day: the dashboard shows them as empty."""
-    kept = reports.binary_only(select_rows(daily_trader, view_filters)).select("filter_id").distinct()
+    kept = reports.binary_only(selected_day_sums(daily_trader, view_filters)).select("filter_id").distinct()
     return market_view.join(kept, "filter_id", "left_semi").orderBy("filter_id", "class_rank")
 
 

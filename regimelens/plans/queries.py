@@ -16,7 +16,7 @@ from regimelens.plans.runs import input_root
 from regimelens.sources.store import RunWriter
 
 
-def _stored(spark: SparkSession, base_dir: str, name: str, table: DataFrame, order: list | None = None) -> DataFrame:
+def stored(spark: SparkSession, base_dir: str, name: str, table: DataFrame, order: list | None = None) -> DataFrame:
     """Write a table as a run of its own and return it as stored; reports with an order keep it."""
     w = RunWriter(spark, input_root(spark, name, base_dir))
     path = w.write_report(table, name, order) if order else w.write(table, name)
@@ -26,38 +26,47 @@ def _stored(spark: SparkSession, base_dir: str, name: str, table: DataFrame, ord
 
 def ingest_sentiment_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned daily index: one reading per day with class and regime labels."""
-    return _stored(spark, base_dir, "ingest_sentiment_index", Tables(spark, base_dir).sentiment)
+    return stored(spark, base_dir, "ingest_sentiment_index", Tables(spark, base_dir).sentiment)
+
+
+def _ingested(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Write the typed fills and the quarantined ones beside each other in one run; returns one of them."""
+    t = Tables(spark, base_dir)
+    w = RunWriter(spark, input_root(spark, "ingest_fills", base_dir))
+    paths = {n: w.write(table, n) for n, table in {"fills": t.fills, "fill_quarantine": t.quarantine}.items()}
+    w.commit()
+    return spark.read.parquet(paths[name])
 
 
 def ingest_fills(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed fills with trade day and flags; repeats kept, unparseable times left out."""
-    return _stored(spark, base_dir, "ingest_fills", Tables(spark, base_dir).fills)
+    return _ingested(spark, base_dir, "fills")
 
 
 def fill_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fills whose India local time cannot be parsed."""
-    return _stored(spark, base_dir, "fill_quarantine", Tables(spark, base_dir).quarantine)
+    return _ingested(spark, base_dir, "fill_quarantine")
 
 
 def build_daily_trader(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stored(spark, base_dir, "build_daily_trader", Tables(spark, base_dir).daily_trader)
+    return stored(spark, base_dir, "build_daily_trader", Tables(spark, base_dir).daily_trader)
 
 
 def build_daily_market(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stored(spark, base_dir, "build_daily_market", Tables(spark, base_dir).daily_market)
+    return stored(spark, base_dir, "build_daily_market", Tables(spark, base_dir).daily_market)
 
 
 def build_trader_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stored(spark, base_dir, "build_trader_profile", Tables(spark, base_dir).profile)
+    return stored(spark, base_dir, "build_trader_profile", Tables(spark, base_dir).profile)
 
 
 def summary_binary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stored(spark, base_dir, "summary_binary", reports.summary_binary(Tables(spark, base_dir).daily_base),
+    return stored(spark, base_dir, "summary_binary", reports.summary_binary(Tables(spark, base_dir).daily_base),
                    ["sentiment_binary"])
 
 
 def summary_5class(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stored(spark, base_dir, "summary_5class", reports.summary_5class(Tables(spark, base_dir).daily_market),
+    return stored(spark, base_dir, "summary_5class", reports.summary_5class(Tables(spark, base_dir).daily_market),
                    [class_rank("sentiment_5")])
 
 

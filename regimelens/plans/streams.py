@@ -25,8 +25,14 @@ from regimelens.streaming.day_tables import DayTables
 
 
 def source_root(spark: SparkSession, job: str, base_dir: str) -> str:
-    """Folder for one job over one source, whatever files the source holds by now."""
-    return f"{output_root(spark)}/{job}/{hashlib.sha1(base_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    """Folder for one job over one source of fills, whatever files the source holds by now.
+
+    A fill table that is a single file cannot grow. Replaced by another, it is a new source.
+    """
+    table = Tables(spark, base_dir).path("fills")
+    files = spark.read.format("binaryFile").load(table).select("path", "modificationTime").limit(2).collect()
+    state = files[0] if len(files) == 1 and files[0].path.endswith(table.split(":")[-1]) else ""
+    return f"{output_root(spark)}/{job}/{hashlib.sha1(f'{table} {state}'.encode()).hexdigest()[:12]}"
 
 
 def streaming_ingest_fills(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,16 +29,17 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-#: Columns of the exports that no analysis needs; where absent, they are NULL.
-OPTIONAL = frozenset(["size_tokens", "start_position", "transaction_hash", "order_id", "crossed", "trade_id",
-                      "timestamp"])
+#: Columns of the fill export that no analysis needs; where absent, they are NULL.
+OPTIONAL_FILL_COLUMNS = frozenset(["size_tokens", "start_position", "transaction_hash", "order_id", "crossed",
+                                   "trade_id", "timestamp"])
 
 
 def _conform(df: DataFrame, schema: StructType, renames: dict | None = None) -> DataFrame:
     """Select the schema's columns by name, renamed and cast; a missing column that is needed is an error."""
     renames = renames or {}
     present = {renames.get(c, c): c for c in df.columns}
-    missing = [f.name for f in schema.fields if f.name not in present and f.name not in OPTIONAL]
+    optional = OPTIONAL_FILL_COLUMNS if schema == schemas.FILLS_RAW else ()
+    missing = [f.name for f in schema.fields if f.name not in present and f.name not in optional]
     if missing:
         raise ValueError(f"Missing columns: {', '.join(missing)}; found {', '.join(df.columns)}")
     return df.select(*[

@@ -21,7 +21,8 @@ def spark():
 
     session = build_session(
         "local[8]", app_name="regimelens-tests", shuffle_partitions=8,
-        extra={"spark.ui.showConsoleProgress": "false"})
+        extra={"spark.ui.showConsoleProgress": "false",
+               "regimelens.output.dir": tempfile.mkdtemp(prefix="regimelens-tables-")})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="regimelens-tests-"))
     session.sparkContext.setLogLevel("ERROR")
