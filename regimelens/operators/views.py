@@ -132,13 +132,17 @@ def filtered_archetype_pnl_pivot(daily_archetypes: DataFrame, view_filters: Data
     return archetype_pnl_pivot(sel, keys=("filter_id",))
 
 
-def filtered_trader_history(history: DataFrame, account_archetypes: DataFrame,
+def filtered_trader_history(daily_trader: DataFrame, account_archetypes: DataFrame,
                             view_filters: DataFrame) -> DataFrame:
-    """The full history of each selection's account, when its archetype passes the list."""
+    """The full history of each selection's account, when its archetype passes the list.
+
+    Running sums are made for the selected accounts only.
+    """
     picks = view_filters.where(F.col("account").isNotNull()).select("filter_id", "account",
                                                                     "archetypes")
     kept = (picks.join(account_archetypes, "account", "inner").where(archetype_kept())
             .select("filter_id", "account"))
+    history = series.trader_history(daily_trader.join(kept.select("account").distinct(), "account", "left_semi"))
     return (kept.join(history, "account", "inner")
             .select("filter_id", "account", "date", "daily_pnl", "pnl_clipped", "is_gain", "cum_pnl")
             .orderBy("filter_id", "date"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from regimelens import schemas
 from regimelens.functions.columns import class_rank
 from regimelens.operators import (archetypes, clean, clustering, daily, guidance, model, profiles,
-                                  profiling, reports, series, views)
+                                  profiling, reports, views)
 from regimelens.plans.inputs import Tables
 from regimelens.session import cut_lineage, output_root
 from regimelens.sources.store import RunWriter, fingerprint, latest_run, read_stored
@@ -163,8 +163,7 @@ def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     w.write(views.filtered_regime_drawdown(dm, filters), "regime_drawdown")
     w.write(views.filtered_archetype_counts(acc_arch, filters), "archetype_counts")
     w.write(views.filtered_archetype_pnl_pivot(daily_arch, filters), "archetype_pnl_pivot")
-    w.write(views.filtered_trader_history(series.trader_history(dt), acc_arch, filters),
-            "trader_history")
+    w.write(views.filtered_trader_history(dt, acc_arch, filters), "trader_history")
     w.write(views.filtered_summary_5class(dm, filters), "summary_5class")
     w.write(views.filtered_market_timeline(dm, filters), "market_timeline")
     w.write(views.filtered_pnl_distribution(dt, filters), "pnl_distribution")
