@@ -87,6 +87,32 @@ def test_copies_go_with_their_last_sentences(spark):
     assert found == texts | {2: "", 3: f"{around[0]} {around[1]}", 5: ""}
 
 
+def test_repeats_equal_a_loop_over_all_runs(spark, monkeypatch):
+    rng = random.Random(14)
+    pool = [sentence(rng, rng.randint(2, 14)) for _ in range(25)]
+    rows = [(rng.randint(1, 60), " ".join(rng.choice(pool) for _ in range(rng.randint(0, 12)))) for _ in range(120)]
+    rows += rows[:3] + [(61, pool[0]), (62, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    places = [tuple(r) for r in passages.runs(docs).distinct().collect()]
+    first = {}
+    for h, *place in places:
+        first[h] = min(first.get(h, place), place)
+    expected = {tuple(place) for h, *place in places if place != first[h]}
+    for often in (1, 5, 10 ** 6):
+        monkeypatch.setattr(passages, "OFTEN", often)
+        assert {tuple(r) for r in passages.repeated_runs(docs).collect()} == expected
+
+
+def test_texts_under_one_id_are_kept_apart(spark):
+    rng = random.Random(15)
+    shared, own = (" ".join(sentence(rng) for _ in range(6)) for _ in range(2))
+    alone = " ".join(sentence(rng) for _ in range(6))
+    docs = spark.createDataFrame([(1, shared), (2, shared), (2, own), (3, own), (3, own), (4, alone), (4, alone)],
+                                 "doc_id long, text string")
+    found = sorted((r.doc_id, r.text) for r in passages.without_repeats(docs).collect())
+    assert found == sorted([(1, shared), (2, ""), (2, own), (3, ""), (3, ""), (4, alone), (4, alone)])
+
+
 def test_page_layout(spark):
     page = """<html><head><title>no</title></head><body><h1>Top &amp; more</h1><p>one<p>two <b>bo</b>ld<br>next
       <ul><li>a<li>b<ol><li>x<li>y</ol><li>c</ul><table><tr><th>Name<th>Qty<tr><td>apple pie<td>3</table>after
