@@ -30,7 +30,7 @@ def max_score(query: np.ndarray, postings: np.ndarray, ids: np.ndarray, own: int
     query, low, high, rows = query[order], low[order], high[order], order
     # What the terms before each one can give at most, all in all.
     reach = np.append(0, np.cumsum(high))
-    best_scores, best_ids, least = np.zeros(0), np.zeros(0, np.int64), -np.inf
+    best_scores, best_ids, least = np.zeros(0, query.dtype), np.zeros(0, np.int64), -np.inf
     for start in range(0, len(ids), STRIDE):
         part = slice(start, start + STRIDE)
         # Non-essential: even with the lowest possible rest, they alone cannot reach the k-th best.
@@ -52,7 +52,7 @@ def max_score(query: np.ndarray, postings: np.ndarray, ids: np.ndarray, own: int
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    out = np.zeros((len(vectors), width))
+    out = np.zeros((len(vectors), width), np.int64)
     for row, vector in zip(out, vectors, strict=True):
         row[:len(vector)] = vector
     return out
@@ -84,7 +84,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024
         if len(shard) and len(queries):
             width = max(shard["vector"].map(len).max(), queries["vector"].map(len).max())
             postings, ids = np.ascontiguousarray(_matrix(shard["vector"], width).T), shard["id"].to_numpy()
-            for own, query in zip(queries["id"], _matrix(queries["vector"], width), strict=True):
+            asked = _matrix(queries["vector"], width)
+            # Doubles are faster, and exact as long as no sum of products can pass 2 ** 53.
+            if 2.0 * width * np.abs(postings).max(initial=0) * np.abs(asked).max(initial=0) < 2.0 ** 53:
+                postings, asked = postings.astype(np.float64), asked.astype(np.float64)
+            for own, query in zip(queries["id"], asked, strict=True):
                 out += [(own, i, s) for s, i in max_score(query, postings, ids, own, k)]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 
@@ -157,3 +158,14 @@ def test_search_matches_all_products(spark, monkeypatch):
         best = [i for i in np.lexsort((np.arange(900), -scores)) if i != q][:7]
         expected |= {(q, n): (i, scores[i]) for n, i in enumerate(best, 1)}
     assert found == expected
+
+
+def test_scores_of_large_components_are_exact(spark):
+    rng = random.Random(18)
+    data = {i: [rng.uniform(-1e6, 1e6) for _ in range(9)] for i in range(80)}
+    vectors = spark.createDataFrame([*data.items()], "vec_id long, embedding array<double>")
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in data.items()}
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in topk.nearest(vectors, vectors.vec_id % 40 == 0).collect()}
+    for q in (0, 40):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)
+        assert [found[q, n] for n in range(1, 11)] == [(i, -s) for s, i in scores[:10]]
