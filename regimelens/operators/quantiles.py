@@ -6,10 +6,12 @@ buffer does not fit. The ``select`` method here is exact with bounded memory:
 
 1. per group, ``percentile_approx`` gives a value ``lo`` just below and ``hi`` just
    above each target rank (its rank error is at most n / accuracy);
-2. a second aggregate counts the values below ``lo``, the values equal to ``lo``
-   and ``hi``, and collects only the values strictly between them, a band of
-   roughly 6n / accuracy values;
-3. the target order statistics are read from that band (or the single values
+2. where so many values may lie between them that gathering them would grow with the
+   table, further passes over the rows move ``lo`` and ``hi`` closer together, each to
+   about a 250th of the values;
+3. a last aggregate counts the values below ``lo``, the values equal to ``lo`` and
+   ``hi``, and collects only the values strictly between them;
+4. the target order statistics are read from that band (or the single values
    just outside it, which covers rank rounding in small groups).
 
 The result interpolates like pandas and DuckDB: position q·(n-1) in ascending order.
@@ -22,7 +24,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regimelens.session import cut_lineage
+
 DEFAULT_ACCURACY = 10000
+#: About this many values per group and probability are gathered at most.
+GATHERED = 100_000
+#: A narrowing pass cuts the values between two bounds into this many parts and keeps about four.
+_PARTS = 1000
+#: Bounds of this many groups at most are broadcast to the rows.
+_BROADCAST_GROUPS = 100_000
 
 
 def _interpolate(position: Column, v_low: Column, v_high: Column) -> Column:
@@ -30,18 +40,87 @@ def _interpolate(position: Column, v_low: Column, v_high: Column) -> Column:
     return F.when(frac == 0, v_low).otherwise(v_low + (v_high - v_low) * frac)
 
 
+def _with_bounds(df: DataFrame, bounds: DataFrame, keys: list[str], value: str, groups: int) -> DataFrame:
+    """The rows' keys and values beside their group's bounds; a NULL key is a group of its own."""
+    renamed = bounds.select(*[F.col(k).alias(f"_k{j}") for j, k in enumerate(keys)],
+                            *[c for c in bounds.columns if c not in keys])
+    cond = F.lit(True)
+    for j, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k{j}"))
+    return df.select(*keys, value).join(F.broadcast(renamed) if groups <= _BROADCAST_GROUPS else renamed, cond)
+
+
+def _target_ranks(q: float) -> tuple[Column, Column, Column]:
+    """Position of a quantile among a group's ``n`` ascending values, and the ranks on both sides of it."""
+    position = (F.col("n") - 1).cast("double") * F.lit(q)
+    low = F.floor(position).cast("long")
+    return position, low, F.when(position > low, F.least(low + 1, F.col("n") - 1)).otherwise(low)
+
+
+def _narrowed(df: DataFrame, bounds: DataFrame, keys: list[str], value: str, probs: list[float],
+              groups: int) -> DataFrame:
+    """Closer bounds around the same ranks, from one more pass over the rows."""
+    x = F.col(value)
+    edges = [i / _PARTS for i in range(_PARTS + 1)]
+    aggs = [F.first("n").alias("n")]
+    for i in range(len(probs)):
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        inside = (x >= lo) & (x <= hi)
+        aggs += [F.first(lo).alias(f"_lo{i}"), F.first(hi).alias(f"_hi{i}"),
+                 F.count(F.when(x < lo, 1)).alias(f"_below{i}"), F.count(F.when(inside, 1)).alias(f"_inside{i}"),
+                 F.percentile_approx(F.when(inside, x), edges, 10 * _PARTS).alias(f"_edges{i}")]
+    counted = _with_bounds(df, bounds, keys, value, groups).groupBy(*keys).agg(*aggs)
+    cols = [*keys, "n"]
+    for i, q in enumerate(probs):
+        _, low, high = _target_ranks(q)
+
+        def part(rank: Column, i: int = i) -> Column:
+            return (rank - F.col(f"_below{i}")) * F.lit(float(_PARTS)) / F.nullif(F.col(f"_inside{i}"), F.lit(0))
+
+        first, last = F.floor(part(low)) - 1, F.ceil(part(high + 1)) + 1
+        at = F.col(f"_edges{i}")
+        cols += [F.when(first > 0, F.get(at, first.cast("int"))).otherwise(F.col(f"_lo{i}")).alias(f"_lo{i}"),
+                 F.when(last < _PARTS, F.get(at, last.cast("int"))).otherwise(F.col(f"_hi{i}")).alias(f"_hi{i}")]
+    return counted.select(*cols)
+
+
+def rank_bounds(df: DataFrame, keys: list[str], value: str, probs: list[float], accuracy: int = DEFAULT_ACCURACY,
+                gathered: int = GATHERED) -> tuple[DataFrame, int]:
+    """Per group: ``n`` and, for each probability i, values ``_lo{i}`` and ``_hi{i}`` around its ranks.
+
+    About ``gathered`` values of a group at most lie strictly between them, however
+    large the group is. Also returns the number of groups.
+    """
+    eps = 3.0 / accuracy
+    around = [p for q in probs for p in (max(q - eps, 0.0), min(q + eps, 1.0))]
+    stats = df.groupBy(*keys).agg(
+        F.count(value).alias("n"), F.min(value).alias("_min"), F.max(value).alias("_max"),
+        F.percentile_approx(F.col(value), around, accuracy).alias("_b"))
+    cols = [*keys, "n"]
+    for i in range(len(probs)):
+        cols += [(F.col("_min") if around[2 * i] == 0.0 else F.col("_b")[2 * i]).alias(f"_lo{i}"),
+                 (F.col("_max") if around[2 * i + 1] == 1.0 else F.col("_b")[2 * i + 1]).alias(f"_hi{i}")]
+    bounds = cut_lineage(stats.select(*cols))
+    groups, largest = bounds.agg(F.count("*"), F.max("n")).first()
+    between = (largest or 0) * 8 / accuracy
+    while between > gathered:
+        bounds = cut_lineage(_narrowed(df, bounds, keys, value, probs, groups))
+        between *= 5 / _PARTS
+    return bounds, groups
+
+
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
                     method: str = "select", accuracy: int = DEFAULT_ACCURACY,
-                    few_groups: bool = True) -> DataFrame:
+                    gathered: int = GATHERED) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-NULL values) and one column per named probability.
 
     ``method="buffer"`` uses Spark's exact ``percentile`` (one buffer per group), which
     is fine for groups known to be small; ``"select"`` is exact with bounded memory.
     Quantiles of a group without values are NULL.
 
-    With ``few_groups`` (group keys drawn from label sets, as in every report) the
-    per-group bounds are broadcast to the rows, so rows are never shuffled by a
-    possibly hot group key; the band aggregate then combines map-side.
+    The groups are counted first. The bounds of up to 100,000 groups are broadcast to
+    the rows, so rows are never shuffled by a possibly hot group key; the band aggregate
+    then combines map-side.
     """
     names = list(probs)
     if method == "buffer":
@@ -52,30 +131,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     if method != "select":
         raise ValueError(f"unknown quantile method {method!r}")
 
-    eps = 3.0 / accuracy
-    bound_probs: list[float] = []
-    for n in names:
-        q = float(probs[n])
-        bound_probs += [max(q - eps, 0.0), min(q + eps, 1.0)]
-    stats = df.groupBy(*keys).agg(
-        F.count(value).alias("n"),
-        F.min(value).alias("_min"), F.max(value).alias("_max"),
-        F.percentile_approx(F.col(value), bound_probs, accuracy).alias("_b"))
-    cols = [*keys, "n"]
-    for i, n in enumerate(names):
-        lo = F.col("_min") if bound_probs[2 * i] == 0.0 else F.col("_b")[2 * i]
-        hi = F.col("_max") if bound_probs[2 * i + 1] == 1.0 else F.col("_b")[2 * i + 1]
-        cols += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
-    stats = stats.select(*cols)
-
-    # NULL-safe key match: groupBy keeps a NULL key as its own group.
-    renamed = stats.select(*[F.col(k).alias(f"_k{j}") for j, k in enumerate(keys)],
-                           *[c for c in stats.columns if c not in keys])
-    cond = F.lit(True)
-    for j, k in enumerate(keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_k{j}"))
-    joined = df.select(*keys, value).join(F.broadcast(renamed) if few_groups else renamed,
-                                          cond, "inner")
+    bounds, groups = rank_bounds(df, keys, value, [float(probs[n]) for n in names], accuracy, gathered)
+    joined = _with_bounds(df, bounds, keys, value, groups)
     x = F.col(value)
     aggs = [F.first("n").alias("n")]
     for i, _ in enumerate(names):
@@ -93,10 +150,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
 
     out = [*keys, "n"]
     for i, n in enumerate(names):
-        q = float(probs[n])
-        position = (F.col("n") - 1).cast("double") * F.lit(q)
-        k0 = F.floor(position).cast("long")
-        k1 = F.when(position > k0, F.least(k0 + 1, F.col("n") - 1)).otherwise(k0)
+        position, k0, k1 = _target_ranks(float(probs[n]))
         below, eqlo = F.col(f"_below{i}"), F.col(f"_eqlo{i}")
         band = F.col(f"_band{i}")
         band_size = eqlo + F.size(band) + F.col(f"_eqhi{i}")

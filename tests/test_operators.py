@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from regimelens.operators import clustering, model
-from regimelens.operators.quantiles import exact_quantiles
+from regimelens.operators.quantiles import exact_quantiles, rank_bounds
 from regimelens.operators.ranking import hash_rank, running_sum_before
 
 
@@ -52,6 +52,26 @@ def test_exact_quantiles_match_sorting(spark):
                     assert got[g][name] == pytest.approx(want, rel=1e-12, abs=1e-9), (g, name)
 
 
+def test_gathered_band_stops_growing_with_the_rows(spark):
+    for n in (20_000, 400_000):
+        df = spark.range(n, numPartitions=4).select(
+            F.when(F.col("id") % 3 == 0, "b").otherwise("a").alias("g"),
+            F.when(F.col("id") % 5 == 0, 7.0).otherwise((F.col("id") * 7919 % n) / 3.0).alias("v"))
+        df = df.unionByName(spark.createDataFrame([("empty", None)], df.schema))
+        bounds, groups = rank_bounds(df, ["g"], "v", [0.5, 0.99], gathered=40)
+        assert groups == 3
+        between = df.join(bounds, "g").where("v is not null").groupBy("g").agg(
+            *[F.count_if((F.col("v") > F.col(f"_lo{i}")) & (F.col("v") < F.col(f"_hi{i}"))).alias(f"c{i}")
+              for i in (0, 1)]).collect()
+        assert len(between) == 2 and all(max(r["c0"], r["c1"]) <= 40 for r in between)
+        values = df.toPandas()
+        for r in exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p99": 0.99}, gathered=40).collect():
+            v = values.loc[values["g"] == r["g"], "v"].dropna()
+            assert r["n"] == len(v)
+            if len(v):
+                assert np.allclose([r["p50"], r["p99"]], np.quantile(v, [0.5, 0.99]), rtol=1e-12)
+
+
 def test_running_sum_before_counts_strictly_smaller(spark):
     rng = random.Random(3)
     rows = [(float(rng.randint(0, 40)), rng.randint(0, 5)) for _ in range(700)]
