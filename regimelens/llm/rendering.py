@@ -9,7 +9,7 @@ Scripts, styles, the head and hidden elements are not.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -38,12 +38,20 @@ _CLOSES = {
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 } | {tag: ({"p"}, {"table", "td", "th", "button"}) for tag in _BLOCK - {"li", "dt", "dd", "tr", "html", "body"}}
+_CELLS = frozenset("td th caption".split())
+_TABLE_PARTS = frozenset("thead tbody tfoot tr".split()) | _CELLS
+#: An end tag closes nothing beyond the nearest open element of these; most tags have the last set.
+_HOLDS = {"table": frozenset(), "li": frozenset(("ul", "ol", "table")) | _CELLS} | dict.fromkeys(
+    _TABLE_PARTS, frozenset(("table",)))
+_HELD = frozenset(("table",)) | _CELLS
 _ATTRIBUTE = re.compile(r"""([^\s=/"'][^\s=/]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']\S*))?""")
 _MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 _UNSHOWN = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 #: A slash at the end that belongs to no unquoted value.
 _SELF_CLOSED = re.compile(r"""(?<!\S)/$|["']/$|^[^=]*/$|["'\s][^\s="']+/$""")
-_SPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.IGNORECASE)
+_SPAN = re.compile(r"""(?<![\w-])(col|row)span\s*=\s*["']?\s*(\d+)""", re.IGNORECASE)
+#: The widest and the deepest cell that HTML knows.
+_MOST_COLUMNS, _MOST_ROWS = 1000, 65534
 #: A column is padded to this width at most; longer cells push the rest of their line.
 _WIDEST = 40
 
@@ -56,9 +64,41 @@ def _hides(attributes: str) -> bool:
                for name, value in _ATTRIBUTE.findall(attributes))
 
 
+def _spans(attributes: str) -> tuple[int, int]:
+    """How many columns and rows a cell covers; a row span of 0 reaches the end of the table."""
+    found = {side.lower(): int(size[:9]) for side, size in reversed(_SPAN.findall(attributes))}
+    return min(found.get("col", 1) or 1, _MOST_COLUMNS), min(found.get("row", 1) or _MOST_ROWS, _MOST_ROWS)
+
+
+class _Open:
+    """The open elements, with the places of each tag among them."""
+
+    def __init__(self):
+        self.tags: list[str] = []
+        self.places: dict[str, list[int]] = {}
+
+    def __len__(self) -> int:
+        return len(self.tags)
+
+    def push(self, tag: str) -> None:
+        self.places.setdefault(tag, []).append(len(self.tags))
+        self.tags.append(tag)
+
+    def nearest(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of these tags, or -1."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
+
+    def closed(self, place: int) -> Iterator[tuple[str, str, str]]:
+        """Close every element from the innermost one out to this place."""
+        while len(self.tags) > place:
+            tag = self.tags.pop()
+            self.places[tag].pop()
+            yield "close", tag, ""
+
+
 def events(html: str) -> Iterator[tuple[str, str, str]]:
     """The page's tree as ("open", tag, attributes), ("close", tag, "") and ("text", text, "") in order."""
-    stack: list[str] = []
+    stack = _Open()
     foreign = at = 0  # foreign: the size of the stack at the outermost open drawing or formula
     while at < len(html):
         if len(stack) < foreign:
@@ -70,19 +110,14 @@ def events(html: str) -> Iterator[tuple[str, str, str]]:
             if m[0][:2] not in ("<!", "<?"):
                 yield "text", m[0], ""
         elif m[1]:
-            if tag in stack:
-                while (top := stack.pop()) != tag:
-                    yield "close", top, ""
-                yield "close", tag, ""
+            place = stack.nearest((tag,))
+            if place >= 0 and place >= stack.nearest(_HOLDS.get(tag, _HELD)):
+                yield from stack.closed(place)
         else:
             ended, walls = _CLOSES.get(tag, ((), ()))
-            for i in range(len(stack) - 1, max(-1, len(stack) - 64), -1):
-                if stack[i] in ended:
-                    while len(stack) > i:
-                        yield "close", stack.pop(), ""
-                    break
-                if stack[i] in walls:
-                    break
+            place = stack.nearest(ended)
+            if place >= 0 and place > stack.nearest(walls):
+                yield from stack.closed(place)
             yield "open", tag, m[3]
             if tag in _VOID or (foreign or tag in _FOREIGN) and _SELF_CLOSED.search(m[3]):
                 yield "close", tag, ""
@@ -90,17 +125,16 @@ def events(html: str) -> Iterator[tuple[str, str, str]]:
                 end = re.compile("</textarea", re.IGNORECASE).search(html, at)
                 start, at = at, end.start() if end else len(html)
                 yield "text", html[start:at], ""
-                stack.append(tag)
+                stack.push(tag)
             elif tag in _RAW:
                 end = re.compile(f"</{tag}", re.IGNORECASE).search(html, at)
                 at = end.start() if end else len(html)
-                stack.append(tag)
+                stack.push(tag)
             else:
-                stack.append(tag)
+                stack.push(tag)
                 if tag in _FOREIGN:
                     foreign = foreign or len(stack)
-    while stack:
-        yield "close", stack.pop(), ""
+    yield from stack.closed(0)
 
 
 class _Lines:
@@ -130,28 +164,48 @@ class _Lines:
         return "".join(self.parts).strip("\n")
 
 
-def _table(rows: list[list[str]]) -> str:
-    """Rows of cells with their columns aligned; a cell may have several lines."""
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], *(min(_WIDEST, len(line)) for line in cell.split("\n")))
-    lines = []
-    for row in rows:
-        cells = [cell.split("\n") for cell in row]
-        for i in range(max(map(len, cells), default=0)):
-            line = (c[i] if i < len(c) else "" for c in cells)
-            lines.append("  ".join(t.ljust(w) for t, w in zip(line, widths, strict=False)).rstrip())
-    return "\n".join(line for line in lines if line)
+def _table(rows: list[list[tuple[str, int, int]]]) -> str:
+    """Rows of cells, each with the columns and rows it covers, as text with aligned columns.
+
+    A cell may have several lines. Columns without any text take no room.
+    """
+    taken: dict[int, int] = {}  # columns covered from above, and the first row where they are free again
+    widths: dict[int, int] = {}
+    placed: list[list[tuple[int, list[str]]]] = []
+    for at, row in enumerate(rows):
+        column = 0
+        placed.append([])
+        for text, columns, deep in row:
+            while taken.get(column, 0) > at:
+                column += 1
+            if text:
+                lines = text.split("\n")
+                placed[-1].append((column, lines))
+                widths[column] = max(widths.get(column, 0), *(min(_WIDEST, len(line)) for line in lines))
+            if deep > 1:
+                taken.update(dict.fromkeys(range(column, column + columns), at + deep))
+            column += columns
+    start, begins = 0, {}
+    for column in sorted(widths):
+        begins[column] = start
+        start += widths[column] + 2
+    out = []
+    for cells in placed:
+        for i in range(max((len(lines) for _, lines in cells), default=0)):
+            line = ""
+            for column, lines in cells:
+                if i < len(lines) and lines[i]:
+                    line = (line and line + "  ").ljust(begins[column]) + lines[i]
+            out.append(line.rstrip())
+    return "\n".join(line for line in out if line)
 
 
 def rendered(html: str) -> str:
     """All visible text of a page."""
     out, hidden, pre, foreign = [_Lines()], 0, 0, 0
-    tables: list[list[list[str]]] = []
+    tables: list[list[list[tuple[str, int, int]]]] = []
     lists: list[int] = []  # the next number of each open list, 0 for one without numbers
-    cells: list[int] = []  # how many columns each open cell spans
+    cells: list[tuple[int, int]] = []  # how many columns and rows each open cell covers
     covers: list[str] = []  # open elements from a hidden one on
     for kind, tag, rest in events(html):
         if kind == "text":
@@ -171,12 +225,11 @@ def rendered(html: str) -> str:
             lines.breaks += 1
         elif tag in ("td", "th") and tables:
             if opens:
-                span = _SPAN.search(rest)
-                cells.append(int(span[1]) if span else 1)
+                cells.append(_spans(rest))
                 out.append(_Lines())
             elif cells and len(out) > 1:
                 tables[-1] = tables[-1] or [[]]
-                tables[-1][-1] += [out.pop().done(), *[""] * (min(cells.pop(), 100) - 1)]
+                tables[-1][-1].append((out.pop().done(), *cells.pop()))
             continue
         elif tag == "tr" and tables:
             if opens:

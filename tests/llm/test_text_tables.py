@@ -140,6 +140,23 @@ def test_drawings_formulas_and_fields_are_shown():
         assert rendering.rendered(page) == expected, page
 
 
+def test_cells_stay_in_their_columns():
+    for page, expected in {
+        "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f</table>": "a  b  c\n   d  e\nf",
+        "<table><tr><td>a</div></li></b><td>b</p></section><td>c<tr><td>dd<td>e</table>z": "a   b  c\ndd  e\n\nz",
+        "<div><table><tr><td>a</div><td>b</table>c</div>d": "a  b\n\nc\nd",
+        "<table><tr><td>" + "<b>" * 90 + "w<td>" + "<i>" * 90 + "x<tr><td>y<td>z</table>": "w  x\ny  z",
+        "<table><tr><td colspan=400>a<td>b<tr><td>c<td>d</table>": "a     b\nc  d",
+        "<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>": "a  b\n   c\n   d",
+        "<table><tr><td>" + "n" * 50 + "<td>b<td>c<tr><td>d<td>e<td>f</table>":
+            "n" * 50 + "  b  c\nd" + " " * 41 + "e  f",
+        "<table><tr><td>a<td><table><tr><td rowspan=2>p<td>q<tr><td>r</table><td>c</table>": "a  p  q  c\n      r",
+    }.items():
+        assert rendering.rendered(page) == expected, page
+    steps = "".join(f"<tr><td rowspan=99999999999 colspan=99999999999>{i}" for i in range(40))
+    assert len(rendering.rendered(f"<table>{steps}</table>").split("\n")) == 40
+
+
 def test_search_matches_all_products(spark, monkeypatch):
     for name, value in (("SHARD", 200), ("BLOCK", 8), ("STRIDE", 32)):
         monkeypatch.setattr(topk, name, value)
