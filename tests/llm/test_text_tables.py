@@ -10,6 +10,7 @@ import numpy as np
 import sentencepiece
 
 from regimelens.llm import decontaminate, passages, pieces, rendering, topk
+from regimelens.llm.wordtable import Words
 
 
 def sentence(rng, n=9):
@@ -104,6 +105,33 @@ def test_repeats_equal_a_loop_over_all_runs(spark, monkeypatch):
         assert {tuple(r) for r in passages.repeated_runs(docs).collect()} == expected
 
 
+def characters(rng, alphabet, n):
+    return "".join(chr(rng.choice(alphabet)) for _ in range(n))
+
+
+def test_passages_and_questions_without_spaces_are_found(spark):
+    rng = random.Random(21)
+    for alphabet, stop in ((range(0x4E00, 0x5400), "。"), (range(0x3042, 0x3090), "？"), (range(0xE01, 0xE2F), " ")):
+        item = characters(rng, alphabet, 36)
+        passage, *around = ("".join(characters(rng, alphabet, 30) + stop for _ in range(8)) for _ in range(4))
+        texts = {1: around[0] + passage, 2: around[1] + passage + around[2], 3: around[0][:60] + item + around[1][:60]}
+        docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+        found = {r.doc_id: r.text for r in passages.without_repeats(docs.where("doc_id < 3")).collect()}
+        assert found == {1: texts[1], 2: around[1] + around[2]}
+        items = spark.createDataFrame([(7, item), (8, characters(rng, alphabet, 36))], "item_id long, text string")
+        assert [(r.doc_id, r.item_id) for r in decontaminate.leaks(docs, items).collect()] == [(3, 7)]
+
+
+def test_words_of_mixed_scripts():
+    texts = ["don\u2019t \u201cstop\u201d \u00abici\u00bb", "dont stop ici", "\u4f7f\u7528Python 3\u4e2a", "\u4e2a", "", "\U0001f600 x", "\u00e9t\u00e9"]
+    words = Words.of(texts)
+    found = [[t.encode()[a:b].decode() for a, b in zip(words.start[i:j], words.end[i:j], strict=True)]
+             for t, i, j in zip(texts, words.bounds[:-1], words.bounds[1:], strict=True)]
+    assert words.hash[:3].tolist() == words.hash[3:6].tolist()
+    assert found[1] == ["dont", "stop", "ici"] and {"Python", "3"} <= set(found[2]) and "".join(found[2]) == texts[2].replace(" ", "")
+    assert found[3:] == [["\u4e2a"], [], ["\U0001f600", "x"], ["\u00e9t\u00e9"]]
+
+
 def test_texts_under_one_id_are_kept_apart(spark):
     rng = random.Random(15)
     shared, own = (" ".join(sentence(rng) for _ in range(6)) for _ in range(2))
