@@ -49,18 +49,25 @@ def _drawn(rows: DataFrame, id_col: str, size: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(id_col), F.lit(every)) == 0)
 
 
+def _window(text: Column, middle: Column, chars: int) -> Column:
+    """The text, or of a longer one the ``chars`` characters around a place in it."""
+    start = F.greatest(F.lit(1), F.least(middle - chars // 2, F.length(text) - chars + 1))
+    return F.when(F.length(text) <= chars, text).otherwise(F.substr(text, start.cast("int"), F.lit(chars)))
+
+
 def training_sample(docs: DataFrame, holding: str, limit: int, id_col: str = "doc_id", text_col: str = "text",
                     max_chars: int = 100_000) -> list[str]:
     """At most ``limit`` texts that match the pattern ``holding``, to fit a model on.
 
     All documents are looked through, so rare matches are found too, and the sample is
-    drawn from those that match. Texts over ``max_chars`` characters stay out of the
-    sample, and only there.
+    drawn from those that match. Of a text over ``max_chars`` characters the sample holds
+    the part around its first match.
     """
     text = F.col(text_col)
-    rows = _drawn(docs.select(id_col, text_col).where((F.length(text) <= max_chars) & text.rlike(holding)),
-                  id_col, limit)
-    return [r[0] for r in rows.orderBy(F.xxhash64(id_col), text_col).limit(limit).select(text_col).collect()]
+    rows = _drawn(docs.select(id_col, text_col).where(text.rlike(holding)), id_col, limit)
+    part = _window(text, F.regexp_instr(text, F.lit(holding)), max_chars)
+    return [r[0] for r in rows.select(F.xxhash64(id_col).alias("order"), part.alias("part"))
+            .orderBy("order", "part").limit(limit).select("part").collect()]
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_label: int, id_col: str = "doc_id",
@@ -68,13 +75,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_labe
     """(text, label) of at most ``per_label`` documents of label 0 and as many of label 1.
 
     The ids are drawn first, so only that bounded list is sent to where the texts are.
-    Unknown labels, documents without text or label, and texts over ``max_chars``
-    characters are left out.
+    Unknown labels and documents without text or label are left out. A text over
+    ``max_chars`` characters is read from a place drawn by its id on, for so many characters.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     drawn = [_drawn(known.where(F.col("label") == value), "id", per_label).orderBy(F.xxhash64("id"), "id")
              .limit(per_label) for value in (0, 1)]
-    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-             .where(F.length("text") <= max_chars))
+    text = F.col(text_col)
+    part = _window(text, F.pmod(F.xxhash64(id_col), F.greatest(F.length(text), F.lit(1))), max_chars)
+    texts = docs.where(text.isNotNull()).select(F.col(id_col).alias("id"), part.alias("text"))
     found = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "id").collect()
     return [(r.text, r.label) for r in sorted(found, key=lambda r: (r.id, r.text))]

@@ -8,6 +8,7 @@ import numpy as np
 
 from regimelens.llm import quality, toxicity
 from regimelens.llm.boosting import BoostedTrees
+from regimelens.llm.texts import labelled_sample, training_sample
 
 SYLLABLES = "an be co du el fi ga ho in ju ka lo mi no or pa qu re so ti".split()
 
@@ -51,6 +52,17 @@ def test_empty_inputs(spark):
     assert [r.toxic for r in toxicity.toxicity(docs, toxicity.fit_model(docs, labels)).collect()] == [0] * 3
 
 
+def test_long_texts_are_sampled_in_part(spark):
+    texts = {1: "ab" * 400 + " key 77 " + "cd" * 400, 2: "short 5", 3: "", 4: None, 5: "xyz" * 300, 6: "9" + "q" * 500}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in texts], "doc_id long, quality int")
+    found = labelled_sample(docs, labels, "quality", 10, max_chars=60)
+    assert sorted(len(t) for t, _ in found) == [0, 7, 60, 60, 60]
+    assert all(any(t in (own or "") and i % 2 == label for i, own in texts.items()) for t, label in found)
+    held = training_sample(docs, "[0-9]", 10, max_chars=60)
+    assert len(held) == 3 and all(any(c.isdigit() for c in t) and len(t) <= 60 for t in held)
+
+
 def test_score_does_not_depend_on_the_batch():
     model = quality.Network()
     texts = ["", "a", "b" * 128, "c d " * 5000, "é" * 127]
