@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regimelens.operators import (approx, archetypes, backtests, bootstrap, clustering, forecast, guidance, model,
+from regimelens.operators import (approx, archetypes, backtests, bootstrap, clustering, effects, forecast, guidance, model,
                                   profiling, reports, series, views)
 from regimelens.functions.columns import class_rank
 from regimelens.plans.inputs import Tables
@@ -360,6 +360,24 @@ def regime_gap_bootstrap(spark: SparkSession, base_dir: str) -> DataFrame:
     return bootstrap.regime_gap_bootstrap(Tables(spark, base_dir).daily_base)
 
 
+def within_account_regime_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the same account's days differ between Fear and Greed, whichever accounts trade when."""
+    return effects.within_account_effect(Tables(spark, base_dir).daily_base)
+
+
+def herding_by_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per coin and day, how far accounts crowd onto one side beyond chance.
+
+    The mean per sentiment class is stored beside it as ``herding_by_class``.
+    """
+    t = Tables(spark, base_dir)
+    w = RunWriter(spark, input_root(spark, "herding_by_sentiment", base_dir))
+    coin_days = spark.read.parquet(w.write(effects.herding(t.fills, t.sentiment), "herding"))
+    w.write_report(effects.herding_by_class(coin_days), "herding_by_class", ["sentiment_5"])
+    w.commit()
+    return coin_days
+
+
 def profit_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecasts of profitable account-days from earlier days, with and without sentiment.
 

@@ -606,6 +606,64 @@ SELECT filter_id, measure, fear_value, greed_value, greed_value - fear_value AS
 FROM wide ORDER BY filter_id, measure
 """
 
+WITHIN_ACCOUNT_REGIME_EFFECT_SQL = _BASE + """
+, measured AS (
+    UNPIVOT (
+        SELECT account, date, CAST(sentiment_binary = 'Greed' AS INT) AS g,
+               CAST(daily_pnl AS DOUBLE) AS daily_pnl, CAST(win_rate AS DOUBLE) AS win_rate,
+               CAST(trade_count AS DOUBLE) AS trade_count, CAST(avg_size_usd AS DOUBLE) AS avg_size_usd,
+               CAST(long_ratio AS DOUBLE) AS long_ratio, CAST(total_size_usd AS DOUBLE) AS total_size_usd
+        FROM dt_base WHERE sentiment_binary IN ('Fear', 'Greed')
+    ) ON daily_pnl, win_rate, trade_count, avg_size_usd, long_ratio, total_size_usd INTO NAME measure VALUE y
+),
+centred AS (
+    SELECT m.*, m.y - a.y AS dy, m.g - a.g AS dg, a.both_regimes
+    FROM measured m JOIN (
+        SELECT measure, account, avg(y) AS y, avg(g) AS g, min(g) < max(g) AS both_regimes
+        FROM measured GROUP BY ALL) a USING (measure, account)
+),
+totals AS (
+    SELECT measure, count(*) AS n_rows, count(DISTINCT account) FILTER (both_regimes) AS n_accounts,
+           avg(y) FILTER (g = 1) - avg(y) FILTER (g = 0) AS pooled_gap,
+           sum(dg * dg) AS gg, CASE WHEN n_accounts > 0 THEN sum(dg * dy) / sum(dg * dg) END AS within_gap
+    FROM centred GROUP BY measure
+),
+days AS (
+    SELECT measure, date, sum(dg * (dy - within_gap * dg)) AS s FROM centred JOIN totals USING (measure) GROUP BY ALL
+),
+names AS (
+    SELECT unnest(['daily_pnl', 'win_rate', 'trade_count', 'avg_size_usd', 'long_ratio', 'total_size_usd']) AS measure
+)
+SELECT measure, coalesce(n_rows, 0) AS n_rows, coalesce(n_accounts, 0) AS n_accounts, pooled_gap, within_gap,
+       CASE WHEN n_accounts > 0 THEN sqrt(e.squares) / gg END AS std_error
+FROM names LEFT JOIN totals USING (measure)
+LEFT JOIN (SELECT measure, sum(s * s) AS squares FROM days GROUP BY measure) e USING (measure)
+"""
+
+HERDING_BY_SENTIMENT_SQL = _BASE + """
+, nets AS (
+    SELECT date, coin, account, sum(CASE side WHEN 'BUY' THEN size_usd WHEN 'SELL' THEN -size_usd END) AS net
+    FROM f_clean WHERE account IS NOT NULL GROUP BY ALL HAVING abs(net) > 0.005
+),
+coins AS (
+    SELECT date, coin, count(*) AS n, count(*) FILTER (net > 0) AS b FROM nets GROUP BY ALL
+),
+chances AS (
+    SELECT date, sum(b) / sum(n) AS p FROM coins GROUP BY date
+),
+compared AS (
+    SELECT c.*, p, abs(b / n - p) AS deviation,
+           CASE WHEN p IN (0, 1) THEN 0 ELSE list_sum([
+               abs(x / n - p) * exp(lgamma(n + 1) - CASE WHEN x > 0 THEN lgamma(x + 1) ELSE 0 END
+                                    - CASE WHEN x < n THEN lgamma(n - x + 1) ELSE 0 END + x * ln(p) + (n - x) * ln(1 - p))
+               for x in range(0, n + 1)]) END AS expected
+    FROM coins c JOIN chances USING (date) WHERE n >= 2
+)
+SELECT date, coin, sentiment_5, n AS n_accounts, b AS n_buyers, deviation, expected,
+       round(deviation - expected, 9) AS herding
+FROM compared JOIN sentiment_c USING (date)
+"""
+
 REFERENCE_SQL = {
     "ingest_sentiment_index": INGEST_SENTIMENT_INDEX_SQL,
     "ingest_fills": INGEST_FILLS_SQL,
@@ -636,6 +694,8 @@ REFERENCE_SQL = {
     "segment_counts": SEGMENT_COUNTS_SQL,
     "dataset_stats": DATASET_STATS_SQL,
     "model_frame": MODEL_FRAME_SQL,
+    "within_account_regime_effect": WITHIN_ACCOUNT_REGIME_EFFECT_SQL,
+    "herding_by_sentiment": HERDING_BY_SENTIMENT_SQL,
     "coin_regime_performance": COIN_REGIME_PERFORMANCE_SQL,
     "segment_pnl_pivot": SEGMENT_PNL_PIVOT_SQL,
     "segment_win_rate_pivot": SEGMENT_WIN_RATE_PIVOT_SQL,
