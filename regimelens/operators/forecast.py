@@ -20,6 +20,8 @@ from regimelens.session import cut_lineage
 
 PREVIOUS = ["trade_count", "avg_size_usd", "long_ratio", "total_size_usd"]
 SENTIMENT = ["sentiment_enc", "fg_score"]
+#: Forests are fitted side by side while their rows together are no more than this, to fit in memory.
+ROWS_AT_ONCE = 2_000_000
 FORECASTS = ("account string, date date, quarter_start date, target int, probability double, "
              "probability_no_sentiment double, prediction int")
 
@@ -37,6 +39,11 @@ def forecast_frame(daily: DataFrame) -> DataFrame:
         *[F.col(f"previous.{c}").alias(c) for c in PREVIOUS], *SENTIMENT)
 
 
+def fits_side_by_side(rows: int, most: int) -> int:
+    """How many fits of up to ``rows`` rows run at once: ``most`` for small ones, one by one for large ones."""
+    return max(1, min(most, ROWS_AT_ONCE // max(rows, 1)))
+
+
 def walk_forward(frame: DataFrame, num_trees: int = 200, fits_at_once: int = 4) -> DataFrame:
     """Score every quarter but the first with forests fitted on all earlier quarters.
 
@@ -44,20 +51,22 @@ def walk_forward(frame: DataFrame, num_trees: int = 200, fits_at_once: int = 4)
     day with and without sentiment, and the prediction that goes with the former. Where all
     earlier days ended alike, their outcome is the forecast. There is one pair of forests
     per quarter, so their number grows with the calendar, not with the accounts;
-    ``fits_at_once`` of them are fitted at the same time.
+    up to ``fits_at_once`` of them are fitted at the same time. Small fits leave cores idle
+    between their steps; large ones use all cores alone and would only compete for memory.
     """
     frame = cut_lineage(frame)
-    quarters = frame.groupBy("quarter_start").agg(F.min("target"), F.max("target")).orderBy("quarter_start").collect()
+    quarters = frame.groupBy("quarter_start").agg(
+        F.min("target"), F.max("target"), F.count("*").alias("days")).orderBy("quarter_start").collect()
 
     def fitted(job: tuple[int, list[str]]):
         number, features = job
-        ends = {t for q in quarters[:number] for t in q[1:]}
+        ends = {t for q in quarters[:number] for t in q[1:3]}
         if len(ends) == 1:
             return float(ends.pop())
         return train_forest(frame.where(F.col("quarter_start") < quarters[number][0]), features, num_trees)
 
     jobs = [(i, features) for i in range(1, len(quarters)) for features in (PREVIOUS + SENTIMENT, PREVIOUS)]
-    with ThreadPool(fits_at_once) as pool:
+    with ThreadPool(fits_side_by_side(sum(q.days for q in quarters[:-1]), fits_at_once)) as pool:
         forests = pool.map(inheritable_thread_target(frame.sparkSession)(fitted), jobs, chunksize=1)
 
     parts = [frame.sparkSession.createDataFrame([], FORECASTS)]

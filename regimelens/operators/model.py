@@ -71,10 +71,14 @@ def standardize(train: DataFrame, rows: DataFrame, cols: list[str]) -> DataFrame
 
 
 def train_forest(train: DataFrame, features: list[str], num_trees: int = 200, max_depth: int = 8, seed: int = SEED):
-    """Fit a random forest of profit days (``target``) on the given feature columns."""
+    """Fit a random forest of profit days (``target``) on the given feature columns.
+
+    Each row's place in every tree is kept from level to level (``cacheNodeIds``); finding it
+    anew from the root took most of the time. This holds about 3.5 kB a row with 200 trees.
+    """
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="target", numTrees=num_trees, maxDepth=max_depth,
-        seed=seed, featureSubsetStrategy="2", impurity="gini", maxMemoryInMB=1024)
+        seed=seed, featureSubsetStrategy="2", impurity="gini", maxMemoryInMB=1024, cacheNodeIds=True)
     rows = (VectorAssembler(inputCols=features, outputCol="features").transform(train)
             .withColumn("target", F.col("target").cast("double")))
     # The bootstrap is drawn per partition and by position, so both are fixed by the rows' keys.

@@ -90,3 +90,10 @@ def test_previous_day_and_first_days(spark):
         assert r.trade_count == previous["trade_count"] and r.long_ratio == pytest.approx(previous["long_ratio"])
         assert r.fg_score == own["value"] and r.target == int(own["daily_pnl"] > 0)
     assert forecast.walk_forward(forecast.forecast_frame(daily)).collect() == []
+
+
+def test_large_fits_run_one_by_one_and_keep_the_rows_places(spark):
+    assert [forecast.fits_side_by_side(n, 4) for n in (0, 10_000, 1_000_000, 50_000_000)] == [4, 4, 2, 1]
+    rows = spark.createDataFrame([(f"a{i}", dt.date(2024, 1, 1), i % 7, i % 2) for i in range(40)],
+                                 "account string, date date, x int, target int")
+    assert forecast.train_forest(rows, ["x"], num_trees=2).getCacheNodeIds()
