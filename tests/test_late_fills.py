@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -85,3 +86,12 @@ def test_kmeans_finds_a_small_cluster_far_away(spark):
     assert sizes == [10, 3000, 5990]
     far = max(best["centers"].tolist())
     assert np.allclose(far, x[8990:].mean(axis=0))
+
+
+def test_a_fill_time_is_matched_once(spark):
+    from regimelens.functions.columns import parse_ist_time
+
+    texts = spark.createDataFrame([("9-02-2024 3:04",), ("31-02-2024 03:04",), ("1-1-2024 24:00",), ("1/1/2024 1:1",), (None,)], "t string")
+    times = texts.select(parse_ist_time("t").alias("ts"))
+    assert [r.ts for r in times.collect()] == [dt.datetime(2024, 2, 9, 3, 4), None, None, None, None]
+    assert times._jdf.queryExecution().analyzed().toString().count("RLIKE") == 1
