@@ -17,11 +17,15 @@ from regimelens.operators.combine import merge_one_row, union_all as _union_all
 from regimelens.session import cut_lineage
 
 
-def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row count, column count and stored column names of each table, as stored."""
+def table_shape(tables: dict[str, DataFrame], counts: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Row count, column count and stored column names of each table, as stored.
+
+    ``counts`` may hold the result of :func:`column_counts`, so that the tables are not scanned again.
+    """
     frames = []
     for name, df in tables.items():
-        frames.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        rows = counts[name] if counts else df.agg(F.count(F.lit(1)).alias("n_rows"))
+        frames.append(rows.select(
             F.lit(name).alias("table_name"), "n_rows",
             F.lit(len(df.columns)).cast("int").alias("n_columns"),
             F.array(*[F.lit(c) for c in df.columns]).alias("column_names")))
@@ -36,15 +40,26 @@ def _missing(df: DataFrame, name: str):
     return F.count(F.when(c.isNull(), 1))
 
 
-def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
+def _missing_counts(df: DataFrame) -> list[Column]:
+    return [_missing(df, c).alias(f"c{i}") for i, c in enumerate(df.columns)]
+
+
+def column_counts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """One stored row per table: its number of rows and each column's missing values, from a single scan."""
+    return {name: cut_lineage(df.agg(F.count(F.lit(1)).alias("n_rows"), *_missing_counts(df)))
+            for name, df in tables.items()}
+
+
+def null_counts(tables: dict[str, DataFrame], counts: dict[str, DataFrame] | None = None) -> DataFrame:
     """Missing values per stored column (NaN counts as missing in float columns).
 
     One aggregate per table computes every column's count in a single pass; the
     wide row is then turned into one row per column with ``stack``-like explode.
+    ``counts`` may hold the wide rows, as :func:`column_counts` gives them.
     """
     frames = []
     for name, df in tables.items():
-        wide = df.agg(*[_missing(df, c).alias(f"c{i}") for i, c in enumerate(df.columns)])
+        wide = counts[name] if counts else df.agg(*_missing_counts(df))
         pairs = F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("n_missing"))
             for i, c in enumerate(df.columns)])).alias("p")
@@ -89,7 +104,10 @@ def duplicate_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def date_coverage(sentiment: DataFrame, fills: DataFrame) -> DataFrame:
-    """First day, last day and distinct days of the cleaned index and of the parsed fills."""
+    """First day, last day and distinct days of the cleaned index and of the parsed fills.
+
+    Of the fills only ``date`` is read, so their account-days serve as well.
+    """
     def cover(df: DataFrame, source: str) -> DataFrame:
         return df.agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"),
                       F.count_distinct("date").alias("n_days")).select(
@@ -130,7 +148,7 @@ def date_overlap(sentiment: DataFrame, fills: DataFrame) -> DataFrame:
 
     A left semi join keeps each index day once without ever materialising fill
     rows on the index side; the fill days are deduplicated by the semi join's
-    build side.
+    build side. Of the fills only ``date`` is read, so their account-days serve as well.
     """
     return (sentiment.select("date")
             .join(fills.select("date").distinct(), "date", "left_semi").orderBy("date"))

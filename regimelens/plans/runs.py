@@ -50,8 +50,9 @@ def run_analysis(spark: SparkSession, base_dir: str, root: str | None = None) ->
         return read_stored(spark, root, name, schema, run_id=w.run_id)
 
     raw = {"fills": t.fills_stored, "sentiment_index": t.sentiment_stored}
-    w.write_report(profiling.table_shape(raw), "table_shape", ["table_name"])
-    w.write_report(profiling.null_counts(raw), "null_counts", ["table_name", "column_name"])
+    counts = profiling.column_counts(raw)
+    w.write_report(profiling.table_shape(raw, counts), "table_shape", ["table_name"])
+    w.write_report(profiling.null_counts(raw, counts), "null_counts", ["table_name", "column_name"])
     w.write_report(profiling.duplicate_counts(raw), "duplicate_counts", ["table_name"])
 
     w.write(t.sentiment, "sentiment")
@@ -59,15 +60,17 @@ def run_analysis(spark: SparkSession, base_dir: str, root: str | None = None) ->
     w.write(t.quarantine, "fill_quarantine")
     sentiment = stored("sentiment", schemas.SENTIMENT)
     fills = stored("fills", schemas.FILLS)
-    w.write_report(profiling.date_coverage(sentiment, fills), "date_coverage", ["source"])
-    w.write_report(profiling.date_overlap(sentiment, fills), "date_overlap", ["date"])
+    w.write(daily.account_day_aggregates(fills, for_market=True), "account_day_aggregates")
+    days = stored("account_day_aggregates")
+    w.write_report(profiling.date_coverage(sentiment, days), "date_coverage", ["source"])
+    w.write_report(profiling.date_overlap(sentiment, days), "date_overlap", ["date"])
 
-    w.write(daily.daily_trader_base(fills, sentiment), "daily_trader_base")
+    w.write(daily.daily_trader_base(fills, sentiment, days), "daily_trader_base")
     base = stored("daily_trader_base", schemas.DAILY_TRADER_CORE)
     w.write(profiles.trader_profile(base), "trader_profile")
     profile = stored("trader_profile", schemas.TRADER_PROFILE)
     w.write(daily.attach_segments(base, profile), "daily_trader")
-    w.write(daily.daily_market(fills, sentiment), "daily_market")
+    w.write(daily.daily_market(fills, sentiment, days), "daily_market")
     dt = stored("daily_trader", schemas.DAILY_TRADER)
     dm = stored("daily_market", schemas.DAILY_MARKET)
 

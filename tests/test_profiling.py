@@ -32,6 +32,14 @@ def test_shape_missing_values_and_repeats(spark, monkeypatch, broadcast):
     assert [tuple(r) for r in profiling.duplicate_counts(tables).collect()] == [("t", 5), ("empty", 0)]
 
 
+def test_one_scan_serves_shape_and_missing_values(spark):
+    tables = {"t": raw(spark), "empty": raw(spark).limit(0)}
+    counts = profiling.column_counts(tables)
+    unread = {name: df.limit(0) for name, df in tables.items()}
+    for profile in (profiling.table_shape, profiling.null_counts):
+        assert profile(unread, counts).collect() == profile(tables).collect()
+
+
 def test_index_without_timestamp_is_refused(spark):
     path = tempfile.mkdtemp(prefix="regimelens-index-") + "/index"
     spark.createDataFrame([(40, "Fear", "2024-01-01")], "value int, classification string, date string").write.parquet(path)

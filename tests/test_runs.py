@@ -28,6 +28,9 @@ def test_analysis_rerun_supersedes_and_partial_run_is_invisible(spark, sf001):
                           _rows(read_stored(spark, root, name, run_id=first)))
     assert_rows_match(_rows(read_stored(spark, root, "summary_binary")),
                       _rows(queries.summary_binary(spark, sf001)))
+    for name, query in {"daily_market": queries.build_daily_market, "date_coverage": queries.date_coverage,
+                        "table_shape": queries.table_shape, "null_counts": queries.null_counts}.items():
+        assert_rows_match(_rows(read_stored(spark, root, name)), _rows(query(spark, sf001)))
     auc = read_stored(spark, root, "profit_model_auc").first()
     assert 0.0 <= auc["auc"] <= 1.0
     importance = [r["importance"] for r in read_stored(spark, root, "feature_importance").collect()]
