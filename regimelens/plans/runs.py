csv_analysis_run: parse the CSV fills once for both daily tables

Symptom: The CSV analysis parsed the fill export anew for the account-day and the market-day table, and the index for each of them.
Evidence: On 160,000 fills it read 660,780 rows and used 12.7 s of CPU, with 25 exchanges in its plans.
Fix: The fills are folded to account-days in one pass and stored; both tables are made from these and from the stored index. Quarantined fills still take a pass of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1063 -> 899 s, shuffle 0.36 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 4.50 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 71 -> 68 MB; at 6 GB of input CPU 3842 -> 2848 s, shuffle 2.25 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 38.39 -> 27.05 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1038 -> 916 s, shuffle 0.36 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 4.50 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 71 -> 68 MB.

@@ -189,11 +189,12 @@ def run_csv_analysis(spark: SparkSession, fills_csv: str, sentiment_csv: str, fo
     summaries, each with a header line. Returns the account-day file as read back.
     """
     fills_raw = read_fills_raw(spark, fills_csv, "csv")
-    sentiment = clean.clean_sentiment(read_sentiment_raw(spark, sentiment_csv, "csv"))
+    sentiment = cut_lineage(clean.clean_sentiment(read_sentiment_raw(spark, sentiment_csv, "csv")))
     fills = clean.clean_fills(fills_raw)
-    base = cut_lineage(daily.daily_trader_base(fills, sentiment))
+    days = cut_lineage(daily.account_day_aggregates(fills, for_market=True))
+    base = cut_lineage(daily.daily_trader_base(fills, sentiment, days))
     profile = cut_lineage(profiles.trader_profile(base))
-    market = cut_lineage(daily.daily_market(fills, sentiment))
+    market = cut_lineage(daily.daily_market(fills, sentiment, days))
     for name, table in {
         "fill_quarantine": clean.quarantined_fills(fills_raw), "daily_trader": daily.attach_segments(base, profile),
         "daily_market": market, "trader_profile": profile,

@@ -6,7 +6,9 @@ import tempfile
 
 from frames import assert_rows_match
 from regimelens.plans import queries, runs
+from regimelens.session import cut_lineage
 from regimelens.sources.store import RunWriter, latest_run, read_stored
+from regimelens.sources.tables import read_csv, write_csv
 
 
 def _rows(df):
@@ -35,3 +37,22 @@ def test_analysis_rerun_supersedes_and_partial_run_is_invisible(spark, sf001):
     assert 0.0 <= auc["auc"] <= 1.0
     importance = [r["importance"] for r in read_stored(spark, root, "feature_importance").collect()]
     assert len(importance) == 6 and abs(sum(importance) - 1.0) < 1e-9
+
+
+def test_csv_analysis_parses_each_export_once_for_its_tables(spark, monkeypatch):
+    """Made-up exports with a fill that has no account, one outside the index and one without a usable time."""
+    folder = tempfile.mkdtemp(prefix="regimelens-csv-")
+    fills = [("a", "01-01-2024 10:00", 5.0), (None, "01-01-2024 11:00", -2.0), ("a", "05-01-2024 10:00", 1.0), ("b", "never", 1.0)]
+    write_csv(spark.createDataFrame(fills, "Account string, `Timestamp IST` string, `Closed PnL` double").selectExpr(
+        "*", "'BTC' AS Coin", "1.0 AS `Execution Price`", "2.0 AS `Size USD`", "'BUY' AS Side", "'Buy' AS Direction",
+        "0.5 AS Fee"), f"{folder}/fills")
+    write_csv(spark.createDataFrame([(1, 20, "Fear", "2024-01-01")], "timestamp long, value int, classification string, date string"),
+              f"{folder}/index")
+    read = []
+    monkeypatch.setattr(runs, "cut_lineage", lambda df: read.append(" ".join(df.inputFiles())) or cut_lineage(df))
+    out = runs.run_csv_analysis(spark, f"{folder}/fills", f"{folder}/index", f"{folder}/out").collect()
+    assert [(r.account, r.daily_pnl, r.trade_count) for r in out] == [("a", 5.0, 1)]
+    market = read_csv(spark, f"{folder}/out/daily_market").collect()
+    assert [(r.total_pnl, r.trade_count, r.unique_traders) for r in market] == [("3.0", "2", "1")]
+    assert read_csv(spark, f"{folder}/out/fill_quarantine").count() == 1
+    assert [sum(f"{folder}/{name}/" in files for files in read) for name in ("fills", "index")] == [1, 1]
