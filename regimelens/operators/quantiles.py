filtered_segment_pnl_pivot: sort only values near the medians

Symptom: Segment medians of saved selections spilled to disk, as each task sorted every account-day once per selection and segment type, twice.
Evidence: On 1.6 million fills in a session with 1 GB of memory, Spark's event log shows 64 MB spilled to disk (1,133 MB before compression), 52 MB shuffled and 81 s of CPU.
Fix: PnL gets one of a hundred buckets before account-days are repeated. Counts per group and bucket locate each median; only values near it are counted and sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 994 -> 647 s, shuffle 0.48 -> 0.33 GB, spill 0.09 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 102 -> 136 MB; at 6 GB of input CPU 3391 -> 1823 s, shuffle 2.01 -> 2.15 GB, spill 5.01 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 103 -> 18 s, peak JVM execution memory of a task 185 -> 170 MB; with hot keys, at 1 GB of input CPU 952 -> 651 s, shuffle 0.48 -> 0.33 GB, spill 0.09 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 102 -> 136 MB.

@@ -14,6 +14,11 @@ buffer does not fit. The ``select`` method here is exact with bounded memory:
 4. the target order statistics are read from that band (or the single values
    just outside it, which covers rank rounding in small groups).
 
+Where rows belong to many overlapping groups, such as saved selections, the approximate
+summaries of all groups do not fit into a task, and Spark sorts every row instead. There
+the values are put into buckets before the rows are repeated for their groups (see
+:func:`with_bucket`). Counts per group and bucket then tell which few values to sort.
+
 The result interpolates like pandas and DuckDB: position q·(n-1) in ascending order.
 If the approximate bounds ever missed the target rank, the query fails loudly
 rather than return a wrong value.
@@ -21,9 +26,13 @@ rather than return a wrong value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from math import inf
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regimelens.operators.combine import attach_one_row
 from regimelens.session import cut_lineage
 
 DEFAULT_ACCURACY = 10000
@@ -33,6 +42,8 @@ GATHERED = 100_000
 _PARTS = 1000
 #: Bounds of this many groups at most are broadcast to the rows.
 _BROADCAST_GROUPS = 100_000
+#: Buckets of values. For one group, about a hundredth as many values as the table has rows are sorted at most.
+BUCKETS = 100
 
 
 def _interpolate(position: Column, v_low: Column, v_high: Column) -> Column:
@@ -85,7 +96,7 @@ def _narrowed(df: DataFrame, bounds: DataFrame, keys: list[str], value: str, pro
 
 
 def rank_bounds(df: DataFrame, keys: list[str], value: str, probs: list[float], accuracy: int = DEFAULT_ACCURACY,
-                gathered: int = GATHERED) -> tuple[DataFrame, int]:
+                gathered: float = GATHERED) -> tuple[DataFrame, int]:
     """Per group: ``n`` and, for each probability i, values ``_lo{i}`` and ``_hi{i}`` around its ranks.
 
     About ``gathered`` values of a group at most lie strictly between them, however
@@ -109,9 +120,50 @@ def rank_bounds(df: DataFrame, keys: list[str], value: str, probs: list[float],
     return bounds, groups
 
 
+def with_bucket(df: DataFrame, value: str, bucket: str, buckets: int = BUCKETS) -> DataFrame:
+    """Add the number of the value's bucket: ascending, with about equally many rows in each.
+
+    Equal values share a bucket, so results do not depend on where the buckets end.
+    """
+    bounds, _ = rank_bounds(df, [], value, [i / buckets for i in range(1, buckets)], gathered=inf)
+    ends = F.array_distinct(F.array(*[f"_lo{i}" for i in range(buckets - 1)]))
+    joined = attach_one_row(df, bounds.select(ends.alias("_ends")))
+    return joined.withColumn(bucket, F.size(F.filter("_ends", lambda e: e < F.col(value)))).drop("_ends")
+
+
+def _by_buckets(df: DataFrame, keys: list[str], value: str, probs: dict[str, float], bucket: str) -> DataFrame:
+    """Quantiles from counts per group and bucket; only the buckets around the target ranks are sorted.
+
+    Equal values are counted before that, however many there are.
+    """
+    group = Window.partitionBy(*keys)
+    counts = df.groupBy(*keys, bucket).agg(
+        F.count(value).alias("_c"), F.min(value).alias("_min"), F.max(value).alias("_max"))
+    counts = counts.select("*", F.sum("_c").over(group).alias("n"),
+                           (F.sum("_c").over(group.orderBy(bucket)) - F.col("_c")).alias("_below"))
+    targets = {name: _target_ranks(float(q)) for name, q in probs.items()}
+    wanted = reduce(lambda a, b: a | b, [(F.col("_below") <= high) & (F.col("_below") + F.col("_c") > low)
+                                         for _, low, high in targets.values()])
+    bounds = cut_lineage(counts.groupBy(*keys).agg(
+        F.first("n").alias("n"), F.min(F.when(wanted, F.col("_below"))).alias("_below"),
+        F.min(F.when(wanted, F.col("_min"))).alias("_lo"), F.max(F.when(wanted, F.col("_max"))).alias("_hi")))
+    near = _with_bounds(df, bounds, keys, value, bounds.count()).where(F.col(value).between(F.col("_lo"), F.col("_hi")))
+    values = near.groupBy(*keys, "n", "_below", value).agg(F.count("*").alias("_c"))
+    end = F.col("_below") + F.sum("_c").over(group.orderBy(value))
+    ranked = values.select("*", end.alias("_end"), (end - F.col("_c")).alias("_start"))
+    picked = ranked.groupBy(*keys, "n").agg(*[
+        F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), F.col(value))).alias(f"_{side}_{name}")
+        for name, (_, low, high) in targets.items() for side, rank in (("low", low), ("high", high))])
+    found = picked.select(*keys, "n", *[
+        _interpolate(position, F.col(f"_low_{name}"), F.col(f"_high_{name}")).alias(name)
+        for name, (position, _, _) in targets.items()])
+    empty = bounds.where("n = 0").select(*keys, "n", *[F.lit(None).cast("double").alias(name) for name in probs])
+    return found.unionByName(empty)
+
+
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
                     method: str = "select", accuracy: int = DEFAULT_ACCURACY,
-                    gathered: int = GATHERED) -> DataFrame:
+                    gathered: int = GATHERED, bucket: str | None = None) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-NULL values) and one column per named probability.
 
     ``method="buffer"`` uses Spark's exact ``percentile`` (one buffer per group), which
@@ -121,6 +173,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     The groups are counted first. The bounds of up to 100,000 groups are broadcast to
     the rows, so rows are never shuffled by a possibly hot group key; the band aggregate
     then combines map-side.
+
+    ``bucket`` may name the column that :func:`with_bucket` has added to the rows.
     """
     names = list(probs)
     if method == "buffer":
@@ -130,6 +184,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
         return agg.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     if method != "select":
         raise ValueError(f"unknown quantile method {method!r}")
+    if bucket:
+        return _by_buckets(df, keys, value, probs, bucket)
 
     bounds, groups = rank_bounds(df, keys, value, [float(probs[n]) for n in names], accuracy, gathered)
     joined = _with_bounds(df, bounds, keys, value, groups)

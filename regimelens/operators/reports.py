@@ -289,11 +289,13 @@ def _fear_greed_wide(m: DataFrame, keys: list[str], measure: str, prefix_out: st
         F.max(F.when(F.col("sentiment_binary") == "Greed", F.col(measure))).alias(f"greed_{prefix_out}"))
 
 
-def segment_pnl_pivot(dt: DataFrame, median_method: str = "select", keys: tuple[str, ...] = ()) -> DataFrame:
-    """Median account-day PnL of each segment, Fear next to Greed."""
+def segment_pnl_pivot(dt: DataFrame, median_method: str = "select", keys: tuple[str, ...] = (),
+                      bucket: str | None = None) -> DataFrame:
+    """Median account-day PnL of each segment, Fear next to Greed; ``bucket`` as in :func:`exact_quantiles`."""
     k = [*keys, "segment_type", "segment"]
-    m = exact_quantiles(_segment_long(dt, SEGMENT_TYPES, ["daily_pnl"], keys), [*k, "sentiment_binary"],
-                        "daily_pnl", {"median_pnl": 0.5}, method=median_method)
+    long_form = _segment_long(dt, SEGMENT_TYPES, ["daily_pnl", *([bucket] if bucket else [])], keys)
+    m = exact_quantiles(long_form, [*k, "sentiment_binary"], "daily_pnl", {"median_pnl": 0.5},
+                        method=median_method, bucket=bucket)
     return _fear_greed_wide(m, k, "median_pnl", "median_pnl").orderBy(*k)
 
 

@@ -19,6 +19,7 @@ from regimelens.functions.columns import class_rank
 from regimelens.operators import archetypes, reports, series
 from regimelens.operators.archetypes import ARCHETYPES, archetype_pnl_pivot
 from regimelens.operators.combine import attach_one_row
+from regimelens.operators.quantiles import with_bucket
 
 
 def selection_days(view_filters: DataFrame, daily: DataFrame) -> DataFrame:
@@ -171,8 +172,13 @@ def filtered_pnl_distribution(daily_trader: DataFrame, view_filters: DataFrame)
 
 
 def filtered_segment_pnl_pivot(daily_trader: DataFrame, view_filters: DataFrame) -> DataFrame:
-    """Median account-day PnL of each segment per selection; segments stay the all-time ones."""
-    return reports.segment_pnl_pivot(select_rows(daily_trader, view_filters), keys=("filter_id",))
+    """Median account-day PnL of each segment per selection; segments stay the all-time ones.
+
+    An account-day is repeated for every selection and segment type that holds it, so its PnL gets
+    its bucket before.
+    """
+    rows = with_bucket(daily_trader, "daily_pnl", "pnl_bucket")
+    return reports.segment_pnl_pivot(select_rows(rows, view_filters), keys=("filter_id",), bucket="pnl_bucket")
 
 
 def _shown(market_view: DataFrame, daily_trader: DataFrame, view_filters: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from regimelens.operators import clustering, model
-from regimelens.operators.quantiles import exact_quantiles, rank_bounds
+from regimelens.operators.quantiles import exact_quantiles, rank_bounds, with_bucket
 from regimelens.operators.ranking import hash_rank, running_sum_before
 
 
@@ -52,6 +52,24 @@ def test_exact_quantiles_match_sorting(spark):
                     assert got[g][name] == pytest.approx(want, rel=1e-12, abs=1e-9), (g, name)
 
 
+def test_quantiles_by_buckets_of_overlapping_groups(spark):
+    rng = random.Random(11)
+    values = [rng.choice([rng.gauss(0, 100), 0.0, -0.0, 1.0]) for _ in range(2000)] + [None] * 3
+    rows = [(i, v) for i, v in enumerate(values)]
+    members = {"all": range(2003), "one": [5], "two": [5, 6], "ties": [i for i, v in rows if v == 0.0], "empty": [2000, 2001],
+               None: range(1000, 2003), **{f"g{j}": range(j, 2003, j + 2) for j in range(150)}}
+    groups = spark.createDataFrame([(g, i) for g, own in members.items() for i in own], "g string, i int")
+    df = with_bucket(spark.createDataFrame(rows, "i int, v double"), "v", "b", buckets=16).join(groups, "i")
+    probs = {"p0": 0.0, "p50": 0.5, "p90": 0.9}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, bucket="b").collect()}
+    assert got.keys() == members.keys()
+    for g, own in members.items():
+        kept = [values[i] for i in own if values[i] is not None]
+        assert got[g]["n"] == len(kept)
+        for name, q in probs.items():
+            assert got[g][name] == (pytest.approx(_interp(kept, q), rel=1e-12, abs=1e-9) if kept else None), (g, name)
+
+
 def test_gathered_band_stops_growing_with_the_rows(spark):
     for n in (20_000, 400_000):
         df = spark.range(n, numPartitions=4).select(
